@@ -11,12 +11,11 @@ writes nothing.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday import schemas
-from matchday.sources.conform import Conformed, conform
+from matchday.sources.conform import Conformed, conform, rejects_view
 from matchday.sources.warehouse import KeyViolation, Warehouse
 
 # Parents first: every foreign key points at a table earlier in this order.
@@ -37,21 +36,29 @@ def conform_for(wh: Warehouse, table: str, delivered: DataFrame) -> Conformed:
     return conform(delivered, table, stored_parents(wh, table))
 
 
-def load_table(wh: Warehouse, table: str, delivered: DataFrame, segment: str | None = None) -> DataFrame:
-    """Conform ``delivered``, quarantine rejects and append the accepted rows.
+def check_not_stored(wh: Warehouse, table: str, delivered: DataFrame) -> None:
+    """Raise :class:`KeyViolation` if a delivered key is already stored in ``table``."""
+    if not wh.exists(table):
+        return
+    key = schemas.KEYS[table]
+    stored = wh.scan(table).select(key)
+    if not delivered.select(key).join(stored, key, "left_semi").isEmpty():
+        raise KeyViolation(f"{table}: the delivery repeats stored keys; nothing was written")
 
-    Returns the stored table. Raises :class:`KeyViolation` without writing if an
-    accepted key is already stored.
+
+def load_table(
+    wh: Warehouse, table: str, delivered: DataFrame, segment: str | None = None, checked: bool = False
+) -> DataFrame:
+    """Conform ``delivered``, store accepted and quarantined rows, return the table.
+
+    Both parts are written by one pass over the delivery. Unless ``checked``
+    (the caller already did it), a delivered key that is already stored raises
+    :class:`KeyViolation` before anything is written.
     """
+    if not checked:
+        check_not_stored(wh, table, delivered)
     conformed = conform_for(wh, table, delivered)
-    flagged = conformed.flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked = Conformed(table, flagged)
-        wh.check_new_keys(table, checked.accepted, schemas.KEYS[table])
-        wh.append(table, checked.accepted, segment=segment)
-        wh.append("rejects", checked.rejected, segment=None if segment is None else f"{table}-{segment}")
-    finally:
-        flagged.unpersist()
+    wh.append(table, conformed.with_status, segment=segment, split=True)
     return wh.scan(table)
 
 
@@ -63,21 +70,18 @@ def load_all(wh: Warehouse, deliveries: dict[str, DataFrame], upto: str | None =
     """
     tables = LOAD_ORDER if upto is None else LOAD_ORDER[: LOAD_ORDER.index(upto) + 1]
     for table in tables:
-        if wh.exists(table):
-            key = schemas.KEYS[table]
-            stored = wh.scan(table).select(key)
-            delivered_keys = deliveries[table].select(key)
-            if not delivered_keys.join(stored, key, "left_semi").isEmpty():
-                raise KeyViolation(f"{table}: the delivery repeats stored keys; nothing was written")
+        check_not_stored(wh, table, deliveries[table])
     for table in tables:
-        load_table(wh, table, deliveries[table])
+        load_table(wh, table, deliveries[table], checked=True)
 
 
 def quarantined(wh: Warehouse) -> DataFrame:
     """Rejected rows of every load: table, key and reason."""
-    if not wh.exists("rejects"):
-        return wh.spark.createDataFrame([], "table_name string, row_key string, reason string")
-    return wh.scan("rejects").select("table_name", "row_key", "reason")
+    frames = [rejects_view(t, wh.scan_rejected(t)) for t in LOAD_ORDER]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select("table_name", "row_key", "reason")
 
 
 def stored_row_counts(wh: Warehouse, tables: tuple[str, ...]) -> DataFrame:

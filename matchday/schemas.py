@@ -102,6 +102,10 @@ TOP_SCORERS = _struct([
 REJECTS = _struct([
     ("table_name", S), ("row_key", S), ("column_name", S), ("reason", S), ("row_json", S),
 ])
+# Columns a checked delivery carries beside the table's own.
+REJECT_FIELDS = tuple(
+    T.StructField(name, S, True) for name in ("row_json", "reject_column", "reason")
+)
 
 STORED_SCHEMAS: dict[str, T.StructType] = {
     "tournaments": TOURNAMENTS,

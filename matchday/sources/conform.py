@@ -42,23 +42,34 @@ class Conformed:
     """Rows of one delivery, split into accepted and quarantined."""
 
     table: str
-    flagged: DataFrame  # stored columns + _row_json, _reject_column, _reason
+    flagged: DataFrame  # stored columns + row_json, reject_column, reason
 
     @property
     def accepted(self) -> DataFrame:
         cols = schemas.STORED_SCHEMAS[self.table].fieldNames()
-        return self.flagged.filter(F.col("_reason").isNull()).select(*cols)
+        return self.flagged.filter(F.col("reason").isNull()).select(*cols)
 
     @property
     def rejected(self) -> DataFrame:
-        key = schemas.KEYS[self.table]
-        return self.flagged.filter(F.col("_reason").isNotNull()).select(
-            F.lit(self.table).alias("table_name"),
-            F.col(key).alias("row_key"),
-            F.col("_reject_column").alias("column_name"),
-            F.col("_reason").alias("reason"),
-            F.col("_row_json").alias("row_json"),
-        )
+        return rejects_view(self.table, self.flagged.filter(F.col("reason").isNotNull()))
+
+    @property
+    def with_status(self) -> DataFrame:
+        """All rows with ``status`` ``accepted`` or ``rejected``, to write in one pass."""
+        status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+        return self.flagged.withColumn("status", status)
+
+
+def rejects_view(table: str, rejected: DataFrame) -> DataFrame:
+    """Rejected rows of ``table`` as quarantine records."""
+    key = schemas.KEYS[table]
+    return rejected.select(
+        F.lit(table).alias("table_name"),
+        F.col(key).alias("row_key"),
+        F.col("reject_column").alias("column_name"),
+        F.col("reason").alias("reason"),
+        F.col("row_json").alias("row_json"),
+    )
 
 
 def _number_columns(table: str) -> dict[str, T.DataType]:
@@ -162,8 +173,8 @@ def conform(
     column = F.coalesce(bad_number, too_long, F.when(F.col("_conflict"), F.lit(key)), missing_parent)
     result = flagged.select(
         *stored.fieldNames(),
-        "_row_json",
-        column.alias("_reject_column"),
-        reason.alias("_reason"),
+        F.col("_row_json").alias("row_json"),
+        column.alias("reject_column"),
+        reason.alias("reason"),
     )
     return Conformed(table, result)

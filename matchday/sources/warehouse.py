@@ -6,6 +6,8 @@ assumed. So every table is a chain of *generations*, each made of *segments*::
 
     <root>/<table>/g000003/base/part-*.parquet      (written by replace)
     <root>/<table>/g000003/batch-000017/...          (written by append)
+    <root>/<table>/g000003/load-000001/status=accepted/...   (a checked delivery:
+    <root>/<table>/g000003/load-000001/status=rejected/...    one pass, two parts)
 
 A segment counts once Spark's commit has written its ``_SUCCESS`` marker, and
 readers use every committed segment of the newest generation that has one.
@@ -29,11 +31,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchday import schemas
 
 _SUCCESS = "_SUCCESS"
 _BASE_SEGMENT = "base"
+STATUS = "status"
+ACCEPTED = f"{STATUS}=accepted"
+REJECTED = f"{STATUS}=rejected"
 
 
 class KeyViolation(Exception):
@@ -89,29 +95,56 @@ class Warehouse:
                 return generation, segments
         return None
 
+    def _data_paths(self, segments: list[str], part: str) -> list[str]:
+        """Data folders of ``segments``: the ``part`` of a split segment, or a whole plain one."""
+        paths = []
+        for seg in segments:
+            children = self._child_dirs(seg)
+            if any(c.startswith(f"{STATUS}=") for c in children):
+                if part in children:
+                    paths.append(f"{seg}/{part}")
+            elif part == ACCEPTED:
+                paths.append(seg)
+        return paths
+
     # -- reading ---------------------------------------------------------
     def exists(self, name: str) -> bool:
         return self._current(name) is not None
 
+    def _read(self, paths: list[str], schema) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def scan(self, name: str) -> DataFrame:
         """All rows of the stored table ``name`` as of now."""
         current = self._current(name)
         if current is None:
             raise FileNotFoundError(f"table {name!r} is not stored under {self.root}")
-        reader = self.spark.read
+        paths = self._data_paths(current[1], ACCEPTED)
         schema = schemas.STORED_SCHEMAS.get(name)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*current[1])
+        if schema is None:
+            return self.spark.read.parquet(*paths)
+        return self._read(paths, schema)
+
+    def scan_rejected(self, name: str) -> DataFrame:
+        """Rows of checked deliveries of ``name`` that were set aside, with the reason."""
+        schema = T.StructType(list(schemas.STORED_SCHEMAS[name].fields) + list(schemas.REJECT_FIELDS))
+        current = self._current(name)
+        paths = self._data_paths(current[1], REJECTED) if current else []
+        return self._read(paths, schema)
 
     def has_segment(self, name: str, segment: str) -> bool:
         current = self._current(name)
         return current is not None and any(p.endswith(f"/{segment}") for p in current[1])
 
     # -- writing ---------------------------------------------------------
-    def _write(self, df: DataFrame, path: str, sort_key: str | None) -> None:
+    def _write(self, df: DataFrame, path: str, sort_key: str | None, split: bool = False) -> None:
         out = df.sortWithinPartitions(sort_key) if sort_key else df
-        out.write.mode("overwrite").parquet(path)
+        writer = out.write.mode("overwrite")
+        if split:
+            writer = writer.partitionBy(STATUS)
+        writer.parquet(path)
 
     def _next_generation(self, name: str) -> str:
         gens = self._generations(name)
@@ -137,13 +170,16 @@ class Warehouse:
         df: DataFrame,
         segment: str | None = None,
         key: str | None = None,
+        split: bool = False,
     ) -> bool:
         """Add ``df`` to the table as one committed segment.
 
         With ``key``, the batch is first checked: a key held by two different
         rows of the batch, or already stored, raises :class:`KeyViolation`
-        and nothing is written. A named ``segment`` already committed is
-        skipped and ``False`` is returned.
+        and nothing is written. With ``split``, ``df`` carries a ``status``
+        column (``accepted`` or ``rejected``) and both parts are written in
+        one pass; the table holds the accepted part. A named ``segment``
+        already committed is skipped and ``False`` is returned.
         """
         current = self._current(name)
         if segment is not None and current is not None and self.has_segment(name, segment):
@@ -158,10 +194,11 @@ class Warehouse:
         if segment is None:
             taken = set(self._child_dirs(gen_dir))
             n = len(taken)
-            while f"append-{n:06d}" in taken:
+            prefix = "load" if split else "append"
+            while f"{prefix}-{n:06d}" in taken:
                 n += 1
-            segment = f"append-{n:06d}"
-        self._write(df, f"{gen_dir}/{segment}", None)
+            segment = f"{prefix}-{n:06d}"
+        self._write(df, f"{gen_dir}/{segment}", None, split)
         self.refresh_views()
         return True
 
