@@ -17,6 +17,18 @@ def distinct_by_key(df: DataFrame, key: str, *columns: str) -> DataFrame:
     return projected.repartition(key).distinct()
 
 
+def distinct_clustered(df: DataFrame, *keys: str) -> DataFrame:
+    """Exact distinct rows of ``df``, hash-partitioned on ``keys``.
+
+    The distinct needs rows clustered on all its columns, which a partitioning
+    on a subset of them already provides, so one shuffle on ``keys`` serves the
+    de-duplication *and* the next join or aggregation keyed on ``keys``
+    (Spark adds no second exchange). Choose keys that spread a hot value, e.g.
+    (player, match) rather than player alone.
+    """
+    return df.repartition(*keys).distinct()
+
+
 def sort_report(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Order a whole report; NULL sorts first in ascending and last in descending order."""
     return df.orderBy(*keys)

@@ -15,18 +15,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from matchday.functions.numbers import percentage_half_up
+from matchday.operators.rows import distinct_clustered
 from matchday.operators.sides import result_sums, team_sides
 from matchday.schemas import AWAY_WIN, DRAW, HOME_WIN
 
 
 def distinct_matches(matches: DataFrame, *columns: str) -> DataFrame:
-    return matches.select("match_id", *columns).distinct()
+    """Distinct matches projected on ``columns``, clustered by ``match_id`` for the joins that follow."""
+    return distinct_clustered(matches.select("match_id", *columns), "match_id")
+
+
+def distinct_goals(goals: DataFrame, *columns: str) -> DataFrame:
+    """Distinct goals of a match (non-NULL ``match_id``), clustered by ``match_id``."""
+    g = goals.select("goal_id", "match_id", *columns).where(F.col("match_id").isNotNull())
+    return distinct_clustered(g, "match_id")
 
 
 def goals_in_tournaments(goals: DataFrame, matches: DataFrame, *goal_columns: str) -> DataFrame:
-    """Distinct goals of known matches that belong to a tournament, with ``tournament_id``."""
-    g = goals.select("goal_id", "match_id", *goal_columns).where(F.col("match_id").isNotNull()).distinct()
-    m = distinct_matches(matches, "tournament_id").where(F.col("tournament_id").isNotNull())
+    """Distinct goals of known matches that belong to a tournament, with ``tournament_id``.
+
+    Both sides are de-duplicated on a partitioning by ``match_id``, which the
+    join then reuses: one shuffle per side in all.
+    """
+    g = distinct_goals(goals, *goal_columns)
+    m = distinct_matches(matches.where(F.col("tournament_id").isNotNull()), "tournament_id")
     return g.join(m, "match_id")
 
 
@@ -73,6 +85,8 @@ def top_scorers_by_tournament(goals: DataFrame, matches: DataFrame, k: int = 3)
 
 def team_top_scorer(goals: DataFrame) -> DataFrame:
     """For each team, the player with most goals credited to it, and the team's goals."""
+    # De-duplicated on all three columns, so a hot (team, player) pair is
+    # spread by goal_id and then counted map-side before its own shuffle.
     g = (
         goals.select("goal_id", "team_id", "player_id")
         .where(F.col("team_id").isNotNull() & F.col("player_id").isNotNull())
@@ -128,8 +142,11 @@ def head_to_head_records(matches: DataFrame) -> DataFrame:
 def stadium_usage(stadiums: DataFrame, matches: DataFrame) -> DataFrame:
     """Matches, goals and first and last match date of every stadium."""
     s = stadiums.select("stadium_id", "stadium_name").distinct()
-    m = distinct_matches(matches, "stadium_id", "match_date", "home_team_score", "away_team_score").where(
-        F.col("stadium_id").isNotNull()
+    # De-duplicate on match_id, never on stadium_id: a few stadiums host most
+    # matches, and the per-stadium sums then aggregate map-side first.
+    m = distinct_matches(
+        matches.where(F.col("stadium_id").isNotNull()),
+        "stadium_id", "match_date", "home_team_score", "away_team_score",
     )
     agg = m.groupBy("stadium_id").agg(
         F.count(F.lit(1)).cast("long").alias("matches"),
@@ -191,12 +208,8 @@ def player_career_progression(goals: DataFrame, matches: DataFrame) -> DataFrame
     The running sum is a window over one row per player and year, so even the
     most prolific scorer's partition holds at most one row per year.
     """
-    g = (
-        goals.select("goal_id", "match_id", "player_id")
-        .where(F.col("player_id").isNotNull() & F.col("match_id").isNotNull())
-        .distinct()
-    )
-    m = distinct_matches(matches, "match_date").where(F.col("match_date").isNotNull())
+    g = distinct_goals(goals.where(F.col("player_id").isNotNull()), "player_id")
+    m = distinct_matches(matches.where(F.col("match_date").isNotNull()), "match_date")
     per = (
         g.join(m, "match_id")
         .groupBy("player_id", F.year("match_date").alias("year"))

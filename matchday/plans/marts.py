@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from matchday.functions.names import display_name, raw_name
 from matchday.functions.numbers import position_label, safe_ratio
-from matchday.operators.rows import distinct_by_key
+from matchday.operators.rows import distinct_by_key, distinct_clustered
 from matchday.operators.sides import result_sums, team_sides
 from matchday.schemas import STAGE_FLAGS
 
@@ -39,7 +39,7 @@ def player_goal_counts(goals: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     g = goals.select("goal_id", "player_id", "match_id").where(F.col("player_id").isNotNull())
     if dedupe:
-        g = g.distinct()
+        g = distinct_clustered(g, "player_id", "match_id")
     per_match = g.groupBy("player_id", "match_id").agg(F.count(F.lit(1)).alias("n"))
     return per_match.groupBy("player_id").agg(
         F.sum("n").cast("long").alias("total_goals"),

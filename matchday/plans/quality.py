@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matchday import schemas
 from matchday.schemas import AWAY_WIN, DRAW, HOME_WIN
+from matchday.operators.rows import distinct_clustered
 from matchday.sources.conform import missing_references
 
 
@@ -132,19 +133,16 @@ def score_goal_reconciliation(matches: DataFrame, goals: DataFrame) -> DataFrame
     Goals are counted per (match, team) first; the join to matches and the
     per-match sums then share one partitioning on ``match_id``.
     """
-    m = (
-        matches.select("match_id", "home_team_id", "away_team_id", "home_team_score", "away_team_score")
-        .where(
+    m = distinct_clustered(
+        matches.select("match_id", "home_team_id", "away_team_id", "home_team_score", "away_team_score").where(
             F.col("home_team_id").isNotNull()
             & F.col("away_team_id").isNotNull()
             & (F.col("home_team_id") != F.col("away_team_id"))
-        )
-        .distinct()
+        ),
+        "match_id",
     )
     per_team = (
-        goals.select("goal_id", "match_id", "team_id")
-        .where(F.col("match_id").isNotNull())
-        .distinct()
+        distinct_clustered(goals.select("goal_id", "match_id", "team_id").where(F.col("match_id").isNotNull()), "match_id")
         .groupBy("match_id", "team_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
