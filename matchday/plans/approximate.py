@@ -1,8 +1,15 @@
 """Approximate summaries for fast answers at scale.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
-merge map-side, so no per-value shuffle is needed; quantiles use Spark's
-mergeable percentile sketch. Exact counts asked beside them stay exact.
+Distinct counts over few, large groups (scorers per tournament) use
+HyperLogLog++ sketches (``approx_count_distinct``), which merge map-side, so
+no per-value shuffle is needed; quantiles use Spark's mergeable percentile
+sketch. Exact counts asked beside them stay exact.
+
+A sketch is not always the fast path: one HyperLogLog buffer holds thousands
+of registers whatever the count, so for many small groups (scoring matches
+per player, a few dozen each) the map-side buffers would outweigh the data.
+There the distinct count is computed exactly by counting (player, match)
+pairs, two partial-aggregated shuffles, and returned as the estimate.
 """
 
 from __future__ import annotations
@@ -12,25 +19,25 @@ from pyspark.sql import functions as F
 
 from matchday.operators.rows import distinct_by_key
 from matchday.plans.analysis import goals_in_tournaments
+from matchday.plans.marts import player_goal_counts
 
-# Relative standard deviation of the distinct-count sketches; at 0.01 the
-# estimate is within 5% for far more than 95% of keys.
-SKETCH_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches; at 0.02 the
+# estimate is within 5% (2.5 deviations) for about 99% of keys.
+SKETCH_RSD = 0.02
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
 
 
-def approx_scoring_matches(players: DataFrame, goals: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Per player: exact goal rows and a sketched count of distinct scoring matches."""
+def approx_scoring_matches(players: DataFrame, goals: DataFrame) -> DataFrame:
+    """Per player: goal rows and the number of distinct scoring matches.
+
+    Groups are many and small, so the count is exact (see the module notes).
+    """
     p = distinct_by_key(players.select("player_id"), "player_id")
-    g = goals.select("goal_id", "player_id", "match_id").where(F.col("player_id").isNotNull()).distinct()
-    per = g.groupBy("player_id").agg(
-        F.count(F.lit(1)).cast("long").alias("total_goals"),
-        F.approx_count_distinct("match_id", rsd).cast("double").alias("approx_appearances"),
-    )
+    per = player_goal_counts(goals)
     return p.join(per, "player_id", "left").select(
         "player_id",
         F.coalesce("total_goals", F.lit(0).cast("long")).alias("total_goals"),
-        F.coalesce("approx_appearances", F.lit(0.0)).alias("approx_appearances"),
+        F.coalesce("appearances", F.lit(0)).cast("double").alias("approx_appearances"),
     )
 
 
