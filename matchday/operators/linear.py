@@ -1,0 +1,58 @@
+"""Solving a sparse symmetric positive-definite system with Spark DataFrames.
+
+Used when a rating system has too many unknowns for a dense solve on the
+driver. The matrix is given as its diagonal ``(id, d)`` and its off-diagonal
+entries ``(i, j, v)`` (both orders present); vectors are ``(id, value)``
+DataFrames. Conjugate gradients, preconditioned by the diagonal (the rating
+systems are diagonally dominant with very uneven diagonals), need one sparse
+matrix-vector product (a join and an aggregation) and two dot products per
+iteration; the state is checkpointed once per iteration so the lineage stays
+one step deep.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _dot(df: DataFrame, a: str, b: str) -> float:
+    return df.agg(F.sum(F.col(a) * F.col(b))).first()[0] or 0.0
+
+
+def conjugate_gradient(diag: DataFrame, off: DataFrame, rhs: DataFrame, tol: float = 1e-10,
+                       max_iter: int = 500) -> DataFrame:
+    """Solve ``A x = b``; returns ``(id, x)``.
+
+    ``diag``: ``(id, d)``; ``off``: ``(i, j, v)``; ``rhs``: ``(id, b)``. Stops
+    when the residual norm is below ``tol`` times the norm of ``b``.
+    """
+    start = rhs.join(diag, "id").select(
+        "id", "d", F.lit(0.0).alias("x"), F.col("b").alias("r"), (F.col("b") / F.col("d")).alias("z")
+    )
+    state = start.withColumn("p", F.col("z")).checkpoint()
+    rz = _dot(state, "r", "z")
+    norm_b = _dot(state, "r", "r") ** 0.5
+    for _ in range(max_iter):
+        spread = (
+            off.join(state.select(F.col("id").alias("j"), F.col("p").alias("_pj")), "j")
+            .groupBy(F.col("i").alias("id"))
+            .agg(F.sum(F.col("v") * F.col("_pj")).alias("_off"))
+        )
+        with_ap = state.join(spread, "id", "left").withColumn(
+            "ap", F.col("d") * F.col("p") + F.coalesce("_off", F.lit(0.0))
+        ).drop("_off").checkpoint()
+        alpha = rz / _dot(with_ap, "p", "ap")
+        moved = with_ap.select(
+            "id", "d", "p",
+            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
+            (F.col("r") - F.lit(alpha) * F.col("ap")).alias("r"),
+        ).withColumn("z", F.col("r") / F.col("d"))
+        sums = moved.agg(F.sum(F.col("r") * F.col("z")), F.sum(F.col("r") * F.col("r"))).first()
+        rz_new, rr = sums[0] or 0.0, sums[1] or 0.0
+        beta = rz_new / rz if rz else 0.0
+        state = moved.select("id", "d", "x", "r", "z", (F.col("z") + F.lit(beta) * F.col("p")).alias("p")).checkpoint()
+        rz = rz_new
+        if rr**0.5 <= tol * max(norm_b, 1e-300):
+            break
+    return state.select("id", "x")
