@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.workspace import shared_dir
+
 
 def _dot(df: DataFrame, a: str, b: str) -> float:
     return df.agg(F.sum(F.col(a) * F.col(b))).first()[0] or 0.0
@@ -27,6 +29,7 @@ def conjugate_gradient(diag: DataFrame, off: DataFrame, rhs: DataFrame, tol: flo
     ``diag``: ``(id, d)``; ``off``: ``(i, j, v)``; ``rhs``: ``(id, b)``. Stops
     when the residual norm is below ``tol`` times the norm of ``b``.
     """
+    shared_dir(rhs.sparkSession)
     start = rhs.join(diag, "id").select(
         "id", "d", F.lit(0.0).alias("x"), F.col("b").alias("r"), (F.col("b") / F.col("d")).alias("z")
     )
