@@ -61,6 +61,11 @@ def player_career_progression(spark: SparkSession, source_dir: str) -> DataFrame
     return analysis.player_career_progression(d.raw("goals"), d.raw("matches"))
 
 
+def stage_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results and goals per tournament stage."""
+    return analysis.stage_results(Delivered(spark, source_dir).raw("matches"))
+
+
 def approx_scoring_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketched count of each player's scoring matches."""
     d = Delivered(spark, source_dir)
@@ -178,3 +183,17 @@ per AS (SELECT g.player_id, CAST(year(m.match_date) AS INTEGER) AS year, CAST(co
         FROM g JOIN m ON g.match_id = m.match_id GROUP BY ALL)
 SELECT player_id, year, goals,
   CAST(sum(goals) OVER (PARTITION BY player_id ORDER BY year) AS BIGINT) AS career_goals FROM per"""
+
+STAGE_RESULTS_SQL = """
+WITH m AS (SELECT DISTINCT match_id, stage, home_team_score, away_team_score, outcome FROM matches)
+SELECT lower(trim(stage)) AS stage, CAST(count(*) AS BIGINT) AS matches,
+  CAST(count(*) FILTER (WHERE outcome = 'home team win') AS BIGINT) AS home_wins,
+  CAST(count(*) FILTER (WHERE outcome = 'away team win') AS BIGINT) AS away_wins,
+  CAST(count(*) FILTER (WHERE outcome = 'draw') AS BIGINT) AS draws,
+  CAST(count(*) FILTER (WHERE outcome IS NULL OR outcome NOT IN ('home team win', 'away team win', 'draw')) AS BIGINT) AS other_outcomes,
+  CAST(sum(home_team_score + away_team_score) AS BIGINT) AS total_goals,
+  """ + reference_sql.half_up(
+    "sum(home_team_score + away_team_score)",
+    "count(*) FILTER (WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL)",
+) + """ AS avg_goals
+FROM m GROUP BY lower(trim(stage))"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchday.functions.numbers import percentage_half_up
+from matchday.functions.numbers import percentage_half_up, ratio_half_up
 from matchday.operators.rows import distinct_clustered
 from matchday.operators.sides import result_sums, team_sides
 from matchday.schemas import AWAY_WIN, DRAW, HOME_WIN
@@ -291,3 +291,28 @@ def team_recent_form(teams: DataFrame, matches: DataFrame, span: int = 5) -> Dat
         F.count(F.lit(1)).over(sliding).cast("int").alias("form_matches"),
         "_halo",
     ).where(~F.col("_halo")).drop("_halo")
+
+
+def stage_results(matches: DataFrame) -> DataFrame:
+    """Results and goals per tournament stage.
+
+    Stage text arrives with varying case and stray spaces, so stages are
+    grouped by their trimmed lower-case text; a missing stage is its own group.
+    ``avg_goals`` is goals per match over the matches with both scores, half-up
+    to 4 places.
+    """
+    m = distinct_matches(matches, "stage", "home_team_score", "away_team_score", "outcome")
+    both = F.col("home_team_score").isNotNull() & F.col("away_team_score").isNotNull()
+    agg = m.groupBy(F.lower(F.trim("stage")).alias("stage")).agg(
+        F.count(F.lit(1)).cast("long").alias("matches"),
+        _count_if(F.col("outcome") == HOME_WIN).alias("home_wins"),
+        _count_if(F.col("outcome") == AWAY_WIN).alias("away_wins"),
+        _count_if(F.col("outcome") == DRAW).alias("draws"),
+        _count_if(~F.coalesce(F.col("outcome").isin(HOME_WIN, AWAY_WIN, DRAW), F.lit(False))).alias("other_outcomes"),
+        F.sum(F.col("home_team_score") + F.col("away_team_score")).cast("long").alias("total_goals"),
+        _count_if(both).alias("_scored"),
+    )
+    return agg.select(
+        "stage", "matches", "home_wins", "away_wins", "draws", "other_outcomes", "total_goals",
+        ratio_half_up(F.col("total_goals"), F.col("_scored")).alias("avg_goals"),
+    )

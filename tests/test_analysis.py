@@ -13,6 +13,7 @@ CASES = [
     (jobs.penalty_and_own_goal_shares, jobs.PENALTY_AND_OWN_GOAL_SHARES_SQL),
     (jobs.team_recent_form, jobs.TEAM_RECENT_FORM_SQL),
     (jobs.player_career_progression, jobs.PLAYER_CAREER_PROGRESSION_SQL),
+    (jobs.stage_results, jobs.STAGE_RESULTS_SQL),
 ]
 
 
