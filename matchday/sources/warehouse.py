@@ -20,6 +20,10 @@ Hence
   stream's batch id) that is already committed is not written again, so a
   replayed micro-batch stores nothing twice.
 
+Every write goes to a folder that does not exist yet (a retried segment gets
+an attempt suffix, an uncommitted generation is skipped by the next number),
+so no write ever deletes files, and a half-written folder is simply ignored.
+
 All file-system calls go through Hadoop's ``FileSystem`` API, so the root may
 be on HDFS, an object store or a local disk. One writer per table is assumed.
 Old generations are kept; nothing here deletes a table's files.
@@ -37,6 +41,7 @@ from matchday import schemas
 
 _SUCCESS = "_SUCCESS"
 _BASE_SEGMENT = "base"
+_ATTEMPT = "-attempt"
 STATUS = "status"
 ACCEPTED = f"{STATUS}=accepted"
 REJECTED = f"{STATUS}=rejected"
@@ -135,13 +140,27 @@ class Warehouse:
         return self._read(paths, schema)
 
     def has_segment(self, name: str, segment: str) -> bool:
+        """Whether a committed segment named ``segment`` (any attempt) is current."""
         current = self._current(name)
-        return current is not None and any(p.endswith(f"/{segment}") for p in current[1])
+        if current is None:
+            return False
+        names = [p.rsplit("/", 1)[1] for p in current[1]]
+        return any(n == segment or n.startswith(f"{segment}{_ATTEMPT}") for n in names)
+
+    def _fresh_segment(self, gen_dir: str, segment: str) -> str:
+        """``segment``, or ``segment`` with the first unused attempt suffix."""
+        taken = set(self._child_dirs(gen_dir))
+        if segment not in taken:
+            return segment
+        attempt = 2
+        while f"{segment}{_ATTEMPT}{attempt}" in taken:
+            attempt += 1
+        return f"{segment}{_ATTEMPT}{attempt}"
 
     # -- writing ---------------------------------------------------------
     def _write(self, df: DataFrame, path: str, sort_key: str | None, split: bool = False) -> None:
         out = df.sortWithinPartitions(sort_key) if sort_key else df
-        writer = out.write.mode("overwrite")
+        writer = out.write.mode("errorifexists")
         if split:
             writer = writer.partitionBy(STATUS)
         writer.parquet(path)
@@ -191,6 +210,8 @@ class Warehouse:
         else:
             generation = current[0]
         gen_dir = f"{self._table_dir(name)}/{generation}"
+        if segment is not None:
+            segment = self._fresh_segment(gen_dir, segment)
         if segment is None:
             taken = set(self._child_dirs(gen_dir))
             n = len(taken)

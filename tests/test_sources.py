@@ -123,3 +123,23 @@ def test_clean_data_balances(spark, data_dir):
         F.sum("wins"), F.sum("losses"), F.sum("goals_scored"), F.sum("goals_conceded"), F.sum("goal_difference")
     ).first()
     assert totals[0] == totals[1] and totals[2] == totals[3] and totals[4] == 0
+
+
+def test_retried_segment_and_retyped_column(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rows = spark.createDataFrame([("t1", "A", "AAA", "X")], "team_id string, team_name string, team_code string, confederation string")
+    wh.materialize("teams", rows.limit(0))
+    # A half-written folder left by an earlier attempt is ignored, not deleted.
+    leftover = tmp_path / "wh" / "teams" / "g000001" / "batch-000000003"
+    leftover.mkdir(parents=True)
+    (leftover / "part-0.parquet").write_bytes(b"not parquet, made up for the test")
+    assert not wh.has_segment("teams", "batch-000000003")
+    assert wh.append("teams", rows, segment="batch-000000003")
+    assert wh.has_segment("teams", "batch-000000003")
+    assert not wh.append("teams", rows, segment="batch-000000003")
+    assert (leftover / "part-0.parquet").exists()
+    assert wh.scan("teams").count() == 1
+    retyped = wh.retype_column("teams", "team_code", T.StringType())
+    assert retyped.count() == 1
