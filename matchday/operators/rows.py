@@ -1,9 +1,8 @@
-"""Row-level helpers: de-duplication and ordering."""
+"""Row-level helpers: de-duplication that shares its shuffle with the next step."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def distinct_by_key(df: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -27,21 +26,3 @@ def distinct_clustered(df: DataFrame, *keys: str) -> DataFrame:
     (player, match) rather than player alone.
     """
     return df.repartition(*keys).distinct()
-
-
-def sort_report(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Order a whole report; NULL sorts first in ascending and last in descending order."""
-    return df.orderBy(*keys)
-
-
-def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
-    """The first ``k`` rows in ``order`` (a per-partition top-k, then one merge)."""
-    return df.orderBy(*order).limit(k)
-
-
-def desc(name: str) -> Column:
-    return F.col(name).desc()
-
-
-def asc(name: str) -> Column:
-    return F.col(name).asc()

@@ -98,7 +98,7 @@ TOURNAMENT_SUMMARY = _struct([
 TOP_SCORERS = _struct([
     ("player_name", S), ("total_goals", L), ("position", S), ("avg_goals_per_match", AVG),
 ])
-# Quarantine of rejected input rows: the original row as JSON text plus why.
+# A quarantine record: the rejected row's table, key, failing column, reason and original text.
 REJECTS = _struct([
     ("table_name", S), ("row_key", S), ("column_name", S), ("reason", S), ("row_json", S),
 ])
@@ -118,7 +118,6 @@ STORED_SCHEMAS: dict[str, T.StructType] = {
     "team_performance": TEAM_PERFORMANCE,
     "tournament_summary": TOURNAMENT_SUMMARY,
     "top_scorers_snapshot": TOP_SCORERS,
-    "rejects": REJECTS,
 }
 
 # Primary key of every base table: its first column.

@@ -17,15 +17,3 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The delivered table ``name`` under ``source_dir``, exactly as delivered."""
     return spark.read.parquet(table_path(source_dir, name))
-
-
-def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
-    """Rows of ``df`` with exact repeats removed, after projecting ``columns``.
-
-    Projecting first keeps the shuffle narrow: only the columns a job needs are
-    hashed and moved. Keys of the delivered tables repeat only as exact copies,
-    so the projection must keep the key for the result to be one row per input
-    row.
-    """
-    projected = df.select(*columns) if columns else df
-    return projected.distinct()

@@ -30,8 +30,10 @@ def edge(spark):
         dict(team_id="GRN", team_name="Greens", confederation="West"),
         dict(team_id="IDL", team_name="Idle", confederation="North"),
     ])
-    m = lambda mid, s, h, a, hs, as_, o: dict(match_id=mid, stadium_id=s, home_team_id=h, away_team_id=a,
-                                           tournament_id="E1", home_team_score=hs, away_team_score=as_, outcome=o)
+    def m(mid, s, h, a, hs, as_, o):
+        return dict(match_id=mid, stadium_id=s, home_team_id=h, away_team_id=a,
+                    tournament_id="E1", home_team_score=hs, away_team_score=as_, outcome=o)
+
     matches = _df(spark, "matches", [
         m("m1", "s1", "RED", "BLU", 3, 1, "home team win"),
         m("m2", "s1", "BLU", "GRN", 1, 1, "draw"),
@@ -39,8 +41,10 @@ def edge(spark):
         m("m4", "s1", "GRN", "GRN", 1, 0, "home team win"),
         m("m5", "s1", "RED", None, 2, None, None),
     ])
-    p = lambda pid, given, family, gk, d, mf, fw: dict(player_id=pid, given_name=given, family_name=family,
-                                                      goal_keeper=gk, defender=d, midfielder=mf, forward=fw)
+    def p(pid, given, family, gk, d, mf, fw):
+        return dict(player_id=pid, given_name=given, family_name=family,
+                    goal_keeper=gk, defender=d, midfielder=mf, forward=fw)
+
     players = _df(spark, "players", [
         p("p1", "Ana Maria", "Silva", 0, 0, 1, 1),
         p("p2", "not applicable", "Rio Branco", 0, 0, 0, 1),
@@ -48,7 +52,9 @@ def edge(spark):
         p("p4", "not applicable", "Zed", 0, 0, 0, 0),
         p("p5", "not", "Known", 0, 1, 0, 0),
     ])
-    g = lambda gid, mid, pid, tid, own: dict(goal_id=gid, match_id=mid, player_id=pid, team_id=tid, own_goal=own)
+    def g(gid, mid, pid, tid, own):
+        return dict(goal_id=gid, match_id=mid, player_id=pid, team_id=tid, own_goal=own)
+
     goals = _df(spark, "goals", [
         g("g1", "m1", "p1", "RED", 0), g("g2", "m1", "p1", "RED", 0), g("g3", "m3", "p1", "RED", 0),
         g("g4", "m5", "p1", "RED", 0), g("g5", "m2", "p2", "GRN", 1), g("g6", None, "p3", "BLU", 0),
