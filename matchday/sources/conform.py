@@ -134,7 +134,6 @@ def conform(
     key = schemas.KEYS[table]
     original = delivered.columns
     rows = delivered.repartition(key).distinct()
-    with_json = rows.withColumn("_row_json", F.to_json(F.struct(*[F.col(c) for c in original])))
     mapping = schemas.FILE_COLUMNS.get(table)
     numbers = _number_columns(table) if mapping else {}
     stored = schemas.STORED_SCHEMAS[table]
@@ -146,8 +145,18 @@ def conform(
             select_cols.append(is_bad_number(source, field.dataType).alias(f"_bad_{field.name}"))
         else:
             select_cols.append(source.cast(field.dataType).alias(field.name))
-    bound = with_json.select(*select_cols, "_row_json")
+    # The delivered text of a file table is kept for the quarantine; a typed
+    # feed's delivered row is its stored columns.
+    raw = [c for c in original if mapping and c not in stored.fieldNames()] + (
+        [mapping[c] for c in numbers] if mapping else []
+    )
+    raw = list(dict.fromkeys(raw))
+    bound = rows.select(*select_cols, *[F.col(c).alias(f"_raw_{c}") for c in raw])
+
+    def delivered_column(name: str):
+        return F.col(f"_raw_{name}") if name in raw else F.col(name)
 
+    original_row = F.struct(*[delivered_column(c).alias(c) for c in original])
     bad_number = _first_failing([(c, F.col(f"_bad_{c}")) for c in numbers])
     limits = schemas.LENGTH_LIMITS.get(table, {})
     too_long = _first_failing([(c, F.length(F.col(c)) > n) for c, n in limits.items()])
@@ -171,9 +180,10 @@ def conform(
         .when(missing_parent.isNotNull(), F.lit(MISSING_PARENT))
     )
     column = F.coalesce(bad_number, too_long, F.when(F.col("_conflict"), F.lit(key)), missing_parent)
+    # Only rejected rows are serialised, when the reason is known.
     result = flagged.select(
         *stored.fieldNames(),
-        F.col("_row_json").alias("row_json"),
+        F.when(reason.isNotNull(), F.to_json(original_row)).alias("row_json"),
         column.alias("reject_column"),
         reason.alias("reason"),
     )

@@ -41,14 +41,17 @@ def test_tournament_file_binds_by_header(spark):
     assert rows["WC-1930"].semi_finals == 1
     assert rows["WC-1994"].host_country == "United States, Canada"
     assert rows["WC-1998"].year is None
-    flagged = {r.tournament_id: r.reason for r in conform(df, "tournaments").flagged.collect()}
-    assert flagged == {"WC-1930": None, "WC-1994": None, "WC-1998": "bad_number"}
+    flagged = {r.tournament_id: (r.reason, r.row_json) for r in conform(df, "tournaments").flagged.collect()}
+    assert {k: v[0] for k, v in flagged.items()} == {"WC-1930": None, "WC-1994": None, "WC-1998": "bad_number"}
+    assert '"year":"1998?"' in flagged["WC-1998"][1] and '"final_round":"0"' in flagged["WC-1998"][1]
 
 
 def test_stadium_file_keeps_text_and_rejects_thousands_commas(spark):
     df = read_delivery(spark, _write(STADIUM_FILE), "stadiums")
     flagged = {r.stadium_id: r for r in conform(df, "stadiums").flagged.collect()}
     assert flagged["S-1"].reason == "bad_number" and flagged["S-1"].stadium_name == "Estadio D'Ornano"
+    assert '"stadium_capacity":"21,500"' in flagged["S-1"].row_json
+    assert flagged["S-2"].row_json is None
     assert flagged["S-2"].reason is None and flagged["S-2"].stadium_capacity == 90000
 
 
