@@ -112,13 +112,17 @@ def _first_failing(checks: list[tuple[str, Column]]) -> Column:
 def missing_references(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Distinct non-NULL values of ``child[column]`` that no parent key equals.
 
-    The child is reduced to its distinct values before the anti-join, so a hot
-    value (one team on a tenth of all goals) is pre-aggregated map-side and the
-    join moves one row per value.
+    The child is reduced to its distinct values first, so a hot value (one
+    team on a tenth of all goals) is pre-aggregated map-side. The parent keys
+    are then semi-joined with those values, which puts the values on the build
+    side: when they are few (a micro-batch), adaptive execution broadcasts them
+    and the parent table is only scanned, never shuffled. The final anti-join
+    runs between two sets no larger than the child's distinct values.
     """
     values = child.select(F.col(column).alias("_value")).where(F.col("_value").isNotNull()).distinct()
     parents = parent_keys.select(F.col(parent_keys.columns[0]).alias("_value"))
-    return values.join(parents, "_value", "left_anti")
+    present = parents.join(values, "_value", "left_semi")
+    return values.join(present, "_value", "left_anti")
 
 
 def conform(
