@@ -75,23 +75,22 @@ class Warehouse:
             return []
         return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
-    def _exists(self, path: str) -> bool:
-        fs, hpath = self._hpath(path)
-        return bool(fs.exists(hpath))
-
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _generations(self, name: str) -> list[str]:
         return [d for d in self._child_dirs(self._table_dir(name)) if d.startswith("g")]
 
+    def _glob_parents(self, pattern: str) -> list[str]:
+        """Names of the folders holding the files that match ``pattern`` (one listing call)."""
+        fs, hpath = self._hpath(pattern)
+        found = fs.globStatus(hpath)
+        return sorted({st.getPath().getParent().getName() for st in found}) if found else []
+
     def _committed(self, name: str, generation: str) -> list[str]:
+        """Committed segments of a generation, found with one glob for their markers."""
         gen_dir = f"{self._table_dir(name)}/{generation}"
-        return [
-            f"{gen_dir}/{seg}"
-            for seg in self._child_dirs(gen_dir)
-            if self._exists(f"{gen_dir}/{seg}/{_SUCCESS}")
-        ]
+        return [f"{gen_dir}/{seg}" for seg in self._glob_parents(f"{gen_dir}/*/{_SUCCESS}")]
 
     def _current(self, name: str) -> tuple[str, list[str]] | None:
         for generation in reversed(self._generations(name)):
@@ -102,11 +101,18 @@ class Warehouse:
 
     def _data_paths(self, segments: list[str], part: str) -> list[str]:
         """Data folders of ``segments``: the ``part`` of a split segment, or a whole plain one."""
+        if not segments:
+            return []
+        gen_dir = segments[0].rsplit("/", 1)[0]
+        fs, hpath = self._hpath(f"{gen_dir}/*/{STATUS}=*")
+        split: dict[str, set[str]] = {}
+        for st in fs.globStatus(hpath) or []:
+            split.setdefault(st.getPath().getParent().getName(), set()).add(st.getPath().getName())
         paths = []
         for seg in segments:
-            children = self._child_dirs(seg)
-            if any(c.startswith(f"{STATUS}=") for c in children):
-                if part in children:
+            parts = split.get(seg.rsplit("/", 1)[1])
+            if parts is not None:
+                if part in parts:
                     paths.append(f"{seg}/{part}")
             elif part == ACCEPTED:
                 paths.append(seg)
