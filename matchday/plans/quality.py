@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from matchday import schemas
 from matchday.schemas import AWAY_WIN, DRAW, HOME_WIN
 from matchday.operators.rows import distinct_clustered
-from matchday.sources.conform import missing_references
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -53,26 +52,42 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL foreign key equals no parent key, for all seven keys.
 
-    Each check reduces the child column to its distinct values, anti-joins
-    those with the parent keys, and only then joins the (normally tiny) set of
-    missing values back to the child rows.
+    Each child table is read once into a stream of references (row id, key
+    column, parent table, value), so all its foreign keys are checked in one
+    pass. The references are reduced to distinct (parent, value) pairs, the
+    parent keys are semi-joined with those pairs and the pairs with no parent
+    are joined back, as a small set, to the references.
     """
-    frames = []
-    for fk in schemas.FOREIGN_KEYS:
-        child = tables[fk.table]
+    children = list(dict.fromkeys(fk.table for fk in schemas.FOREIGN_KEYS))
+    refs = []
+    for child_name in children:
+        child = tables[child_name]
         row_id = child.columns[0]
-        parent_keys = tables[fk.parent].select(fk.parent_column)
-        missing = missing_references(child, fk.column, parent_keys).withColumnRenamed("_value", fk.column)
-        hits = child.select(row_id, fk.column).join(missing, fk.column, "inner").distinct()
-        frames.append(
-            hits.select(
-                F.lit(fk.table).alias("table_name"),
-                F.lit(fk.column).alias("column_name"),
-                F.col(row_id).alias("row_id"),
-                F.col(fk.column).alias("missing_key"),
-            )
+        fks = [fk for fk in schemas.FOREIGN_KEYS if fk.table == child_name]
+        unpivot = F.explode(F.array(*[
+            F.struct(F.lit(fk.column).alias("column_name"), F.lit(fk.parent).alias("parent"),
+                     F.col(fk.column).alias("value"))
+            for fk in fks
+        ])).alias("_ref")
+        refs.append(
+            child.select(row_id, *{fk.column for fk in fks})
+            .select(F.col(row_id).alias("row_id"), unpivot)
+            .select(F.lit(child_name).alias("table_name"), "_ref.column_name", "_ref.parent", "row_id", "_ref.value")
+            .where(F.col("value").isNotNull())
         )
-    return _union(frames)
+    references = _union(refs)
+    parents = list(dict.fromkeys(fk.parent for fk in schemas.FOREIGN_KEYS))
+    parent_keys = _union([
+        tables[p].select(F.lit(p).alias("parent"), F.col(schemas.KEYS[p]).alias("value")) for p in parents
+    ])
+    values = references.select("parent", "value").distinct()
+    present = parent_keys.join(values, ["parent", "value"], "left_semi")
+    missing = values.join(present, ["parent", "value"], "left_anti")
+    return (
+        references.join(missing, ["parent", "value"])
+        .select("table_name", "column_name", "row_id", F.col("value").alias("missing_key"))
+        .distinct()
+    )
 
 
 def rows_missing_references(df: DataFrame, columns: list[str]) -> DataFrame:
