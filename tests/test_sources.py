@@ -146,3 +146,20 @@ def test_retried_segment_and_retyped_column(spark, tmp_path):
     assert wh.scan("teams").count() == 1
     retyped = wh.retype_column("teams", "team_code", T.StringType())
     assert retyped.count() == 1
+
+
+def test_delimited_files_load_into_the_warehouse(spark, tmp_path):
+    from matchday.plans import loading
+    from matchday.sources.delimited import read_delivery
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    stored = loading.load_table(wh, "tournaments", read_delivery(spark, _write(TOURNAMENT_FILE), "tournaments"))
+    assert sorted(r.tournament_id for r in stored.collect()) == ["WC-1930", "WC-1994"]
+    stored = loading.load_table(wh, "stadiums", read_delivery(spark, _write(STADIUM_FILE), "stadiums"))
+    assert [r.stadium_id for r in stored.collect()] == ["S-2"]
+    assert sorted((r.table_name, r.row_key, r.reason) for r in loading.quarantined(wh).collect()) == [
+        ("stadiums", "S-1", "bad_number"), ("tournaments", "WC-1998", "bad_number")]
+    # Loading the same file again would repeat stored keys: it fails and writes nothing.
+    with pytest.raises(KeyViolation):
+        loading.load_table(wh, "stadiums", read_delivery(spark, _write(STADIUM_FILE), "stadiums"))
+    assert wh.scan("stadiums").count() == 1
