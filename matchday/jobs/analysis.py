@@ -66,6 +66,12 @@ def stage_results(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.stage_results(Delivered(spark, source_dir).raw("matches"))
 
 
+def player_tournament_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's goals and scoring matches in each tournament."""
+    d = Delivered(spark, source_dir)
+    return analysis.player_tournament_statistics(d.raw("goals"), d.raw("matches"))
+
+
 def approx_scoring_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketched count of each player's scoring matches."""
     d = Delivered(spark, source_dir)
@@ -197,3 +203,10 @@ SELECT lower(trim(stage)) AS stage, CAST(count(*) AS BIGINT) AS matches,
     "count(*) FILTER (WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL)",
 ) + """ AS avg_goals
 FROM m GROUP BY lower(trim(stage))"""
+
+PLAYER_TOURNAMENT_STATISTICS_SQL = f"""
+WITH {_TOURNAMENT_GOALS},
+c AS (SELECT player_id, tournament_id, CAST(count(*) AS BIGINT) AS goals,
+             CAST(count(DISTINCT match_id) AS BIGINT) AS scoring_matches
+      FROM tg WHERE player_id IS NOT NULL GROUP BY player_id, tournament_id)
+SELECT *, {reference_sql.half_up('goals', 'scoring_matches')} AS goals_per_match FROM c"""

@@ -316,3 +316,21 @@ def stage_results(matches: DataFrame) -> DataFrame:
         "stage", "matches", "home_wins", "away_wins", "draws", "other_outcomes", "total_goals",
         ratio_half_up(F.col("total_goals"), F.col("_scored")).alias("avg_goals"),
     )
+
+
+def player_tournament_statistics(goals: DataFrame, matches: DataFrame) -> DataFrame:
+    """Goals, scoring matches and goals per scoring match of each player in each tournament.
+
+    Counted first per (player, tournament, match), so a prolific scorer's rows
+    are reduced map-side before each shuffle.
+    """
+    g = goals_in_tournaments(goals.where(F.col("player_id").isNotNull()), matches, "player_id")
+    per_match = g.groupBy("player_id", "tournament_id", "match_id").agg(F.count(F.lit(1)).alias("_n"))
+    agg = per_match.groupBy("player_id", "tournament_id").agg(
+        F.sum("_n").cast("long").alias("goals"),
+        F.count(F.lit(1)).cast("long").alias("scoring_matches"),
+    )
+    return agg.select(
+        "player_id", "tournament_id", "goals", "scoring_matches",
+        ratio_half_up(F.col("goals"), F.col("scoring_matches")).alias("goals_per_match"),
+    )

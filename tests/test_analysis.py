@@ -14,6 +14,7 @@ CASES = [
     (jobs.team_recent_form, jobs.TEAM_RECENT_FORM_SQL),
     (jobs.player_career_progression, jobs.PLAYER_CAREER_PROGRESSION_SQL),
     (jobs.stage_results, jobs.STAGE_RESULTS_SQL),
+    (jobs.player_tournament_statistics, jobs.PLAYER_TOURNAMENT_STATISTICS_SQL),
 ]
 
 
