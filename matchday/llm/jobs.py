@@ -11,6 +11,8 @@ from matchday.llm import quality, toxicity
 from matchday.llm.byte_pairs import BytePairs
 from matchday.llm.common import documents, pick, remainder, whole
 from matchday.llm.decontamination import leaked_passages
+from matchday.llm.katz import scored_texts
+from matchday.llm.repeats import without_repeats
 from matchday.llm.samples import labelled_texts
 from matchday.llm.simhash import near_duplicates, simhash_column
 from matchday.llm.surrogates import with_surrogates
@@ -96,3 +98,24 @@ def documents_with_surrogates(spark: SparkSession, source_dir: str, key: str = "
     """All documents with personal data and secrets replaced: doc_id, text and n_replaced."""
     docs = documents(spark, source_dir).withColumn("row", F.monotonically_increasing_id())
     return with_surrogates(docs, key).select("doc_id", "text", "n_replaced")
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability under a Katz backoff model of those whose id has a remainder other than 2.
+
+    Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
+    """
+    docs = documents(spark, source_dir).withColumnRenamed("doc_id", "id")
+    return scored_texts(docs, remainder("id", 7) != 2).select(
+        F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document once every string of 200 bytes that occurs again is removed.
+
+    Returns doc_id, n_bytes, n_removed, n_spans and kept_sha256.
+    """
+    cleaned = without_repeats(documents(spark, source_dir).withColumnRenamed("doc_id", "id"), length=200)
+    return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
