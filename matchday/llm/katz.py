@@ -35,6 +35,14 @@ DISCOUNTED_UP_TO = 5
 END = 0
 
 
+class _Numbers(dict):
+    """Numbers words from 1 in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self) + 1
+        return number
+
+
 @dataclass(frozen=True)
 class Chunk:
     """The tokens of some texts as indices into their different words, which are sorted by hash."""
@@ -47,11 +55,11 @@ class Chunk:
     @classmethod
     def of(cls, texts: pa.Table) -> Chunk:
         """Read the columns ``text`` and ``training``."""
-        known: dict[bytes, int] = {}
+        known = _Numbers()
         parts, ends, at = [], [], 0
         for text in texts["text"]:
             own = text.as_py().encode().lower().split()
-            part = np.fromiter((known.setdefault(word, len(known) + 1) for word in own), np.int32, len(own))
+            part = np.fromiter(map(known.__getitem__, own), np.int32, len(own))
             parts += [part, np.zeros(1, np.int32)]
             at += len(own) + 1
             ends.append(at)
@@ -69,28 +77,31 @@ class Chunk:
         return joined, np.unique(joined)
 
 
-def _table(chunk: int | list[int], bucket: int | list[int], **arrays: list[np.ndarray]) -> pa.Table:
-    columns = {"chunk": pa.array(chunk, pa.int64()), "bucket": pa.array(bucket, pa.int64())}
-    for name, parts in arrays.items():
-        ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-        columns[name] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts) if parts else []))
-    return pa.table(columns)
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers by rows of equal bytes, so that the many zero bytes of small ones compress away."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
-def _array(value: pa.ListScalar) -> np.ndarray:
-    return np.asarray(value.values)
+def _array(packed: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
+    rows = np.frombuffer(packed.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(rows.T).view(kind).ravel()
 
 
-_WORDS = "chunk bigint, bucket bigint, words array<bigint>, counts array<int>"
-_TOTALS = "chunk bigint, bucket bigint, ids array<bigint>, totals array<bigint>, sizes array<bigint>"
-_PAIRS = "chunk bigint, bucket bigint, before array<bigint>, after array<bigint>, chances array<float>, counts array<int>"
-_CHANCES = "chunk bigint, bucket bigint, logs array<float>"
+def _table(chunk: list[int], bucket: list[int], **arrays: list[np.ndarray]) -> pa.Table:
+    columns = {"chunk": pa.array(chunk, pa.int64()), "bucket": pa.array(bucket, pa.int64())}
+    return pa.table(columns | {name: pa.array(map(_packed, parts), pa.binary()) for name, parts in arrays.items()})
+
+
+_WORDS = "chunk bigint, bucket bigint, words binary, counts binary"
+_TOTALS = "chunk bigint, bucket bigint, ids binary, totals binary, tokens bigint, types bigint"
+_PAIRS = "chunk bigint, bucket bigint, before binary, after binary, totals binary, counts binary"
+_CHANCES = "chunk bigint, bucket bigint, logs binary"
 
 
 def _word_counts(key: tuple, texts: pa.Table, buckets: int) -> pa.Table:
     """The words of a chunk with their counts in training texts, by bucket."""
     chunk = Chunk.of(texts)
-    counts = np.bincount(chunk.tokens[chunk.training], minlength=len(chunk.words)).astype(np.int32)
+    counts = np.bincount(chunk.tokens[chunk.training], minlength=len(chunk.words)).astype(np.int64)
     where = (chunk.words % np.uint64(buckets)).astype(np.int64)
     used = np.unique(where)
     return _table(
@@ -109,11 +120,12 @@ def _word_totals(key: tuple, parts: pa.Table, buckets: int) -> pa.Table:
     rank = np.empty(len(known), np.int64)
     rank[np.argsort(-totals, kind="stable")] = np.arange(len(known))
     cuts = np.cumsum([len(x) for x in words])[:-1]
-    sizes = np.array([totals.sum(), np.count_nonzero(totals)], np.int64)
-    return _table(
+    answers = _table(
         parts["chunk"].to_pylist(), parts["bucket"].to_pylist(),
-        ids=np.split(rank[place] * buckets + key[0].as_py(), cuts), totals=np.split(totals[place], cuts), sizes=[sizes] * len(words),
+        ids=np.split(rank[place] * buckets + key[0].as_py(), cuts), totals=np.split(totals[place], cuts),
     )
+    tokens, types = np.full((2, len(words)), [[totals.sum()], [np.count_nonzero(totals)]])
+    return answers.append_column("tokens", pa.array(tokens)).append_column("types", pa.array(types))
 
 
 def _answers(chunk: Chunk, answers: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,27 +137,28 @@ def _answers(chunk: Chunk, answers: pa.Table, buckets: int) -> tuple[np.ndarray,
     return ids, totals
 
 
-def _pair_order(ids: np.ndarray, pairs: np.ndarray, words: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs ordered by bucket and first word, and the buckets' borders in that order."""
-    first = ids[pairs // words]
-    bucket = first % buckets
-    order = np.lexsort((first, bucket))
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+def _pair_order(ids: np.ndarray, pairs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs ordered by bucket and number of their first word, and the buckets' borders in that order."""
+    words = np.lexsort((ids, ids % buckets))
+    starts = np.searchsorted(pairs, np.arange(len(ids) + 1) * len(ids))
+    sizes = np.diff(starts)[words]
+    behind = np.r_[0, np.cumsum(sizes)]
+    order = np.repeat(starts[words] - behind[:-1], sizes) + np.arange(len(pairs))
+    return order, behind[np.searchsorted((ids % buckets)[words], np.arange(buckets + 1))]
 
 
-def _pair_counts(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int, tokens: int, types: int) -> pa.Table:
+def _pair_counts(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     """The pairs of a chunk with their counts in training texts, by bucket of the first word."""
     chunk = Chunk.of(texts)
     ids, totals = _answers(chunk, answers, buckets)
     joined, pairs = chunk.pairs()
-    counts = np.zeros(len(pairs), np.int32)
+    counts = np.zeros(len(pairs), np.int64)
     some, n = np.unique(joined[chunk.training], return_counts=True)
     counts[np.searchsorted(pairs, some)] = n
-    order, borders = _pair_order(ids, pairs, len(chunk.words), buckets)
+    order, borders = _pair_order(ids, pairs, buckets)
     second = pairs[order] % len(chunk.words)
     columns = {
-        "before": ids[pairs[order] // len(chunk.words)], "after": ids[second],
-        "chances": ((totals[second] + 1) / (tokens + types + 1)).astype(np.float32), "counts": counts[order],
+        "before": ids[pairs[order] // len(chunk.words)], "after": ids[second], "totals": totals[second], "counts": counts[order],
     }
     used = np.flatnonzero(np.diff(borders))
     return _table([key[0].as_py()] * len(used), used.tolist(), **{name: [x[borders[b] : borders[b + 1]] for b in used] for name, x in columns.items()})
@@ -189,15 +202,14 @@ def pair_chances(first: np.ndarray, counts: np.ndarray, chances: np.ndarray) ->
     return np.where(counts > 0, discounted / np.maximum(total, 1)[first], backoff[first] * chances)
 
 
-def _pair_answers(key: tuple, parts: pa.Table) -> pa.Table:
+def _pair_answers(key: tuple, parts: pa.Table, tokens: int, types: int) -> pa.Table:
     """Answers each chunk with the logarithms of its pairs' probabilities, in the order in which it sent them."""
-    before, after, chances, counts = (np.concatenate([_array(x) for x in parts[name]]) for name in ("before", "after", "chances", "counts"))
+    before, after, totals, counts = (np.concatenate([_array(x) for x in parts[name]]) for name in ("before", "after", "totals", "counts"))
     _, first = np.unique(before, return_inverse=True)
-    _, second = np.unique(after, return_inverse=True)
-    _, at, place = np.unique(first * (second.max(initial=0) + 1) + second, return_index=True, return_inverse=True)
-    totals = np.bincount(place, weights=counts).astype(np.int64)
-    logs = np.log10(pair_chances(first[at], totals, chances[at].astype(float))).astype(np.float32)[place]
-    return _table(parts["chunk"].to_pylist(), parts["bucket"].to_pylist(), logs=np.split(logs, np.cumsum([len(x) for x in parts["before"]])[:-1]))
+    _, at, place = np.unique(first * (int(after.max()) + 1) + after, return_index=True, return_inverse=True)
+    together = np.bincount(place, weights=counts).astype(np.int64)
+    logs = np.log10(pair_chances(first[at], together, (totals[at] + 1) / (tokens + types + 1))).astype(np.float32)[place]
+    return _table(parts["chunk"].to_pylist(), parts["bucket"].to_pylist(), logs=np.split(logs, np.cumsum([len(x.as_py()) // 8 for x in parts["before"]])[:-1]))
 
 
 def _scores(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int, tokens: int, types: int) -> pa.Table:
@@ -206,10 +218,10 @@ def _scores(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int, tokens
     about_pairs = answers.filter(pc.is_valid(answers["logs"]))
     ids, totals = _answers(chunk, answers.filter(pc.is_valid(answers["ids"])), buckets)
     joined, pairs = chunk.pairs()
-    order, borders = _pair_order(ids, pairs, len(chunk.words), buckets)
+    order, borders = _pair_order(ids, pairs, buckets)
     logs = np.zeros(len(pairs))
     for bucket, own in zip(about_pairs["bucket"].to_pylist(), about_pairs["logs"]):
-        logs[order[borders[bucket] : borders[bucket + 1]]] = _array(own)
+        logs[order[borders[bucket] : borders[bucket + 1]]] = _array(own, np.float32)
     seen = totals[chunk.tokens]
     starts = np.r_[0, chunk.ends[:-1]]
     return pa.table({
@@ -250,12 +262,12 @@ def scored_texts(texts: DataFrame, training: Column) -> DataFrame:
         .groupBy("bucket").applyInArrow(_keyed(_word_totals, buckets=chunks), _TOTALS)
         .checkpoint()
     )
-    sums = words.groupBy("bucket").agg(F.first("sizes").alias("sizes")).agg(F.sum(F.col("sizes")[0]), F.sum(F.col("sizes")[1])).first()
+    sums = words.select("bucket", "tokens", "types").distinct().agg(F.sum("tokens"), F.sum("types")).first()
     model = {"buckets": chunks, "tokens": sums[0] or 0, "types": sums[1] or 0}
-    words = words.drop("sizes")
+    words = words.drop("tokens", "types")
     pairs = (
-        by_chunk.cogroup(words.groupBy("chunk")).applyInArrow(_keyed(_pair_counts, **model), _PAIRS)
-        .groupBy("bucket").applyInArrow(_keyed(_pair_answers), _CHANCES)
+        by_chunk.cogroup(words.groupBy("chunk")).applyInArrow(_keyed(_pair_counts, buckets=chunks), _PAIRS)
+        .groupBy("bucket").applyInArrow(_keyed(_pair_answers, tokens=model["tokens"], types=model["types"]), _CHANCES)
     )
     answers = words.unionByName(pairs, allowMissingColumns=True)
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(

@@ -29,20 +29,38 @@ from pyspark.sql import functions as F
 from matchday.llm.common import whole
 
 CHUNK_BYTES = 4 << 20
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 32
+#: Bytes hashed at a time, few enough for a processor's cache.
+SLICE_BYTES = 1 << 17
 
 #: What a bucket says about a segment.
 SINGLE, REPEATED, SEND, REPEATED_SEND = 0, 1, 2, 3
 
 
 def _substring_hashes(raw: np.ndarray) -> np.ndarray:
-    """A hash of the 16 bytes from each position on."""
+    """A hash of the 32 bytes from each position on."""
     words = raw.astype(np.uint64)
     for step in (1, 2, 4):
         words = words[:-step] | words[step:] << np.uint64(8 * step)
-    mixed = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7))
-    mixed ^= mixed >> np.uint64(32)
-    return mixed * np.uint64(0xD6E8FEB86659FD93)
+    for step in (8, 16):
+        words = words[:-step] * np.uint64(0x9E3779B97F4A7C15) + words[step:] * np.uint64(0xC2B2AE3D27D4EB4F)
+        words ^= words >> np.uint64(32)
+    return words * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place and hash of the anchor of each string of ``length`` bytes: the last of those with the least hash."""
+    hashes = _substring_hashes(raw)
+    # hash above, distance from the end below
+    bits = np.uint64(len(raw).bit_length())
+    least = hashes >> bits << bits | np.arange(len(hashes), 0, -1).astype(np.uint64)
+    strings, width, reach = len(raw) - length + 1, length - ANCHOR_BYTES + 1, 1
+    while 2 * reach <= width:
+        least = np.minimum(least[:-reach], least[reach:])
+        reach *= 2
+    least = np.minimum(least[:strings], least[width - reach :][:strings])
+    places = len(hashes) - (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    return places, hashes[places]
 
 
 @dataclass(frozen=True)
@@ -64,16 +82,10 @@ class Segments:
         none = np.empty(0, np.int64)
         if len(raw) < length:
             return cls(raw, ends, none, none, none.astype(np.uint64))
-        hashes = _substring_hashes(np.frombuffer(raw, np.uint8))
-        # hash above, distance from the end below: the least value is the last of the least hashes
-        bits = np.uint64(len(raw).bit_length())
-        least = hashes >> bits << bits | np.arange(len(hashes), 0, -1).astype(np.uint64)
-        width, reach = length - ANCHOR_BYTES + 1, 1
-        while 2 * reach <= width:
-            least = np.minimum(least[:-reach], least[reach:])
-            reach *= 2
-        least = np.minimum(least[: len(raw) - length + 1], least[width - reach :][: len(raw) - length + 1])
-        places = len(hashes) - (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        view = np.frombuffer(raw, np.uint8)
+        some = [_anchors(view[at : at + SLICE_BYTES + length - 1], length) for at in range(0, len(raw) - length + 1, SLICE_BYTES)]
+        places = np.concatenate([place + n * SLICE_BYTES for n, (place, _) in enumerate(some)])
+        hashes = np.concatenate([own for _, own in some])
         starts = np.arange(len(places))
         owner = np.searchsorted(ends, starts, side="right")
         starts = starts[starts + length <= ends[owner]]
@@ -81,7 +93,7 @@ class Segments:
             return cls(raw, ends, none, none, none.astype(np.uint64))
         new = np.flatnonzero((np.diff(places[starts]) != 0) | (np.diff(starts) != 1)) + 1
         first, last = starts[np.r_[0, new]], starts[np.r_[new - 1, len(starts) - 1]]
-        return cls(raw, ends, first, last, hashes[places[first]])
+        return cls(raw, ends, first, last, hashes[first])
 
     def buckets(self, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Order of the segments by the bucket of their anchor, and the buckets' borders in that order."""
