@@ -26,14 +26,15 @@ def _floor_div(q: Column, d: Column) -> Column:
 def ratio_half_up(num: Column, den: Column, scale: int = 4, dtype: T.DecimalType = AVG) -> Column:
     """``num / den`` rounded half-up to ``scale`` places; NULL when ``den`` is 0 or NULL.
 
-    A value too large for ``dtype`` becomes NULL instead of failing the job.
+    A value too large for ``dtype`` fails the job rather than being stored as something else.
     """
     factor = 10**scale
     q = num.cast(T.LongType()) * F.lit(2 * factor) + den.cast(T.LongType())
     d = den.cast(T.LongType()) * F.lit(2)
     scaled = _floor_div(q, d)
     value = scaled.cast(_WHOLE) / F.lit(factor).cast(_WHOLE)
-    return F.when(den != 0, value.try_cast(dtype))
+    too_large = F.raise_error(F.concat(F.lit(f"does not fit {dtype.simpleString()}: "), value.cast(T.StringType())))
+    return F.when((den != 0) & num.isNotNull(), F.coalesce(value.try_cast(dtype), too_large))
 
 
 def percentage_half_up(num: Column, den: Column) -> Column:

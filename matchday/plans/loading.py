@@ -36,13 +36,13 @@ def conform_for(wh: Warehouse, table: str, delivered: DataFrame) -> Conformed:
     return conform(delivered, table, stored_parents(wh, table))
 
 
-def check_not_stored(wh: Warehouse, table: str, delivered: DataFrame) -> None:
-    """Raise :class:`KeyViolation` if a delivered key is already stored in ``table``."""
+def check_not_stored(wh: Warehouse, table: str, accepted: DataFrame) -> None:
+    """Raise :class:`KeyViolation` if an accepted key is already stored in ``table``."""
     if not wh.exists(table):
         return
     key = schemas.KEYS[table]
     stored = wh.scan(table).select(key)
-    if not delivered.select(key).join(stored, key, "left_semi").isEmpty():
+    if not accepted.select(key).join(stored, key, "left_semi").isEmpty():
         raise KeyViolation(f"{table}: the delivery repeats stored keys; nothing was written")
 
 
@@ -52,12 +52,12 @@ def load_table(
     """Conform ``delivered``, store accepted and quarantined rows, return the table.
 
     Both parts are written by one pass over the delivery. Unless ``checked``
-    (the caller already did it), a delivered key that is already stored raises
-    :class:`KeyViolation` before anything is written.
+    (the caller already did it), an accepted key that is already stored raises
+    :class:`KeyViolation` before anything is written; rejected rows don't count.
     """
-    if not checked:
-        check_not_stored(wh, table, delivered)
     conformed = conform_for(wh, table, delivered)
+    if not checked and wh.exists(table):
+        check_not_stored(wh, table, conformed.with_status.where(F.col("status") == "accepted"))
     wh.append(table, conformed.with_status, segment=segment, split=True)
     return wh.scan(table)
 

@@ -52,42 +52,19 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL foreign key equals no parent key, for all seven keys.
 
-    Each child table is read once into a stream of references (row id, key
-    column, parent table, value), so all its foreign keys are checked in one
-    pass. The references are reduced to distinct (parent, value) pairs, the
-    parent keys are semi-joined with those pairs and the pairs with no parent
-    are joined back, as a small set, to the references.
+    Each key is one anti-join of two narrow columns with the parent keys as
+    they are read: a small parent is broadcast, and a hot key can be split.
     """
-    children = list(dict.fromkeys(fk.table for fk in schemas.FOREIGN_KEYS))
-    refs = []
-    for child_name in children:
-        child = tables[child_name]
-        row_id = child.columns[0]
-        fks = [fk for fk in schemas.FOREIGN_KEYS if fk.table == child_name]
-        unpivot = F.explode(F.array(*[
-            F.struct(F.lit(fk.column).alias("column_name"), F.lit(fk.parent).alias("parent"),
-                     F.col(fk.column).alias("value"))
-            for fk in fks
-        ])).alias("_ref")
-        refs.append(
-            child.select(row_id, *{fk.column for fk in fks})
-            .select(F.col(row_id).alias("row_id"), unpivot)
-            .select(F.lit(child_name).alias("table_name"), "_ref.column_name", "_ref.parent", "row_id", "_ref.value")
-            .where(F.col("value").isNotNull())
+
+    def violations(fk: schemas.ForeignKey) -> DataFrame:
+        child, parent = tables[fk.table], tables[fk.parent]
+        references = child.select(F.col(child.columns[0]).alias("row_id"), F.col(fk.column).alias("missing_key"))
+        known = parent.select(F.col(schemas.KEYS[fk.parent]).alias("missing_key"))
+        return references.where(F.col("missing_key").isNotNull()).join(known, "missing_key", "left_anti").select(
+            F.lit(fk.table).alias("table_name"), F.lit(fk.column).alias("column_name"), "row_id", "missing_key"
         )
-    references = _union(refs)
-    parents = list(dict.fromkeys(fk.parent for fk in schemas.FOREIGN_KEYS))
-    parent_keys = _union([
-        tables[p].select(F.lit(p).alias("parent"), F.col(schemas.KEYS[p]).alias("value")) for p in parents
-    ])
-    values = references.select("parent", "value").distinct()
-    present = parent_keys.join(values, ["parent", "value"], "left_semi")
-    missing = values.join(present, ["parent", "value"], "left_anti")
-    return (
-        references.join(missing, ["parent", "value"])
-        .select("table_name", "column_name", "row_id", F.col("value").alias("missing_key"))
-        .distinct()
-    )
+
+    return _union([violations(fk) for fk in schemas.FOREIGN_KEYS]).distinct()
 
 
 def rows_missing_references(df: DataFrame, columns: list[str]) -> DataFrame:

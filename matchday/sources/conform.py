@@ -109,22 +109,6 @@ def _first_failing(checks: list[tuple[str, Column]]) -> Column:
     return expr if expr is not None else F.lit(None).cast(T.StringType())
 
 
-def missing_references(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Distinct non-NULL values of ``child[column]`` that no parent key equals.
-
-    The child is reduced to its distinct values first, so a hot value (one
-    team on a tenth of all goals) is pre-aggregated map-side. The parent keys
-    are then semi-joined with those values, which puts the values on the build
-    side: when they are few (a micro-batch), adaptive execution broadcasts them
-    and the parent table is only scanned, never shuffled. The final anti-join
-    runs between two sets no larger than the child's distinct values.
-    """
-    values = child.select(F.col(column).alias("_value")).where(F.col("_value").isNotNull()).distinct()
-    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias("_value"))
-    present = parents.join(values, "_value", "left_semi")
-    return values.join(present, "_value", "left_anti")
-
-
 def conform(
     delivered: DataFrame,
     table: str,
@@ -133,7 +117,8 @@ def conform(
     """Check one delivery of ``table`` and flag the rows to quarantine.
 
     ``parents`` maps each foreign-key column to a one-column DataFrame of the
-    accepted parent keys.
+    accepted parent keys, each once. They are joined as they are read, so a
+    small parent table is broadcast and Spark can split a hot key otherwise.
     """
     key = schemas.KEYS[table]
     original = delivered.columns
@@ -170,11 +155,10 @@ def conform(
 
     fk_checks = []
     for fk_column, parent_keys in (parents or {}).items():
-        missing = missing_references(bound, fk_column, parent_keys)
-        flag = f"_missing_{fk_column}"
-        missing = missing.select(F.col("_value").alias(fk_column), F.lit(True).alias(flag))
-        flagged = flagged.join(missing, fk_column, "left")
-        fk_checks.append((fk_column, F.col(flag)))
+        flag = f"_known_{fk_column}"
+        known = parent_keys.select(F.col(parent_keys.columns[0]).alias(fk_column), F.lit(True).alias(flag))
+        flagged = flagged.join(known, fk_column, "left")
+        fk_checks.append((fk_column, F.col(fk_column).isNotNull() & F.col(flag).isNull()))
     missing_parent = _first_failing(fk_checks)
 
     reason = (

@@ -79,7 +79,9 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _generations(self, name: str) -> list[str]:
-        return [d for d in self._child_dirs(self._table_dir(name)) if d.startswith("g")]
+        """Generations in the order of their numbers, however many digits those have."""
+        found = [d for d in self._child_dirs(self._table_dir(name)) if d.startswith("g") and d[1:].isdigit()]
+        return sorted(found, key=lambda generation: int(generation[1:]))
 
     def _glob_parents(self, pattern: str) -> list[str]:
         """Names of the folders holding the files that match ``pattern`` (one listing call)."""
@@ -146,11 +148,12 @@ class Warehouse:
         return self._read(paths, schema)
 
     def has_segment(self, name: str, segment: str) -> bool:
-        """Whether a committed segment named ``segment`` (any attempt) is current."""
-        current = self._current(name)
-        if current is None:
-            return False
-        names = [p.rsplit("/", 1)[1] for p in current[1]]
+        """Whether a segment named ``segment`` (any attempt) was ever committed.
+
+        All generations count: rows that were stored and later deleted do not
+        come back when their batch is replayed.
+        """
+        names = self._glob_parents(f"{self._table_dir(name)}/g*/{segment}*/{_SUCCESS}")
         return any(n == segment or n.startswith(f"{segment}{_ATTEMPT}") for n in names)
 
     def _fresh_segment(self, gen_dir: str, segment: str) -> str:
@@ -207,7 +210,7 @@ class Warehouse:
         already committed is skipped and ``False`` is returned.
         """
         current = self._current(name)
-        if segment is not None and current is not None and self.has_segment(name, segment):
+        if segment is not None and self.has_segment(name, segment):
             return False
         if key is not None:
             self.check_new_keys(name, df, key)
