@@ -185,6 +185,7 @@ def matching_statistics(segments: list[bytes]) -> np.ndarray:
     suffixes = np.empty(size, np.int64)
     suffixes[rank] = np.arange(size)
     before = text[suffixes - 1]
+    before[rank[0]] = -1  # nothing stands before the first byte, so its match has to be compared
     border = np.flatnonzero(before[1:] != before[:-1])
     upper, lower = suffixes[border], suffixes[border + 1]
     match = np.zeros(len(border), np.int64)
