@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.jobs import reference_sql
 from matchday.jobs.common import Delivered
 from matchday.plans import analysis, approximate
 
@@ -101,6 +100,18 @@ m AS (SELECT DISTINCT * FROM matches),
 tg AS (SELECT g.*, m.tournament_id FROM g JOIN m ON g.match_id = m.match_id
        WHERE m.tournament_id IS NOT NULL)"""
 
+
+def team_tournament_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deepest stage each team reached in each tournament."""
+    d = Delivered(spark, source_dir)
+    return analysis.team_tournament_progress(d.typed("teams"), d.raw("matches"))
+
+
+def _half_up(num: str, den: str) -> str:
+    """``num / den`` rounded half-up to 4 places as DECIMAL(9,4); NULL when ``den`` is 0."""
+    return f"CAST(((20000 * ({num}) + ({den})) // nullif(2 * ({den}), 0)) * 0.0001 AS DECIMAL(9,4))"
+
+
 TEAM_OVERALL_RECORD_SQL = """
 WITH t AS (SELECT DISTINCT team_id, team_name FROM teams), m AS (SELECT DISTINCT * FROM matches),
 r AS (SELECT t.team_id, t.team_name, CAST(count(m.match_id) AS BIGINT) AS played,
@@ -113,7 +124,7 @@ r AS (SELECT t.team_id, t.team_name, CAST(count(m.match_id) AS BIGINT) AS played
   CAST(sum(CASE WHEN m.home_team_id = t.team_id THEN m.away_team_score ELSE m.home_team_score END) AS BIGINT) AS goals_conceded
   FROM t LEFT JOIN m ON t.team_id = m.home_team_id OR t.team_id = m.away_team_id
   GROUP BY t.team_id, t.team_name)
-SELECT *, """ + reference_sql.half_up("100 * wins", "wins + losses + draws") + """ AS win_percentage FROM r"""
+SELECT *, """ + _half_up("100 * wins", "wins + losses + draws") + """ AS win_percentage FROM r"""
 
 TOP_SCORERS_BY_TOURNAMENT_SQL = f"""
 WITH {_TOURNAMENT_GOALS},
@@ -166,8 +177,8 @@ c AS (SELECT tournament_id, CAST(count(*) AS BIGINT) AS goals,
         CAST(count(*) FILTER (WHERE penalty = 1) AS BIGINT) AS penalties,
         CAST(count(*) FILTER (WHERE own_goal = 1) AS BIGINT) AS own_goals
       FROM tg GROUP BY tournament_id)
-SELECT *, {reference_sql.half_up('100 * penalties', 'goals')} AS penalty_pct,
-          {reference_sql.half_up('100 * own_goals', 'goals')} AS own_goal_pct FROM c"""
+SELECT *, {_half_up('100 * penalties', 'goals')} AS penalty_pct,
+          {_half_up('100 * own_goals', 'goals')} AS own_goal_pct FROM c"""
 
 TEAM_RECENT_FORM_SQL = """
 WITH m AS (SELECT DISTINCT * FROM matches WHERE match_date IS NOT NULL),
@@ -198,7 +209,7 @@ SELECT lower(trim(stage)) AS stage, CAST(count(*) AS BIGINT) AS matches,
   CAST(count(*) FILTER (WHERE outcome = 'draw') AS BIGINT) AS draws,
   CAST(count(*) FILTER (WHERE outcome IS NULL OR outcome NOT IN ('home team win', 'away team win', 'draw')) AS BIGINT) AS other_outcomes,
   CAST(sum(home_team_score + away_team_score) AS BIGINT) AS total_goals,
-  """ + reference_sql.half_up(
+  """ + _half_up(
     "sum(home_team_score + away_team_score)",
     "count(*) FILTER (WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL)",
 ) + """ AS avg_goals
@@ -209,4 +220,4 @@ WITH {_TOURNAMENT_GOALS},
 c AS (SELECT player_id, tournament_id, CAST(count(*) AS BIGINT) AS goals,
              CAST(count(DISTINCT match_id) AS BIGINT) AS scoring_matches
       FROM tg WHERE player_id IS NOT NULL GROUP BY player_id, tournament_id)
-SELECT *, {reference_sql.half_up('goals', 'scoring_matches')} AS goals_per_match FROM c"""
+SELECT *, {_half_up('goals', 'scoring_matches')} AS goals_per_match FROM c"""

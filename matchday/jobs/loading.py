@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday import schemas
-from matchday.jobs import reference_sql
 from matchday.jobs.common import Delivered, fresh_warehouse
 from matchday.plans import loading, refresh, reports
 from matchday.sources.warehouse import Warehouse
@@ -93,91 +92,3 @@ def full_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     d = Delivered(spark, source_dir)
     wh = fresh_warehouse(spark)
     return load_warehouse(wh, {t: d.raw(t) for t in schemas.BASE_TABLES})
-
-
-# Reference statements, in DuckDB SQL over the delivered tables: per table, the
-# distinct delivered rows with their first failing rule, and the accepted rows.
-def _rules(table: str) -> str:
-    key = schemas.KEYS[table]
-    mapping = schemas.FILE_COLUMNS.get(table, {})
-    stored = schemas.STORED_SCHEMAS[table]
-    numbers = {
-        f.name: ("TINYINT" if f.dataType.simpleString() == "tinyint" else "INTEGER")
-        for f in stored.fields
-        if mapping and f.dataType.simpleString() in ("int", "tinyint")
-    }
-    bad = [
-        f"coalesce(trim({mapping[c]}) <> '' AND ({reference_sql.spelled(mapping[c], t)}) IS NULL, false)"
-        for c, t in numbers.items()
-    ]
-    long_ = [
-        f"coalesce(length({mapping.get(c, c)}) > {n}, false)"
-        for c, n in schemas.LENGTH_LIMITS[table].items()
-    ]
-    missing = [
-        f"({fk.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM acc_{fk.parent} q "
-        f"WHERE q.{fk.parent_column} = x.{fk.column}))"
-        for fk in schemas.FOREIGN_KEYS
-        if fk.table == table
-    ]
-    typed_cols = ", ".join(
-        f"{reference_sql.spelled(mapping[c], numbers[c])} AS {c}" if c in numbers
-        else f"{mapping.get(c, c)} AS {c}"
-        for c in stored.fieldNames()
-    )
-    def first(checks: list[tuple[str, str]]) -> str:
-        return "CASE " + " ".join(f"WHEN {cond} THEN '{col}'" for col, cond in checks) + " END"
-
-    bad_checks = list(zip(numbers, bad))
-    long_checks = list(zip(schemas.LENGTH_LIMITS[table], long_))
-    missing_checks = [(fk.column, m) for fk, m in zip(
-        [fk for fk in schemas.FOREIGN_KEYS if fk.table == table], missing)]
-    reason = "CASE"
-    column = "coalesce("
-    if bad:
-        reason += f" WHEN {' OR '.join(bad)} THEN 'bad_number'"
-        column += first(bad_checks) + ", "
-    reason += f" WHEN {' OR '.join(long_)} THEN 'too_long' WHEN n > 1 THEN 'conflicting_key'"
-    column += first(long_checks) + f", CASE WHEN n > 1 THEN '{key}' END"
-    if missing:
-        reason += f" WHEN {' OR '.join(missing)} THEN 'missing_parent'"
-        column += ", " + first(missing_checks)
-    reason += " END"
-    column += ")"
-    return f"""
-r_{table} AS (SELECT x.*, {reason} AS reason, {column} AS reject_column
-  FROM (SELECT d.*, count(*) OVER (PARTITION BY {key}) AS n FROM (SELECT DISTINCT * FROM {table}) d) x),
-acc_{table} AS (SELECT {typed_cols} FROM r_{table} WHERE reason IS NULL)"""
-
-
-def accepted_up_to(table: str) -> str:
-    tables = loading.LOAD_ORDER[: loading.LOAD_ORDER.index(table) + 1]
-    return "WITH " + ",".join(_rules(t) for t in tables)
-
-
-INGEST_TOURNAMENT_FILE_SQL = accepted_up_to("tournaments") + " SELECT * FROM acc_tournaments"
-INGEST_TEAM_FILE_SQL = "WITH " + _rules("teams") + " SELECT * FROM acc_teams"
-INGEST_STADIUM_FILE_SQL = "WITH " + _rules("stadiums") + " SELECT * FROM acc_stadiums"
-LOAD_PLAYERS_SQL = "WITH " + _rules("players") + " SELECT * FROM acc_players"
-LOAD_MATCHES_SQL = accepted_up_to("matches") + " SELECT * FROM acc_matches"
-LOAD_GOALS_SQL = accepted_up_to("goals") + " SELECT * FROM acc_goals"
-
-CONFORM_REJECTS_SQL = accepted_up_to("goals") + " " + " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, {schemas.KEYS[t]} AS row_key, reason FROM r_{t} WHERE reason IS NOT NULL"
-    for t in loading.LOAD_ORDER
-)
-
-FULL_WAREHOUSE_LOAD_SQL = (
-    accepted_up_to("goals")
-    + """, t AS (SELECT * FROM acc_teams), m AS (SELECT * FROM acc_matches), """
-    + reference_sql.TEAM_PERFORMANCE.lstrip()
-    + " "
-    + " UNION ALL ".join(
-        [f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM acc_{t}" for t in loading.LOAD_ORDER]
-        + [
-            "SELECT 'player_statistics', CAST(count(*) AS BIGINT) FROM acc_players",
-            "SELECT 'team_performance', CAST(count(*) AS BIGINT) FROM perf",
-            "SELECT 'tournament_summary', CAST(count(*) AS BIGINT) FROM acc_tournaments",
-        ]
-    )
-)

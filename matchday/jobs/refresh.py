@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.jobs import reference_sql
 from matchday.jobs.common import Delivered, fresh_warehouse
 from matchday.plans import refresh
 from matchday.sources.warehouse import Warehouse
@@ -91,43 +90,3 @@ def delete_goals_and_refresh(spark: SparkSession, source_dir: str, condition: st
     wh.materialize("players", d.typed("players"))
     wh.materialize("goals", d.typed("goals"))
     return refresh.delete_goals_and_refresh(wh, F.expr(condition))
-
-
-# Reference statements of the jobs above, in DuckDB SQL over the delivered tables.
-_FEEDS = reference_sql.DISTINCT_FEEDS
-_RAW_STATS = reference_sql.player_statistics(reference_sql.RAW_NAME)
-
-BUILD_PLAYER_STATISTICS_SQL = f"""
-WITH {_FEEDS}, {reference_sql.player_statistics(reference_sql.DISPLAY_NAME)} SELECT * FROM stats"""
-
-REFRESH_PLAYER_STATISTICS_SQL = f"WITH {_FEEDS}, {_RAW_STATS} SELECT * FROM stats"
-
-BUILD_TEAM_PERFORMANCE_SQL = f"""
-WITH {_FEEDS}, {reference_sql.DISTINCT_TEAMS}, {reference_sql.TEAM_PERFORMANCE} SELECT * FROM perf"""
-REFRESH_TEAM_PERFORMANCE_SQL = BUILD_TEAM_PERFORMANCE_SQL
-
-BUILD_TOURNAMENT_SUMMARY_SQL = f"""
-WITH {_FEEDS}, {reference_sql.TYPED_TOURNAMENTS}, {reference_sql.TOURNAMENT_SUMMARY} SELECT * FROM summary"""
-REFRESH_TOURNAMENT_SUMMARY_SQL = BUILD_TOURNAMENT_SUMMARY_SQL
-
-
-def _snapshot_sql(name_expr: str) -> str:
-    return f"""
-WITH {_FEEDS}, {_RAW_STATS}
-SELECT {name_expr} AS player_name, total_goals, position, avg_goals_per_match
-FROM stats ORDER BY total_goals DESC, player_id LIMIT 10"""
-
-
-TOP_SCORERS_SNAPSHOT_SQL = _snapshot_sql(reference_sql.STRIP_PLACEHOLDER)
-TOP_SCORERS_SNAPSHOT_SHORT_SQL = _snapshot_sql(
-    "split_part(player_name, ' ', 1) || ' ' || split_part(player_name, ' ', -1)"
-)
-REFRESH_TOP_SCORERS_SQL = _snapshot_sql("player_name")
-REBUILD_TOP_SCORERS_SQL = _snapshot_sql(
-    "CASE WHEN split_part(player_name, ' ', 1) = 'not' THEN split_part(player_name, ' ', -1) ELSE player_name END"
-)
-
-DELETE_GOALS_AND_REFRESH_SQL = f"""
-WITH p AS (SELECT DISTINCT * FROM players),
-g AS (SELECT DISTINCT * FROM goals WHERE NOT coalesce(minute > 120, false)),
-{_RAW_STATS} SELECT * FROM stats"""

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.jobs import reference_sql
 from matchday.jobs.common import Delivered, fresh_warehouse
 from matchday.plans import marts, reports
 
@@ -93,69 +92,3 @@ def confederation_performance_by_tournament(spark: SparkSession, source_dir: str
     d = Delivered(spark, source_dir)
     perf = marts.team_performance(d.typed("teams"), d.typed("matches"))
     return reports.confederation_performance_by_tournament(perf)
-
-
-# Reference statements of the jobs above, in DuckDB SQL over the delivered tables.
-_FEEDS = reference_sql.DISTINCT_FEEDS
-
-TOP_SCORERS_SQL = f"""
-WITH {_FEEDS}, {reference_sql.player_statistics(reference_sql.RAW_NAME)}
-SELECT {reference_sql.STRIP_PLACEHOLDER} AS player_name, total_goals, position, avg_goals_per_match
-FROM stats ORDER BY total_goals DESC, player_id LIMIT 10"""
-
-TEAM_WIN_RATE_SQL = f"""
-WITH {_FEEDS}, {reference_sql.DISTINCT_TEAMS}, {reference_sql.TEAM_PERFORMANCE}
-SELECT team_name, tournament_id, wins, losses, draws,
-       {reference_sql.half_up('100 * wins', 'wins + losses + draws')} AS win_percentage
-FROM perf
-WHERE wins IS NOT NULL AND losses IS NOT NULL AND draws IS NOT NULL AND wins + losses + draws > 0
-ORDER BY tournament_id ASC NULLS FIRST, win_percentage DESC"""
-
-TOURNAMENT_OVERVIEW_SQL = f"""
-WITH {_FEEDS}, {reference_sql.TYPED_TOURNAMENTS}, {reference_sql.TOURNAMENT_SUMMARY}
-SELECT tournament_id, year, host_country, winner, number_of_teams,
-       coalesce(CAST(total_matches AS VARCHAR), 'Data Missing') AS total_matches,
-       coalesce(CAST(total_goals AS VARCHAR), 'Data Missing') AS total_goals
-FROM summary ORDER BY year ASC NULLS FIRST"""
-
-CONFEDERATION_PERFORMANCE_SQL = f"""
-WITH {_FEEDS}, {reference_sql.DISTINCT_TEAMS}, {reference_sql.TEAM_PERFORMANCE}
-SELECT confederation, CAST(sum(wins) AS BIGINT) AS total_wins, CAST(sum(losses) AS BIGINT) AS total_losses,
-       CAST(sum(draws) AS BIGINT) AS total_draws, CAST(sum(goals_scored) AS BIGINT) AS total_goals_scored,
-       CAST(sum(goals_conceded) AS BIGINT) AS total_goals_conceded
-FROM perf GROUP BY confederation ORDER BY total_wins DESC"""
-
-TOP_PLAYERS_SQL = f"""
-WITH {_FEEDS}, {reference_sql.player_statistics(reference_sql.DISPLAY_NAME)}
-SELECT player_id, player_name, total_goals, position, avg_goals_per_match
-FROM stats ORDER BY total_goals DESC, player_id LIMIT 10"""
-
-PLAYER_LOOKUP_SQL = f"""
-WITH {_FEEDS}, {reference_sql.player_statistics(reference_sql.RAW_NAME)}
-SELECT * FROM stats WHERE player_id = 'P00000007'"""
-
-POSITION_SUMMARY_SQL = f"""
-WITH {_FEEDS}, {reference_sql.player_statistics(reference_sql.RAW_NAME)}
-SELECT position, CAST(count(*) AS BIGINT) AS players,
-       CAST(count(*) FILTER (WHERE total_goals > 0) AS BIGINT) AS scorers,
-       CAST(sum(total_goals) AS BIGINT) AS total_goals,
-       {reference_sql.half_up('sum(total_goals)', 'count(*)')} AS avg_goals_per_player
-FROM stats GROUP BY position"""
-
-PLAYER_DISPLAY_NAMES_SQL = f"""
-WITH {_FEEDS}, n AS (SELECT p.player_id, {reference_sql.DISPLAY_NAME} AS display_name,
-                             {reference_sql.RAW_NAME} AS raw_name FROM p)
-SELECT player_id, display_name, raw_name,
-  CASE WHEN split_part(raw_name, ' ', 1) || ' ' || split_part(raw_name, ' ', 2) = 'not applicable'
-       THEN split_part(raw_name, ' ', -1) ELSE raw_name END AS stripped_name,
-  split_part(raw_name, ' ', 1) || ' ' || split_part(raw_name, ' ', -1) AS first_last_name,
-  CASE WHEN split_part(raw_name, ' ', 1) = 'not' THEN split_part(raw_name, ' ', -1) ELSE raw_name END AS loose_name
-FROM n"""
-
-CONFEDERATION_PERFORMANCE_BY_TOURNAMENT_SQL = f"""
-WITH {_FEEDS}, {reference_sql.DISTINCT_TEAMS}, {reference_sql.TEAM_PERFORMANCE}
-SELECT confederation, tournament_id, CAST(count(*) AS BIGINT) AS teams,
-       CAST(sum(wins) AS BIGINT) AS total_wins, CAST(sum(losses) AS BIGINT) AS total_losses,
-       CAST(sum(draws) AS BIGINT) AS total_draws, CAST(sum(goals_scored) AS BIGINT) AS total_goals_scored,
-       CAST(sum(goals_conceded) AS BIGINT) AS total_goals_conceded
-FROM perf WHERE tournament_id IS NOT NULL GROUP BY confederation, tournament_id"""

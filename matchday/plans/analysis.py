@@ -334,3 +334,28 @@ def player_tournament_statistics(goals: DataFrame, matches: DataFrame) -> DataFr
         "player_id", "tournament_id", "goals", "scoring_matches",
         ratio_half_up(F.col("goals"), F.col("scoring_matches")).alias("goals_per_match"),
     )
+
+
+#: From the first stage to the last.
+STAGES = ("group stage", "round of 16", "quarter-finals", "semi-finals", "third place play-off", "final")
+
+
+def team_tournament_progress(teams: DataFrame, matches: DataFrame) -> DataFrame:
+    """The deepest stage that each team reached in each tournament it played in.
+
+    Stages are told by their trimmed lower-case text; any other text names
+    none. Matches shrink to one row per team and tournament before the join
+    with the teams, and a repeated match changes no maximum.
+    """
+    stage = F.lower(F.trim("stage"))
+    depth = F.coalesce(*[F.when(stage == name, F.lit(n)) for n, name in enumerate(STAGES)])
+    reached = (
+        matches.where(F.col("tournament_id").isNotNull())
+        .select("tournament_id", depth.alias("depth"), F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"))
+        .groupBy("team_id", "tournament_id")
+        .agg(F.max("depth").alias("depth"))
+    )
+    names = teams.select("team_id", "team_name").distinct()
+    return reached.join(names, "team_id").select(
+        "team_id", "tournament_id", "team_name", F.get(F.array(*map(F.lit, STAGES)), "depth").alias("deepest_stage")
+    )

@@ -17,12 +17,17 @@ from matchday import schemas
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """All columns of the delimited file(s) at ``path`` as text, named by the header."""
+    """All columns of the delimited file(s) at ``path`` as text, named by the header.
+
+    An empty field is empty text. Several files must have the same header; one
+    with other columns, or another order, fails the read.
+    """
     df = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("quote", "\u0000")
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -30,6 +35,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     # A CRLF file leaves a carriage return on the last column's values and name.
     last = df.columns[-1]
     clean = last.rstrip("\r")
+    df = df.select(*[F.coalesce(F.col(f"`{name}`"), F.lit("")).alias(name) for name in df.columns])
     return df.withColumn(last, F.regexp_replace(F.col(f"`{last}`"), "\r$", "")).withColumnRenamed(last, clean)
 
 

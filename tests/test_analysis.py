@@ -79,3 +79,15 @@ def test_heavy_hitters(spark, data_dir):
             assert pid in got and abs(got[pid] - c) <= 0.001 * n
         if c < 0.005 * n:
             assert pid not in got
+
+
+def test_team_tournament_progress(spark):
+    from matchday.plans import analysis
+
+    teams = spark.createDataFrame([("a", "Kelland"), ("b", "Quillon"), ("b", "Quillon")], "team_id string, team_name string")
+    matches = spark.createDataFrame(
+        [("x", "a", "b", " Group Stage"), ("x", "b", "a", "SEMI-FINALS "), ("x", "a", None, "final"), ("y", "b", "c", "friendly"), (None, "a", "b", "final")],
+        "tournament_id string, home_team_id string, away_team_id string, stage string",
+    )
+    assert sorted(map(tuple, analysis.team_tournament_progress(teams, matches).collect())) == [
+        ("a", "x", "Kelland", "final"), ("b", "x", "Quillon", "semi-finals"), ("b", "y", "Quillon", None)]

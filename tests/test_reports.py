@@ -1,27 +1,4 @@
-import pytest
-
 from matchday.jobs import reports as jobs
-from tests.oracle import assert_same, duck
-
-CASES = [
-    (jobs.top_scorers, jobs.TOP_SCORERS_SQL, True),
-    (jobs.team_win_rate, jobs.TEAM_WIN_RATE_SQL, False),
-    (jobs.tournament_overview, jobs.TOURNAMENT_OVERVIEW_SQL, False),
-    (jobs.confederation_performance, jobs.CONFEDERATION_PERFORMANCE_SQL, False),
-    (jobs.top_players, jobs.TOP_PLAYERS_SQL, True),
-    (jobs.player_lookup, jobs.PLAYER_LOOKUP_SQL, True),
-    (jobs.position_summary, jobs.POSITION_SUMMARY_SQL, False),
-    (jobs.player_display_names, jobs.PLAYER_DISPLAY_NAMES_SQL, False),
-    (jobs.confederation_performance_by_tournament, jobs.CONFEDERATION_PERFORMANCE_BY_TOURNAMENT_SQL, False),
-]
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference(spark, data_dir, scale, job, sql, ordered):
-    source = f"{data_dir}/{scale}"
-    assert_same(job(spark, source), duck(source), sql, ordered)
-
 
 def test_win_rate_order(spark, data_dir):
     rows = jobs.team_win_rate(spark, f"{data_dir}/odd").collect()

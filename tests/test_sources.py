@@ -15,14 +15,14 @@ from matchday.sources.warehouse import KeyViolation, TableExists, Warehouse
 # final_round in 7th place, an unquoted comma, an apostrophe, a bad year.
 TOURNAMENT_FILE = (
     "tournament_id;year;host_country;winner;count_teams;group_stage;final_round;round_of_16;quarter_finals;semi_finals\r\n"
-    "WC-1930;1930;Uruguay;Uruguay;13;1;1;0;0;1\r\n"
-    "WC-1994;1994;United States, Canada;Brazil;24;1;0;1;1;1\r\n"
-    "WC-1998;1998?;France;France;32;1;0;1;1;1"
+    "E-1;2031;Norvalia;Tessmark;10;1;1;0;0;1\r\n"
+    "E-2;2035;Ostrava Isles, Kelland;;20;1;0;1;1;1\r\n"
+    "E-3;2039?;Quillon;Quillon;28;1;0;1;1;1"
 )
 STADIUM_FILE = (
     "stadium_id;stadium_name;city_name;country_name;stadium_capacity\n"
-    "S-1;Estadio D'Ornano;Caen;France;21,500\n"
-    "S-2;Estadio Centenario;Montevideo;Uruguay; 90000 "
+    "S-1;Dock's End Ground;Harrowmouth;Kelland;18,250\n"
+    "S-2;Millpond Arena;Tesse;Norvalia; 41000 "
 )
 
 
@@ -37,22 +37,23 @@ def _write(text: str) -> str:
 def test_tournament_file_binds_by_header(spark):
     df = read_delivery(spark, _write(TOURNAMENT_FILE), "tournaments")
     rows = {r.tournament_id: r for r in typed(df, "tournaments").collect()}
-    assert rows["WC-1930"].final == 1 and rows["WC-1930"].round_of_16 == 0
-    assert rows["WC-1930"].semi_finals == 1
-    assert rows["WC-1994"].host_country == "United States, Canada"
-    assert rows["WC-1998"].year is None
+    assert rows["E-1"].final == 1 and rows["E-1"].round_of_16 == 0
+    assert rows["E-1"].semi_finals == 1
+    assert rows["E-2"].host_country == "Ostrava Isles, Kelland"
+    assert rows["E-2"].winner == ""
+    assert rows["E-3"].year is None
     flagged = {r.tournament_id: (r.reason, r.row_json) for r in conform(df, "tournaments").flagged.collect()}
-    assert {k: v[0] for k, v in flagged.items()} == {"WC-1930": None, "WC-1994": None, "WC-1998": "bad_number"}
-    assert '"year":"1998?"' in flagged["WC-1998"][1] and '"final_round":"0"' in flagged["WC-1998"][1]
+    assert {k: v[0] for k, v in flagged.items()} == {"E-1": None, "E-2": None, "E-3": "bad_number"}
+    assert '"year":"2039?"' in flagged["E-3"][1] and '"final_round":"0"' in flagged["E-3"][1]
 
 
 def test_stadium_file_keeps_text_and_rejects_thousands_commas(spark):
     df = read_delivery(spark, _write(STADIUM_FILE), "stadiums")
     flagged = {r.stadium_id: r for r in conform(df, "stadiums").flagged.collect()}
-    assert flagged["S-1"].reason == "bad_number" and flagged["S-1"].stadium_name == "Estadio D'Ornano"
-    assert '"stadium_capacity":"21,500"' in flagged["S-1"].row_json
+    assert flagged["S-1"].reason == "bad_number" and flagged["S-1"].stadium_name == "Dock's End Ground"
+    assert '"stadium_capacity":"18,250"' in flagged["S-1"].row_json
     assert flagged["S-2"].row_json is None
-    assert flagged["S-2"].reason is None and flagged["S-2"].stadium_capacity == 90000
+    assert flagged["S-2"].reason is None and flagged["S-2"].stadium_capacity == 41000
 
 
 def test_warehouse_commits(spark, tmp_path):
@@ -144,8 +145,27 @@ def test_retried_segment_and_retyped_column(spark, tmp_path):
     assert not wh.append("teams", rows, segment="batch-000000003")
     assert (leftover / "part-0.parquet").exists()
     assert wh.scan("teams").count() == 1
-    retyped = wh.retype_column("teams", "team_code", T.StringType())
-    assert retyped.count() == 1
+    wh.replace("capacities", spark.createDataFrame([("70",), ("8",)], "seats string"))
+    retyped = wh.retype_column("capacities", "seats", T.IntegerType())
+    assert retyped.schema["seats"].dataType == T.IntegerType()
+    assert sorted(r.seats for r in retyped.collect()) == [8, 70]
+
+
+def test_generations_follow_their_numbers(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.replace("numbers", spark.range(1))
+    (tmp_path / "wh" / "numbers" / "g000001").rename(tmp_path / "wh" / "numbers" / "g999999")
+    for size in (2, 3):
+        assert wh.replace("numbers", spark.range(size)).count() == size
+
+
+def test_files_with_another_column_order_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("team_id;team_name\nT-1;Kelland\n")
+    (tmp_path / "b.csv").write_text("team_name;team_id\nQuillon;T-2\n")
+    from matchday.sources.delimited import read_delimited
+
+    with pytest.raises(Exception, match="header"):
+        read_delimited(spark, str(tmp_path)).collect()
 
 
 def test_delimited_files_load_into_the_warehouse(spark, tmp_path):
@@ -154,11 +174,11 @@ def test_delimited_files_load_into_the_warehouse(spark, tmp_path):
 
     wh = Warehouse(spark, str(tmp_path / "wh"))
     stored = loading.load_table(wh, "tournaments", read_delivery(spark, _write(TOURNAMENT_FILE), "tournaments"))
-    assert sorted(r.tournament_id for r in stored.collect()) == ["WC-1930", "WC-1994"]
+    assert sorted(r.tournament_id for r in stored.collect()) == ["E-1", "E-2"]
     stored = loading.load_table(wh, "stadiums", read_delivery(spark, _write(STADIUM_FILE), "stadiums"))
     assert [r.stadium_id for r in stored.collect()] == ["S-2"]
     assert sorted((r.table_name, r.row_key, r.reason) for r in loading.quarantined(wh).collect()) == [
-        ("stadiums", "S-1", "bad_number"), ("tournaments", "WC-1998", "bad_number")]
+        ("stadiums", "S-1", "bad_number"), ("tournaments", "E-3", "bad_number")]
     # Loading the same file again would repeat stored keys: it fails and writes nothing.
     with pytest.raises(KeyViolation):
         loading.load_table(wh, "stadiums", read_delivery(spark, _write(STADIUM_FILE), "stadiums"))
