@@ -107,6 +107,30 @@ def team_tournament_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.team_tournament_progress(d.typed("teams"), d.raw("matches"))
 
 
+def match_score_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The running score of every match after each goal."""
+    d = Delivered(spark, source_dir)
+    return analysis.match_score_timeline(d.raw("goals"), d.raw("matches"))
+
+
+def scoring_trends_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goals per match in each edition year and the change between years."""
+    d = Delivered(spark, source_dir)
+    return analysis.scoring_trends_by_year(d.typed("tournaments"), d.raw("matches"))
+
+
+def team_unbeaten_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each team's longest runs without defeat and of wins."""
+    d = Delivered(spark, source_dir)
+    return analysis.team_unbeaten_runs(d.raw("teams"), d.raw("matches"))
+
+
+def upcoming_field_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles and all-time record of the teams entered for tournaments to come."""
+    d = Delivered(spark, source_dir)
+    return analysis.upcoming_field_preview(d.raw("tournaments"), d.raw("entrants"), d.raw("teams"), d.raw("matches"))
+
+
 def _half_up(num: str, den: str) -> str:
     """``num / den`` rounded half-up to 4 places as DECIMAL(9,4); NULL when ``den`` is 0."""
     return f"CAST(((20000 * ({num}) + ({den})) // nullif(2 * ({den}), 0)) * 0.0001 AS DECIMAL(9,4))"
@@ -221,3 +245,35 @@ c AS (SELECT player_id, tournament_id, CAST(count(*) AS BIGINT) AS goals,
              CAST(count(DISTINCT match_id) AS BIGINT) AS scoring_matches
       FROM tg WHERE player_id IS NOT NULL GROUP BY player_id, tournament_id)
 SELECT *, {_half_up('goals', 'scoring_matches')} AS goals_per_match FROM c"""
+
+
+MATCH_SCORE_TIMELINE_SQL = """
+WITH g AS (
+    SELECT DISTINCT goal_id, g.match_id, g.team_id, minute, g.team_id = home_team_id AS home
+    FROM goals g JOIN matches m ON g.match_id = m.match_id
+    WHERE home_team_id <> away_team_id AND g.team_id IN (home_team_id, away_team_id)
+), r AS (
+    SELECT *, count(*) FILTER (home) OVER w AS home_goals, count(*) FILTER (NOT home) OVER w AS away_goals,
+           coalesce(sum(CASE WHEN home THEN 1 ELSE -1 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+    FROM g WINDOW w AS (PARTITION BY match_id ORDER BY minute NULLS LAST, goal_id)
+)
+SELECT goal_id, match_id, team_id, minute, home_goals, away_goals,
+       CASE WHEN before = 0 THEN 'lead' WHEN home_goals = away_goals THEN 'equaliser' ELSE 'other' END AS effect
+FROM r
+"""
+
+SCORING_TRENDS_BY_YEAR_SQL = """
+WITH t AS (
+    SELECT DISTINCT tournament_id, try_cast(trim(year) AS INTEGER) AS year FROM tournaments WHERE regexp_full_match(trim(year), '[+-]?[0-9]+')
+), m AS (
+    SELECT DISTINCT match_id, tournament_id, home_team_score + away_team_score AS n FROM matches
+    WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+), y AS (
+    SELECT year, count(DISTINCT t.tournament_id) AS tournaments, count(m.match_id) AS matches, coalesce(sum(n), 0)::BIGINT AS goals
+    FROM t LEFT JOIN m ON t.tournament_id = m.tournament_id WHERE year IS NOT NULL GROUP BY year
+), p AS (
+    SELECT *, CASE WHEN matches > 0 THEN ((20000 * goals + matches) // (2 * matches) / 10000.0)::DECIMAL(9, 4) END AS goals_per_match FROM y
+)
+SELECT *, (goals_per_match - (SELECT arg_max(q.goals_per_match, q.year) FROM p q WHERE q.year < p.year AND q.goals_per_match IS NOT NULL))::DECIMAL(9, 4) AS change
+FROM p
+"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchday import schemas
 from matchday.jobs.common import Delivered, fresh_warehouse
-from matchday.plans import loading, refresh, reports
+from matchday.plans import loading, quality, refresh, reports
+from matchday.sources.delimited import read_delivery
 from matchday.sources.warehouse import Warehouse
 
 MART_TABLES = ("player_statistics", "team_performance", "tournament_summary")
@@ -92,3 +94,42 @@ def full_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     d = Delivered(spark, source_dir)
     wh = fresh_warehouse(spark)
     return load_warehouse(wh, {t: d.raw(t) for t in schemas.BASE_TABLES})
+
+
+def insert_match_goals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Insert each match's goals as one unit, after loading what they refer to."""
+    return loading.insert_match_goals(_load(spark, source_dir, "matches"), Delivered(spark, source_dir).raw("goals"))
+
+
+def load_delivered_files(spark: SparkSession, paths: dict[str, str], quoted: bool = False) -> DataFrame:
+    """Load delimited files into a fresh warehouse and profile every stored column.
+
+    ``paths`` names the file, folder or pattern of each table's delivery.
+    """
+    wh = fresh_warehouse(spark)
+    return quality.column_profile({table: loading.load_table(wh, table, read_delivery(spark, path, table, quoted)) for table, path in paths.items()})
+
+
+#: The figure that sums up each report view.
+VIEW_TOTALS = {"top_scorers": "total_goals", "team_win_rate": "wins", "tournament_overview": "total_matches", "confederation_performance": "total_wins"}
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nightly refresh: marts, snapshot and report views after another writer added matches and goals."""
+    d = Delivered(spark, source_dir)
+    wh = fresh_warehouse(spark)
+    facts = ("matches", "goals")
+    load_warehouse(wh, {t: d.raw(t).limit(0) if t in facts else d.raw(t) for t in schemas.BASE_TABLES})
+    writer = Warehouse(spark, wh.root)
+    for table in facts:
+        loading.load_table(writer, table, d.raw(table))
+    refresh.refresh_player_statistics(writer)
+    refresh.refresh_team_performance(writer)
+    refresh.refresh_tournament_summary(writer)
+    refresh.refresh_top_scorers(writer)
+    frames = [
+        spark.table(view).agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(F.col(column).try_cast("long")), F.lit(0).cast("long")).alias("total"))
+        .select(F.lit(view).alias("view_name"), "row_count", "total")
+        for view, column in VIEW_TOTALS.items()
+    ]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2]).unionByName(frames[3])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.jobs.common import Delivered, fresh_warehouse
-from matchday.plans import refresh
+from matchday.plans import analysis, refresh
 from matchday.sources.warehouse import Warehouse
 
 
@@ -56,6 +56,13 @@ def refresh_tournament_summary(spark: SparkSession, source_dir: str) -> DataFram
     return refresh.refresh_tournament_summary(wh, d.typed("tournaments"), d.typed("matches"), dedupe=True)
 
 
+def build_match_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every match with the names of its tournament, stadium and teams."""
+    d = Delivered(spark, source_dir)
+    details = analysis.match_details(d.raw("matches"), d.typed("tournaments"), d.typed("teams"), d.typed("stadiums"))
+    return fresh_warehouse(spark).materialize("match_details", details)
+
+
 def _with_refreshed_mart(spark: SparkSession, source_dir: str) -> Warehouse:
     d = Delivered(spark, source_dir)
     wh = fresh_warehouse(spark)

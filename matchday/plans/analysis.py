@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from matchday.functions.numbers import percentage_half_up, ratio_half_up
 from matchday.operators.rows import distinct_clustered
+from matchday.operators.running import prior_totals
 from matchday.operators.sides import result_sums, team_sides
 from matchday.schemas import AWAY_WIN, DRAW, HOME_WIN
 
@@ -359,3 +360,133 @@ def team_tournament_progress(teams: DataFrame, matches: DataFrame) -> DataFrame:
     return reached.join(names, "team_id").select(
         "team_id", "tournament_id", "team_name", F.get(F.array(*map(F.lit, STAGES)), "depth").alias("deepest_stage")
     )
+
+
+def match_details(matches: DataFrame, tournaments: DataFrame, teams: DataFrame, stadiums: DataFrame) -> DataFrame:
+    """Every match with the names of its tournament, stadium and teams.
+
+    A match with a missing or unknown id stays, without those names. The
+    parents are small beside the matches, so Spark can broadcast them.
+    """
+    m = distinct_matches(
+        matches, "match_date", "stage", "tournament_id", "stadium_id", "home_team_id", "away_team_id",
+        "home_team_score", "away_team_score", "outcome",
+    )
+    editions = tournaments.select("tournament_id", "year", "host_country").distinct()
+    grounds = stadiums.select("stadium_id", "stadium_name", "city_name").distinct()
+    sides = teams.select("team_id", "team_name", "confederation").distinct()
+    home, away = (sides.toDF(f"{side}_team_id", f"{side}_team_name", f"{side}_confederation") for side in ("home", "away"))
+    named = (
+        m.join(editions, "tournament_id", "left")
+        .join(grounds, "stadium_id", "left")
+        .join(home, "home_team_id", "left")
+        .join(away, "away_team_id", "left")
+    )
+    return named.select(
+        "match_id", "match_date", "stage", "tournament_id", "year", "host_country", "stadium_name", "city_name",
+        "home_team_id", "home_team_name", "home_confederation", "away_team_id", "away_team_name", "away_confederation",
+        "home_team_score", "away_team_score", "outcome",
+    )
+
+
+def match_score_timeline(goals: DataFrame, matches: DataFrame) -> DataFrame:
+    """The running score after each goal, and whether the goal took the lead or equalised.
+
+    Goals are ordered by minute (unknown last), then id. Only goals credited to
+    one of the match's two teams count. A window holds the goals of one match.
+    """
+    g = distinct_goals(goals, "team_id", "minute")
+    m = distinct_matches(matches.where(F.col("home_team_id") != F.col("away_team_id")), "home_team_id", "away_team_id")
+    at_home = F.col("team_id") == F.col("home_team_id")
+    scored = g.join(m, "match_id").where(at_home | (F.col("team_id") == F.col("away_team_id")))
+    so_far = (
+        Window.partitionBy("match_id").orderBy(F.col("minute").asc_nulls_last(), "goal_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = scored.select(
+        "goal_id", "match_id", "team_id", "minute",
+        F.count(F.when(at_home, 1)).over(so_far).alias("home_goals"),
+        F.count(F.when(~at_home, 1)).over(so_far).alias("away_goals"),
+        F.when(at_home, 1).otherwise(-1).alias("_step"),
+    )
+    margin = F.col("home_goals") - F.col("away_goals")
+    return running.withColumn(
+        "effect", F.when(margin == F.col("_step"), "lead").when(margin == 0, "equaliser").otherwise("other")
+    ).drop("_step")
+
+
+def scoring_trends_by_year(tournaments: DataFrame, matches: DataFrame) -> DataFrame:
+    """Goals per match of each edition year, and the change from the last year that has a figure.
+
+    Matches shrink to one row per tournament and then per year before the one
+    window over all years, which therefore holds a row per year.
+    """
+    editions = tournaments.select("tournament_id", "year").where(F.col("year").isNotNull()).distinct()
+    played = (
+        distinct_matches(matches, "tournament_id", "home_team_score", "away_team_score")
+        .where(F.col("home_team_score").isNotNull() & F.col("away_team_score").isNotNull())
+        .groupBy("tournament_id")
+        .agg(F.count(F.lit(1)).alias("matches"), F.sum(F.col("home_team_score").cast("long") + F.col("away_team_score")).alias("goals"))
+    )
+    zero = F.lit(0).cast("long")
+    years = editions.join(played, "tournament_id", "left").groupBy("year").agg(
+        F.count(F.lit(1)).alias("tournaments"),
+        F.coalesce(F.sum("matches"), zero).alias("matches"),
+        F.coalesce(F.sum("goals"), zero).alias("goals"),
+    ).withColumn("goals_per_match", ratio_half_up(F.col("goals"), F.col("matches")))
+    earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    change = F.col("goals_per_match") - F.last("goals_per_match", ignorenulls=True).over(earlier)
+    return years.withColumn("change", change.cast("decimal(9,4)"))
+
+
+def team_unbeaten_runs(teams: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each team's longest runs without defeat and of wins, the earliest of equally long ones.
+
+    Matches between two defeats share the number of defeats before them, so a
+    run is a group of that number. The numbers are running totals that cut a
+    busy team's matches into months (see :func:`prior_totals`).
+    """
+    m = (
+        matches.select("match_id", "match_date", "home_team_id", "away_team_id", "home_team_score", "away_team_score", "outcome")
+        .where(F.col("match_date").isNotNull() & (F.col("home_team_id") != F.col("away_team_id")) & F.col("outcome").isin(HOME_WIN, AWAY_WIN, DRAW))
+        .distinct()
+    )
+    known = teams.select("team_id").distinct()
+    rows = team_sides(m, "match_date").join(known, "team_id", "left_semi").select(
+        "team_id", "match_id", "match_date", "win", "loss", (1 - F.col("win")).alias("no_win"), _month_chunk(F.col("match_date")).alias("_chunk")
+    )
+    numbered = prior_totals(rows, "team_id", "_chunk", ["match_date", "match_id"], ["loss", "no_win"])
+
+    def longest(kept: Column, run: str) -> DataFrame:
+        runs = numbered.where(kept).groupBy("team_id", run).agg(
+            F.count(F.lit(1)).alias("n"), F.min("match_date").alias("first"), F.max("match_date").alias("last")
+        )
+        return runs.groupBy("team_id").agg(F.max(F.struct("n", (-F.col(run)).alias("earliest"), "first", "last")).alias("best"))
+
+    unbeaten = longest(F.col("loss") == 0, "prior_loss").select("team_id", F.col("best").alias("unbeaten"))
+    winning = longest(F.col("win") == 1, "prior_no_win").select("team_id", F.col("best").alias("winning"))
+    zero = F.lit(0).cast("long")
+    return known.join(unbeaten, "team_id", "left").join(winning, "team_id", "left").select(
+        "team_id",
+        F.coalesce("unbeaten.n", zero).alias("unbeaten_run"),
+        F.col("unbeaten.first").alias("unbeaten_from"),
+        F.col("unbeaten.last").alias("unbeaten_to"),
+        F.coalesce("winning.n", zero).alias("winning_run"),
+    )
+
+
+def upcoming_field_preview(tournaments: DataFrame, entrants: DataFrame, teams: DataFrame, matches: DataFrame) -> DataFrame:
+    """The known entrants of every tournament without a match, ranked by their all-time win percentage."""
+    played = matches.select("tournament_id").where(F.col("tournament_id").isNotNull()).distinct()
+    upcoming = tournaments.select("tournament_id").distinct().join(played, "tournament_id", "left_anti")
+    field = entrants.select("tournament_id", "team_id").distinct().join(upcoming, "tournament_id", "left_semi")
+    titles = (
+        tournaments.select("tournament_id", F.col("winner").alias("team_name")).distinct()
+        .groupBy("team_name").agg(F.count(F.lit(1)).alias("titles"))
+    )
+    record = team_overall_record(teams, matches).select("team_id", "team_name", "played", "win_percentage")
+    best_first = Window.partitionBy("tournament_id").orderBy(F.col("win_percentage").desc_nulls_last())
+    return field.join(record.join(titles, "team_name", "left"), "team_id").select(
+        "tournament_id", "team_id", "team_name", F.coalesce("titles", F.lit(0).cast("long")).alias("titles"),
+        "played", "win_percentage", F.rank().over(best_first).alias("field_rank"),
+    )

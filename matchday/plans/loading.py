@@ -46,33 +46,50 @@ def check_not_stored(wh: Warehouse, table: str, accepted: DataFrame) -> None:
         raise KeyViolation(f"{table}: the delivery repeats stored keys; nothing was written")
 
 
-def load_table(
-    wh: Warehouse, table: str, delivered: DataFrame, segment: str | None = None, checked: bool = False
-) -> DataFrame:
+def load_table(wh: Warehouse, table: str, delivered: DataFrame, segment: str | None = None) -> DataFrame:
     """Conform ``delivered``, store accepted and quarantined rows, return the table.
 
-    Both parts are written by one pass over the delivery. Unless ``checked``
-    (the caller already did it), an accepted key that is already stored raises
-    :class:`KeyViolation` before anything is written; rejected rows don't count.
+    Both parts are written by one pass over the delivery. An accepted key that
+    is already stored raises :class:`KeyViolation` before anything is written;
+    rejected rows don't count.
     """
     conformed = conform_for(wh, table, delivered)
-    if not checked and wh.exists(table):
-        check_not_stored(wh, table, conformed.with_status.where(F.col("status") == "accepted"))
+    check_not_stored(wh, table, conformed.accepted)
     wh.append(table, conformed.with_status, segment=segment, split=True)
     return wh.scan(table)
 
 
-def load_all(wh: Warehouse, deliveries: dict[str, DataFrame], upto: str | None = None) -> None:
+def load_all(wh: Warehouse, deliveries: dict[str, DataFrame], upto: str | None = None, name: str = "delivery") -> None:
     """Load the deliveries in parent-first order, stopping after ``upto``.
 
-    Every table is checked against the stored keys before the first write, so
-    a repeated load fails without writing anything.
+    Each table's part is stored under the ``name`` of the load. A load that
+    stopped halfway is finished by running it again: tables that it has stored
+    are skipped. A load that is complete raises :class:`KeyViolation`.
     """
     tables = LOAD_ORDER if upto is None else LOAD_ORDER[: LOAD_ORDER.index(upto) + 1]
-    for table in tables:
-        check_not_stored(wh, table, deliveries[table])
-    for table in tables:
-        load_table(wh, table, deliveries[table], checked=True)
+    left = [table for table in tables if not wh.has_segment(table, name)]
+    if not left:
+        raise KeyViolation(f"the load {name!r} is stored already")
+    for table in left:
+        load_table(wh, table, deliveries[table], segment=name)
+
+
+def insert_match_goals(wh: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Store the goals of each match as one unit: all of them, or none if any is faulty.
+
+    A goal is faulty if it has no id or a checked load would reject it. Goals
+    without a match are left out. Returns the outcome of every match, which is
+    stored first, so that both writes follow the same decision.
+    """
+    goals = conform_for(wh, "goals", delivered).flagged.where(F.col("match_id").isNotNull())
+    faulty = F.col("reason").isNotNull() | F.col("goal_id").isNull()
+    outcomes = goals.groupBy("match_id").agg(F.count(F.lit(1)).alias("goals"), F.count_if(faulty).alias("faulty_goals"))
+    outcomes = wh.replace("match_goal_inserts", outcomes.withColumn("stored", F.col("faulty_goals") == 0))
+    whole = goals.join(outcomes.where("stored").select("match_id"), "match_id", "left_semi")
+    columns = schemas.STORED_SCHEMAS["goals"].fieldNames()
+    check_not_stored(wh, "goals", whole)
+    wh.append("goals", whole.select(*columns))
+    return outcomes
 
 
 def quarantined(wh: Warehouse) -> DataFrame:

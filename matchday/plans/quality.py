@@ -178,3 +178,25 @@ def winner_not_a_team(tournaments: DataFrame, teams: DataFrame) -> DataFrame:
     )
     names = teams.select(F.col("team_name").alias("winner")).where(F.col("winner").isNotNull())
     return t.join(names, "winner", "left_anti").select("tournament_id", "winner").distinct()
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs, empty texts and different values of every column of each table.
+
+    Equal values of a column are counted together first, so a frequent value
+    costs one row per task.
+    """
+
+    def profile(name: str, df: DataFrame) -> DataFrame:
+        cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])).alias("cell"))
+        values = cells.groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+        # a row for each column, also where the table is empty
+        columns = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "column_name string, value string, n long")
+        return columns.unionByName(values).groupBy("column_name").agg(
+            F.sum("n").alias("stored_rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+            F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("empties"),
+            F.count("value").alias("distinct_values"),
+        ).select(F.lit(name).alias("table_name"), "*")
+
+    return _union([profile(name, df) for name, df in tables.items()])

@@ -98,10 +98,6 @@ TOURNAMENT_SUMMARY = _struct([
 TOP_SCORERS = _struct([
     ("player_name", S), ("total_goals", L), ("position", S), ("avg_goals_per_match", AVG),
 ])
-# A quarantine record: the rejected row's table, key, failing column, reason and original text.
-REJECTS = _struct([
-    ("table_name", S), ("row_key", S), ("column_name", S), ("reason", S), ("row_json", S),
-])
 # Columns a checked delivery carries beside the table's own.
 REJECT_FIELDS = tuple(
     T.StructField(name, S, True) for name in ("row_json", "reject_column", "reason")

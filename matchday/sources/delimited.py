@@ -1,49 +1,50 @@
 """Reading the delivered semicolon-separated files.
 
-The files have a header, no quoting, CRLF or LF line ends and no final
-newline. Every column is read as text and bound later by header name
-(:func:`matchday.sources.conform.typed` / :func:`conform`): an explicit schema
-would bind by position and ignore the header, and the tournament file puts
-``final_round`` before ``round_of_16``. A comma inside a value is ordinary
-text here, since only the semicolon separates.
+Every file starts with a header line. The order of its columns is the file's
+own, so each file is bound by its header, never by position. Every column is
+read as text; numbers are parsed later (:mod:`matchday.sources.conform`). A
+comma inside a value is ordinary text here, since only the semicolon separates.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday import schemas
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """All columns of the delimited file(s) at ``path`` as text, named by the header.
+def _files_by_header(spark: SparkSession, path: str, names: list[str], sep: str) -> dict[str, list[str]]:
+    """The files at ``path`` under each header line that holds all ``names``."""
+    lines = spark.read.text(path)
+    is_header = F.size(F.array_except(F.array(*map(F.lit, names)), F.split("value", f"[{sep}]"))) == 0
+    found = lines.select("value", F.input_file_name().alias("file")).where(is_header).groupBy("value").agg(F.collect_set("file").alias("files"))
+    headers = {row.value: row.files for row in found.collect()}
+    without = set(lines.inputFiles()) - {file for files in headers.values() for file in files}
+    if without:
+        raise ValueError(f"no header with {names} in {sorted(without)[:3]}")
+    return {header: [unquote(file) for file in files] for header, files in headers.items()}
+
+
+def read_delivery(spark: SparkSession, path: str, table: str, quoted: bool = False, sep: str = ";") -> DataFrame:
+    """The delivered file or files of ``table``, with the columns that its header should have.
 
-    An empty field is empty text. Several files must have the same header; one
-    with other columns, or another order, fails the read.
+    Plain files have no quoting, and an empty field is empty text. In ``quoted``
+    files a value may stand in double quotes; an empty field is then NULL, and
+    a quoted empty one is empty text. A file without a full header raises
+    ``ValueError``. The headers are found by one more pass over the files.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("quote", "\u0000")
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    # A CRLF file leaves a carriage return on the last column's values and name.
-    last = df.columns[-1]
-    clean = last.rstrip("\r")
-    df = df.select(*[F.coalesce(F.col(f"`{name}`"), F.lit("")).alias(name) for name in df.columns])
-    return df.withColumn(last, F.regexp_replace(F.col(f"`{last}`"), "\r$", "")).withColumnRenamed(last, clean)
-
-
-def read_delivery(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A delivered file of ``table`` with exactly the columns its header should have."""
-    df = read_delimited(spark, path)
-    expected = schemas.FILE_SCHEMAS[table].fieldNames()
-    missing = [c for c in expected if c not in df.columns]
-    if missing:
-        raise ValueError(f"{path}: header lacks {missing}")
-    return df.select(*expected)
+    names = schemas.FILE_SCHEMAS[table].fieldNames()
+    frames = []
+    # Spark takes text equal to nullValue for NULL, which by default is also the empty text.
+    for header, files in _files_by_header(spark, path, names, sep).items():
+        rows = spark.read.csv(
+            files, schema=", ".join(f"`{name}` string" for name in header.split(sep)), header=True, sep=sep, enforceSchema=False,
+            quote='"' if quoted else "\0", escape='"' if quoted else "\0", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+            nullValue="\u0001",
+        )
+        frames.append(rows.select(*[F.col(name) if quoted else F.coalesce(name, F.lit("")).alias(name) for name in names]))
+    return reduce(DataFrame.unionByName, frames)

@@ -47,8 +47,12 @@ ACCEPTED = f"{STATUS}=accepted"
 REJECTED = f"{STATUS}=rejected"
 
 
+# Views by application and root, so that every writer keeps them current.
+_VIEWS: dict[tuple[str, str], dict[str, Callable[[Warehouse], DataFrame]]] = {}
+
+
 class KeyViolation(Exception):
-    """An insert would store a primary key twice."""
+    """An insert would break a declared key."""
 
 
 class TableExists(Exception):
@@ -61,7 +65,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._views: dict[str, Callable[[Warehouse], DataFrame]] = {}
+        self._views = _VIEWS.setdefault((spark.sparkContext.applicationId, self.root), {})
 
     # -- file system -----------------------------------------------------
     def _hpath(self, path: str):
@@ -202,9 +206,10 @@ class Warehouse:
     ) -> bool:
         """Add ``df`` to the table as one committed segment.
 
-        With ``key``, the batch is first checked: a key held by two different
-        rows of the batch, or already stored, raises :class:`KeyViolation`
-        and nothing is written. With ``split``, ``df`` carries a ``status``
+        With ``key``, the batch is first checked: a key that is NULL, held by
+        two different rows of the batch or already stored, or a foreign key
+        whose parent isn't stored, raises :class:`KeyViolation` and nothing is
+        written. With ``split``, ``df`` carries a ``status``
         column (``accepted`` or ``rejected``) and both parts are written in
         one pass; the table holds the accepted part. A named ``segment``
         already committed is skipped and ``False`` is returned.
@@ -233,7 +238,14 @@ class Warehouse:
         return True
 
     def check_new_keys(self, name: str, df: DataFrame, key: str) -> None:
-        """Raise :class:`KeyViolation` if ``df`` would repeat a primary key."""
+        """Raise :class:`KeyViolation` if ``df`` would break a primary or foreign key."""
+        if not df.where(F.col(key).isNull()).isEmpty():
+            raise KeyViolation(f"{name}: a key of the batch is NULL")
+        for fk in schemas.FOREIGN_KEYS:
+            if fk.table == name:
+                parents = self.scan(fk.parent).select(F.col(fk.parent_column).alias(fk.column))
+                if not df.select(fk.column).dropna().join(parents, fk.column, "left_anti").isEmpty():
+                    raise KeyViolation(f"{name}: a {fk.column} of the batch has no stored parent")
         repeated = df.distinct().groupBy(key).count().filter(F.col("count") > 1)
         if not repeated.isEmpty():
             raise KeyViolation(f"{name}: a key is held by two different rows of the batch")
@@ -261,7 +273,11 @@ class Warehouse:
 
     # -- views -----------------------------------------------------------
     def register_view(self, view: str, build: Callable[[Warehouse], DataFrame]) -> DataFrame:
-        """Register ``view`` and keep it pointing at the current tables."""
+        """Register ``view`` and keep it pointing at the current tables.
+
+        Writes by any ``Warehouse`` of this root in the application are followed.
+        After a write by another application, call :meth:`refresh_views`.
+        """
         self._views[view] = build
         self.refresh_views()
         return self.spark.table(view)

@@ -15,6 +15,8 @@ CASES = [
     (jobs.player_career_progression, jobs.PLAYER_CAREER_PROGRESSION_SQL),
     (jobs.stage_results, jobs.STAGE_RESULTS_SQL),
     (jobs.player_tournament_statistics, jobs.PLAYER_TOURNAMENT_STATISTICS_SQL),
+    (jobs.match_score_timeline, jobs.MATCH_SCORE_TIMELINE_SQL),
+    (jobs.scoring_trends_by_year, jobs.SCORING_TRENDS_BY_YEAR_SQL),
 ]
 
 
@@ -91,3 +93,57 @@ def test_team_tournament_progress(spark):
     )
     assert sorted(map(tuple, analysis.team_tournament_progress(teams, matches).collect())) == [
         ("a", "x", "Kelland", "final"), ("b", "x", "Quillon", "semi-finals"), ("b", "y", "Quillon", None)]
+
+
+def test_team_unbeaten_runs_match_a_plain_replay(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    con = duck(source)
+    games = con.execute("""SELECT DISTINCT match_date, match_id, home_team_id, away_team_id, outcome FROM matches
+        WHERE match_date IS NOT NULL AND home_team_id <> away_team_id AND outcome IN ('home team win', 'away team win', 'draw')
+        ORDER BY match_date, match_id""").fetchall()
+    expected = {}
+    for (team,) in con.execute("SELECT DISTINCT team_id FROM teams").fetchall():
+        best, run, wins, most = (0, None, None), [], 0, 0
+        for date, _, home, away, outcome in games:
+            if team in (home, away):
+                won = outcome == ("home team win" if team == home else "away team win")
+                run = run + [date] if won or outcome == "draw" else []
+                wins = wins + 1 if won else 0
+                most = max(most, wins)
+                if len(run) > best[0]:
+                    best = (len(run), run[0], date)
+        expected[team] = (*best, most)
+    assert {r[0]: tuple(r)[1:] for r in jobs.team_unbeaten_runs(spark, source).collect()} == expected
+
+
+def test_upcoming_field_preview(spark):
+    from matchday.plans import analysis
+
+    tournaments = spark.createDataFrame([("old", "Kelland"), ("old", "Kelland"), ("new", None), ("bare", "")], "tournament_id string, winner string")
+    teams = spark.createDataFrame([("a", "Kelland"), ("b", "Quillon"), ("c", None), ("d", "Tesse")], "team_id string, team_name string")
+    matches = spark.createDataFrame(
+        [("m", "old", "a", "b", 2, 1, "home team win"), ("n", None, "b", "d", 0, 0, "draw")],
+        "match_id string, tournament_id string, home_team_id string, away_team_id string, home_team_score int, away_team_score int, outcome string")
+    entrants = spark.createDataFrame(
+        [("new", "a"), ("new", "a"), ("new", "b"), ("new", "c"), ("new", "d"), ("new", None), ("new", "A"), ("old", "a")], "tournament_id string, team_id string")
+    got = analysis.upcoming_field_preview(tournaments, entrants, teams, matches).collect()
+    assert sorted((r.team_id, r.team_name, r.titles, r.played, r.field_rank) for r in got) == [
+        ("a", "Kelland", 1, 1, 1), ("b", "Quillon", 0, 2, 2), ("c", None, 0, 0, 4), ("d", "Tesse", 0, 1, 2)]
+
+
+def test_match_details_keep_matches_with_unknown_ids(spark):
+    from matchday.plans import analysis
+
+    matches = spark.createDataFrame(
+        [("m", "t", "s", "a", "b"), ("m", "t", "s", "a", "b"), ("n", None, "S", "A", None)],
+        "match_id string, tournament_id string, stadium_id string, home_team_id string, away_team_id string",
+    ).selectExpr("*", "date'2031-05-01' match_date", "'final' stage", "1 home_team_score", "0 away_team_score", "'home team win' outcome")
+    rows = analysis.match_details(
+        matches,
+        spark.createDataFrame([("t", 2031, "Norvalia")], "tournament_id string, year int, host_country string"),
+        spark.createDataFrame([("a", "Kelland ", "North"), ("b", "Quillon", None), ("b", "Quillon", None)], "team_id string, team_name string, confederation string"),
+        spark.createDataFrame([("s", "Millpond Arena", "Tesse")], "stadium_id string, stadium_name string, city_name string"),
+    ).drop("match_date", "stage", "home_team_score", "away_team_score", "outcome").collect()
+    assert sorted(map(tuple, rows)) == [
+        ("m", "t", 2031, "Norvalia", "Millpond Arena", "Tesse", "a", "Kelland ", "North", "b", "Quillon", None),
+        ("n", None, None, None, None, None, "A", None, None, None, None, None)]

@@ -24,3 +24,47 @@ def wh_rejects(wh):
     from matchday.sources.conform import rejects_view
 
     return rejects_view("stadiums", wh.scan_rejected("stadiums")).collect()
+
+
+GOAL = "goal_id string, match_id string, player_id string, team_id string, minute int, match_period string, own_goal tinyint, penalty tinyint"
+
+
+def _deliveries(spark):
+    """One match between two teams, and a few goals."""
+    def rows(values, names):
+        return spark.createDataFrame(values, ", ".join(f"{n} string" for n in names.split()))
+
+    return {
+        "tournaments": rows([("E-1", "2031", "Norvalia", "", "2", "1", "1", "0", "0", "0")], "tournament_id year host_country winner count_teams group_stage final_round round_of_16 quarter_finals semi_finals"),
+        "teams": rows([("a", "Kelland", "KEL", "North"), ("b", "Quillon", "QUI", "North")], "team_id team_name team_code confederation_name"),
+        "stadiums": spark.createDataFrame([("S-1", "Dock's End", "Tesse", "Kelland", "900")], STADIUM),
+        "players": rows([("P-1", "Arn", "Io")], "player_id family_name given_name").selectExpr("*", *[f"0Y {c}" for c in ("goal_keeper", "defender", "midfielder", "forward")], "1 count_tournaments"),
+        "matches": rows([(f"M-{n}", "S-1", "a", "b", "E-1", "final", "draw") for n in (1, 2, 3)], "match_id stadium_id home_team_id away_team_id tournament_id stage outcome").selectExpr("*", "date'2031-05-01' match_date", "1 home_team_score", "1 away_team_score"),
+        "goals": spark.createDataFrame([
+            ("G-1", "M-1", "P-1", "a", 5, None, 0, 0), ("G-1", "M-1", "P-1", "a", 5, None, 0, 0), ("G-2", "M-1", None, None, 9, None, 0, 0),
+            ("G-3", "M-2", "P-1", "b", 5, None, 0, 0), ("G-4", "M-2", "P-9", "b", 7, None, 0, 0),
+            ("G-5", "M-9", "P-1", "a", 5, None, 0, 0), ("G-6", None, "P-1", "a", 5, None, 0, 0),
+            (None, "M-3", "P-1", "a", 5, None, 0, 0)], GOAL),
+    }
+
+
+def test_goals_of_a_match_are_stored_together_or_not_at_all(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    deliveries = _deliveries(spark)
+    loading.load_all(wh, deliveries, upto="matches")
+    got = sorted(map(tuple, loading.insert_match_goals(wh, deliveries["goals"]).collect()))
+    assert got == [("M-1", 2, 0, True), ("M-2", 2, 1, False), ("M-3", 1, 1, False), ("M-9", 1, 1, False)]
+    assert sorted(r.goal_id for r in wh.scan("goals").collect()) == ["G-1", "G-2"]
+
+
+def test_a_load_that_stopped_can_be_finished(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    deliveries = _deliveries(spark)
+    loading.load_all(wh, deliveries, upto="stadiums")
+    loading.load_all(wh, deliveries)
+    assert wh.scan("matches").count() == 3 and wh.scan("teams").count() == 2
+    with pytest.raises(KeyViolation):
+        loading.load_all(wh, deliveries)
+    with pytest.raises(KeyViolation):
+        loading.load_all(wh, deliveries, name="again")
+    assert wh.scan("teams").count() == 2

@@ -159,13 +159,35 @@ def test_generations_follow_their_numbers(spark, tmp_path):
         assert wh.replace("numbers", spark.range(size)).count() == size
 
 
-def test_files_with_another_column_order_are_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("team_id;team_name\nT-1;Kelland\n")
-    (tmp_path / "b.csv").write_text("team_name;team_id\nQuillon;T-2\n")
-    from matchday.sources.delimited import read_delimited
+def test_files_are_bound_by_their_own_headers(spark, tmp_path):
+    folder = tmp_path / "two orders"
+    folder.mkdir()
+    (folder / "a.csv").write_text("team_id;team_name;team_code;confederation_name\nT-1;Kelland;KEL;\n")
+    (folder / "b.csv").write_text("team_name;team_code;confederation_name;team_id\r\nQuillon;QUI;North;T-2\r\n")
+    assert sorted(map(tuple, read_delivery(spark, str(folder), "teams").collect())) == [("T-1", "Kelland", "KEL", ""), ("T-2", "Quillon", "QUI", "North")]
+    (folder / "c.csv").write_text("team_id;team_name\nT-3;Tesse\n")
+    with pytest.raises(ValueError, match="header"):
+        read_delivery(spark, str(folder), "teams")
+
+
+def test_appends_refuse_missing_keys_and_parents(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.create_tables()
+    goal = "goal_id string, match_id string, player_id string, team_id string, minute int, match_period string, own_goal tinyint, penalty tinyint"
+    for row in ((None, None, None, None), ("G-1", "M-unknown", None, None)):
+        with pytest.raises(KeyViolation):
+            wh.append("goals", spark.createDataFrame([(*row, 1, None, 0, 0)], goal), key="goal_id")
+    wh.append("goals", spark.createDataFrame([("G-1", None, None, None, 1, None, 0, 0)], goal), key="goal_id")
+    assert wh.scan("goals").count() == 1
 
-    with pytest.raises(Exception, match="header"):
-        read_delimited(spark, str(tmp_path)).collect()
+
+def test_views_follow_every_writer(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.materialize("numbers", spark.range(1))
+    view = wh.register_view("numbers_view", lambda w: w.scan("numbers"))
+    assert view.count() == 1
+    Warehouse(spark, str(tmp_path / "wh")).replace("numbers", spark.range(2))
+    assert spark.table("numbers_view").count() == 2
 
 
 def test_delimited_files_load_into_the_warehouse(spark, tmp_path):
