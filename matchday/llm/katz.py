@@ -71,10 +71,9 @@ class Chunk:
         return cls(words, tokens, ends, np.repeat(used, np.diff(ends, prepend=0)))
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each token its pair with the token before, as one number, and the pairs sorted without repeats."""
+        """The different pairs of a token and the one before, sorted as single numbers, and each token's place among them."""
         before = np.r_[0, self.tokens[:-1]] if len(self.tokens) else self.tokens
-        joined = before * len(self.words) + self.tokens
-        return joined, np.unique(joined)
+        return np.unique(before * len(self.words) + self.tokens, return_inverse=True)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -151,10 +150,8 @@ def _pair_counts(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int) -
     """The pairs of a chunk with their counts in training texts, by bucket of the first word."""
     chunk = Chunk.of(texts)
     ids, totals = _answers(chunk, answers, buckets)
-    joined, pairs = chunk.pairs()
-    counts = np.zeros(len(pairs), np.int64)
-    some, n = np.unique(joined[chunk.training], return_counts=True)
-    counts[np.searchsorted(pairs, some)] = n
+    pairs, place = chunk.pairs()
+    counts = np.bincount(place[chunk.training], minlength=len(pairs)).astype(np.int64)
     order, borders = _pair_order(ids, pairs, buckets)
     second = pairs[order] % len(chunk.words)
     columns = {
@@ -217,7 +214,7 @@ def _scores(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int, tokens
     chunk = Chunk.of(texts)
     about_pairs = answers.filter(pc.is_valid(answers["logs"]))
     ids, totals = _answers(chunk, answers.filter(pc.is_valid(answers["ids"])), buckets)
-    joined, pairs = chunk.pairs()
+    pairs, place = chunk.pairs()
     order, borders = _pair_order(ids, pairs, buckets)
     logs = np.zeros(len(pairs))
     for bucket, own in zip(about_pairs["bucket"].to_pylist(), about_pairs["logs"]):
@@ -231,7 +228,7 @@ def _scores(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int, tokens
         "n_known": np.add.reduceat((seen > 0).astype(np.int64), starts),
         "train_tokens": np.full(len(starts), tokens),
         "base_score": np.add.reduceat(np.log10((seen + 1) / (tokens + types + 1)), starts),
-        "score": np.add.reduceat(logs[np.searchsorted(pairs, joined)], starts),
+        "score": np.add.reduceat(logs[place], starts),
     })
 
 
