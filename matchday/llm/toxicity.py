@@ -10,6 +10,7 @@ saved, at most and in all, become a probability by a logistic calibration.
 from __future__ import annotations
 
 import functools
+import heapq
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -21,10 +22,12 @@ import zstandard as zstd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WINDOW_BYTES = 96
-STEP_BYTES = 80
+WINDOW_BYTES = 40
+STEP_BYTES = 24
 ORDINARY_BYTES = 8_000
 TOXIC_BYTES = 8_000
+#: Length of the parts by which words are compared, with the space before a word.
+PART_BYTES = 5
 
 #: Letters of any script in UTF-8: ASCII letters and every byte beyond ASCII.
 _WORD = re.compile(rb"[a-z\x80-\xff]+")
@@ -39,10 +42,59 @@ def _contexts(texts: Iterable[str]) -> Counter[bytes]:
     return Counter(word for _, word, _ in seen)
 
 
+def _parts(word: bytes) -> set[bytes]:
+    spaced = b" " + word
+    return {spaced[i : i + PART_BYTES] for i in range(max(1, len(spaced) - PART_BYTES + 1))}
+
+
+def _part_counts(words: Counter[bytes]) -> Counter[bytes]:
+    counts: Counter[bytes] = Counter()
+    for word, n in words.items():
+        for part in _parts(word):
+            counts[part] += n
+    return counts
+
+
+def _telling_words(ordinary: Counter[bytes], toxic: Counter[bytes], times_likelier: float) -> list[bytes]:
+    """Words of toxic texts that hold all parts typical of them, the most telling first.
+
+    Parts of words are counted, so a stem counts in whatever words it stands. A
+    part is typical if it is ``times_likelier`` in toxic texts, and so frequent
+    there that among all parts less than one would be so by chance.
+    """
+    usual, unusual = _part_counts(ordinary), _part_counts(toxic)
+    scale = (sum(ordinary.values()) or 1) / (sum(toxic.values()) or 1)
+    weights = {}
+    for part, n in unusual.items():
+        ratio = n * scale / (usual[part] + 1)
+        # Chernoff's bound on the chance of a count that exceeds the expected one by this ratio
+        if ratio > times_likelier and n * (np.log(ratio) - 1 + 1 / ratio) > np.log(len(unusual)):
+            weights[part] = n * np.log(ratio)
+
+    def rank(word: bytes) -> float:
+        return -sum(weights.get(part, 0.0) for part in _parts(word)) / (len(word) + 1)
+
+    waiting = [(at, word) for word in toxic if (at := rank(word)) < 0]
+    heapq.heapify(waiting)
+    chosen = []
+    while waiting:
+        _, word = heapq.heappop(waiting)
+        now = rank(word)  # without the parts that words chosen since then hold
+        if now == 0:
+            continue
+        if waiting and now > waiting[0][0]:
+            heapq.heappush(waiting, (now, word))
+            continue
+        chosen.append(word)
+        for part in _parts(word):
+            weights.pop(part, None)
+    return chosen
+
+
 def _compressor(content: bytes) -> zstd.ZstdCompressor:
     # window and tables just large enough for the dictionary, as they are set up anew for each window
     how = zstd.ZstdCompressionParameters(
-        strategy=zstd.STRATEGY_BTLAZY2, min_match=4, search_log=4, target_length=16,
+        strategy=zstd.STRATEGY_BTLAZY2, min_match=6, search_log=4, target_length=16,
         window_log=15, hash_log=13, chain_log=14,
         write_content_size=False, write_checksum=False, write_dict_id=False,
     )
@@ -65,7 +117,7 @@ class CompressionDistance:
         raw = text.encode().lower()
         windows = [raw[i : i + WINDOW_BYTES] for i in range(0, max(1, len(raw) - WINDOW_BYTES + STEP_BYTES), STEP_BYTES)]
         gains = [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows]
-        return float(max(gains)), sum(gain - 1 for gain in gains if gain > 1) / len(gains) ** 0.5
+        return float(max(gains)), sum(gain for gain in gains if gain > 0) / len(gains) ** 0.5
 
     def score(self, text: str) -> float:
         """Probability that the text is toxic."""
@@ -90,12 +142,12 @@ def _chance(x: float | np.ndarray) -> float | np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(texts: Sequence[str], labels: Sequence[int], share: float, times_likelier: float = 12.0, evidence: float = 40.0) -> CompressionDistance:
+def fit(texts: Sequence[str], labels: Sequence[int], share: float, times_likelier: float = 12.0) -> CompressionDistance:
     """Build both dictionaries from two thirds of the texts and calibrate on the rest.
 
-    A word belongs to toxic language if it is ``times_likelier`` in toxic texts
-    than in ordinary ones, and the number of its surroundings there, times the
-    logarithm of that ratio, reaches ``evidence``. ``share`` is the share of toxic texts to calibrate for.
+    The toxic dictionary holds words whose parts are typical of toxic texts, at
+    least ``times_likelier`` there than in ordinary ones. ``share`` is the share
+    of toxic texts to calibrate for.
     With no such word, or with labels of one class alone, every text scores
     that share.
     """
@@ -104,16 +156,14 @@ def fit(texts: Sequence[str], labels: Sequence[int], share: float, times_likelie
     build = np.arange(len(texts)) % 3 > 0
     ordinary = _contexts(texts[i] for i in np.flatnonzero(build & ~known))
     toxic = _contexts(texts[i] for i in np.flatnonzero(build & known))
-    usual, unusual = sum(ordinary.values()) or 1, sum(toxic.values()) or 1
-    ratios = {word: n / unusual * usual / (ordinary[word] + 1) for word, n in toxic.items()}
-    telling = [word for word, n in toxic.most_common() if ratios[word] > times_likelier and n * np.log(ratios[word]) > evidence]
-    # the most frequent words come last, where references to them are shortest
+    telling = _telling_words(ordinary, toxic, times_likelier)
+    # the most telling words come last, where references to them are shortest
     toxic_text = b" ".join(reversed(telling))[-TOXIC_BYTES:]
     common = b" ".join(word for word, _ in reversed(ordinary.most_common(6000)))
     shared, spare = common[-ORDINARY_BYTES:], common[: -ORDINARY_BYTES][-len(toxic_text) :]
     if not telling or len(shared) < 64:
         return CompressionDistance(common or b"-" * 64, common or b"-" * 64, (constant, 0.0, 0.0))
-    model = CompressionDistance(spare + b" " + shared, toxic_text + b" " + shared)
+    model = CompressionDistance(shared + b" " + spare + b" ", shared + b" " + toxic_text + b" ")
     rest = np.flatnonzero(~build)
     saved = np.array([(1.0, *model.saved(texts[i])) for i in rest])
     return CompressionDistance(model.ordinary, model.toxic, _logistic(saved, known[rest], share, constant))
