@@ -5,7 +5,8 @@ an e-mail address, a card number for a card number, a name of the same gender
 and script for a name. The replacement depends on the entity and a secret key
 alone, so the same entity reads the same in all documents, and nobody without
 the key can tell which one it was. Replacements are checked against each other
-and against the entities found; where two would meet, one is drawn anew.
+and against the entities found; where two would meet, one is drawn anew. A
+surname that stands behind a title once is replaced throughout that text.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from matchday.llm.common import whole
 from matchday.workspace import shared_dir
 
 _TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Господин|Госпожа"
-_FEMALE = "^(Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Госпожа)"
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+_FEMALE = r"(?iu)^(Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Госпожа)(?!\p{L})"
+#: An initial, or a name without the 's behind it; words such as "van der" may precede either.
+_NAME = r"(?:(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|y) ){0,3}(?:\p{Lu}\.|\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L}))\p{L})+)"
 
 #: What is looked for, in this order; the first kind that fits names an entity.
 ENTITIES = {
@@ -26,14 +28,14 @@ ENTITIES = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
-    "cloud_key": r"\bAKIA[0-9A-Z]{16}\b",
-    "password": r"\bpassword=[^\s,;]+",
-    "token": r"\b[0-9a-f]{32,64}\b",
-    "name": rf"\b(?:{_TITLES})\.? {_NAME}(?: {_NAME})?",
+    "cloud_key": r"\b(?i:AKIA[0-9A-Z]{16})\b",
+    "password": r"\b(?i:password)=[^\s,;]+",
+    "token": r"\b[0-9a-fA-F]{32,64}\b",
+    "name": rf"(?<!\p{{L}})(?iu:{_TITLES})\.? {_NAME}(?: {_NAME})*",
 }
 PATTERN = "|".join(ENTITIES.values())
 #: Every entity holds one of these; most texts hold none and are passed over quickly.
-_HINT = "[0-9@=]|M(?:r|s|is|me|on|ad)|Herr|Frau|Señor|Госп"
+_HINT = rf"[0-9@=]|(?iu:{_TITLES})\.? "
 
 #: Syllables that names are made of, by script.
 _SYLLABLES = {
@@ -80,20 +82,32 @@ def _same_format(value: Column, digest: Column, letters: str = "abcdefghijklmnop
     return F.array_join(F.transform(F.split(value, ""), character), "")
 
 
+def _in_case_of(model: Column, name: Column) -> Column:
+    return F.when(model == F.upper(model), F.upper(name)).otherwise(F.initcap(name))
+
+
+def _surname(entity: Column) -> Column:
+    return F.substring_index(entity, " ", -1)
+
+
 def _name(entity: Column, key: str, attempt: Column) -> Column:
     """The title stays; a family name alone is replaced as it is behind a first name."""
     parts = F.split(entity, " ")
     script = F.when(F.element_at(parts, -1).rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
 
     def made(part: Column, at: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), part), 512)
+        digest = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), F.lower(part)), 512)
         names = F.when(F.lit(False), "")
         for alphabet, syllables in _SYLLABLES.items():
             drawn = [F.get(F.array(*map(F.lit, syllables)), _draw(digest, F.lit(n)) % len(syllables)) for n in range(4)]
-            first = (at == 1) & (F.size(parts) == 3)
+            first = at < F.size(parts) - 1
             ending = F.when(first & entity.rlike(_FEMALE), _ENDINGS[alphabet][0]).when(first, _ENDINGS[alphabet][1]).otherwise("")
             names = names.when(script == alphabet, F.initcap(F.concat(*drawn, ending)))
-        return F.when(at == 0, part).otherwise(names)
+        return (
+            F.when((at == 0) | part.rlike(r"^\p{Ll}"), part)
+            .when(part.endswith("."), F.concat(F.substring(names, 1, 1), F.lit(".")))
+            .otherwise(_in_case_of(part, names))
+        )
 
     return F.array_join(F.transform(parts, made), " ")
 
@@ -106,8 +120,8 @@ def _surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Colum
         F.when(kind == "email", F.concat(_same_format(F.substring_index(entity, "@", 1), digest), F.lit("@"), _same_format(F.substring_index(after("@"), ".", 1), host), F.lit(".example.com")))
         .when(kind == "ip", F.concat_ws(".", *[(_draw(digest, F.lit(n)) % 254 + 1).cast("string") for n in range(4)]))
         .when(kind == "phone", F.concat(F.regexp_extract(entity, r"^(\+\d{1,3}(?=\D))?", 0), _same_format(F.regexp_replace(entity, r"^\+\d{1,3}(?=\D)", ""), digest)))
-        .when(kind == "cloud_key", F.concat(F.lit("AKIA"), _same_format(F.substring(entity, 5, 16), digest)))
-        .when(kind == "password", F.concat(F.lit("password="), _same_format(after("password="), digest, "abcdef")))
+        .when(kind == "cloud_key", F.concat(F.substring(entity, 1, 4), _same_format(F.substring(entity, 5, 16), digest)))
+        .when(kind == "password", F.concat(F.substring(entity, 1, 9), _same_format(F.expr("substring(entity, 10)"), digest, "abcdef")))
         .when(kind == "name", _name(entity, key, attempt))
         .otherwise(_same_format(entity, digest, "abcdef"))
     )
@@ -149,13 +163,23 @@ def with_surrogates(docs: DataFrame, key: str, row: str = "row", text: str = "te
         mentions.join(table, "entity").groupBy("mention_row")
         .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("surrogates"))
     )
-    gaps = F.split(F.col(text), PATTERN)
-    rebuilt = F.array_join(
-        F.transform(gaps, lambda gap, at: F.concat(gap, F.coalesce(F.element_at("surrogates", F.get("found", at)), F.lit("")))), ""
-    )
+    named = F.filter("found", lambda entity: entity.rlike(f"^(?:{ENTITIES['name']})$") & ~entity.endswith("."))
+    surnames = F.transform("named", _surname)
+    written = F.array_distinct(F.concat(surnames, F.transform(surnames, F.upper), F.transform(surnames, F.initcap)))
+    again = F.concat(F.lit(PATTERN + r"|(?<![\p{L}\p{N}])(?:"), F.array_join(written, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+
+    def replaced(mention: Column) -> Column:
+        bearer = F.get(F.filter("named", lambda entity: F.lower(_surname(entity)) == F.lower(mention)), F.lit(0))
+        return F.coalesce(F.element_at("surrogates", mention), _in_case_of(mention, _surname(F.element_at("surrogates", bearer))), F.lit(""))
+
+    rebuilt = F.array_join(F.transform("gaps", lambda gap, at: F.concat(gap, F.coalesce(replaced(F.get("found", at)), F.lit("")))), "")
     changed = (
         found.where(F.size("found") > 0).join(own, F.col(row) == F.col("mention_row"))
+        .withColumn("named", named)
+        .withColumn("sought", F.when(F.size("named") > 0, again).otherwise(PATTERN))
+        .withColumn("found", F.regexp_extract_all(F.col(text), F.col("sought"), F.lit(0)))
+        .withColumn("gaps", F.split(F.col(text), F.col("sought")))
         .withColumn("n_replaced", F.size("found")).withColumn(text, rebuilt)
-        .drop("found", "mention_row", "surrogates")
+        .drop("found", "mention_row", "surrogates", "named", "sought", "gaps")
     )
     return clean.unionByName(changed)
