@@ -45,12 +45,24 @@ def _placed(df: DataFrame, hashes: str) -> DataFrame:
     return df.withColumn("at", F.explode(places))
 
 
+def _best_stretch(same: Column, n: Column, shortest: Column) -> Column:
+    """Share of equal words and length of the best run of at least ``shortest`` out of ``n`` words; bit k of ``same`` tells whether word k agrees."""
+
+    def run(start: Column, size: Column) -> Column:
+        mask = F.call_function("shiftleft", F.lit(1), size) - 1
+        equal = F.bit_count(F.call_function("shiftright", same, start).bitwiseAND(mask))
+        return F.struct((equal / size).alias("similarity"), size.alias("n_words"))
+
+    runs = F.transform(F.sequence(shortest, n), lambda size: F.transform(F.sequence(F.lit(0), n - size), lambda start: run(start, size)))
+    return F.array_max(F.flatten(runs))
+
+
 def leaked_passages(texts: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Places where a text (``id``, ``text``) repeats part of a benchmark item (``item_id``, ``text``).
 
-    A passage reaches up to eight words to both sides of a hit, within text and
-    item. It counts if at least ``similarity`` of its words agree and it has 13
-    words, or all those of a shorter item. Items of fewer than six words are
+    Up to eight words to both sides of a hit are compared, within text and item.
+    The best stretch among them that has 13 words or more, or all those of a
+    shorter item, counts if at least ``similarity`` of its words agree. Items of fewer than six words are
     too short to tell and never match; missing and empty texts match nothing.
     Returns ``id``, ``item_id``, ``n_words`` and ``similarity`` of the best
     passage of each pair, once even if rows repeat.
@@ -70,13 +82,17 @@ def leaked_passages(texts: DataFrame, benchmark: DataFrame, similarity: float =
     return (
         reduce(DataFrame.union, found)
         .select("id", "item_id", "own", "item", shift.alias("shift"), first.alias("first"), last.alias("last"))
-        .where(F.col("last") - F.col("first") + 1 >= F.least(F.lit(SHORTEST), F.size("item")))
+        .withColumn("n", F.col("last") - F.col("first") + 1)
+        .withColumn("shortest", F.least(F.lit(SHORTEST), F.size("item")))
+        .where("n >= shortest")
         .withColumn("k", F.explode(F.sequence("first", "last")))
         .withColumn("same", F.get("item", F.col("k")) == F.get("own", F.col("k") + F.col("shift")))
-        .groupBy("id", "item_id", F.xxhash64("own").alias("text"), "shift", "first", "last")
-        .agg(F.avg(F.col("same").cast("int")).alias("similarity"))
-        .where(F.col("similarity") >= similarity)
+        .groupBy("id", "item_id", F.xxhash64("own").alias("text"), F.xxhash64("item").alias("passage"), "shift", "first", "n", "shortest")
+        .agg(F.bit_or(F.call_function("shiftleft", F.col("same").cast("int"), F.col("k") - F.col("first"))).alias("same"))
+        .where(F.bit_count("same") >= F.col("shortest") * similarity)
+        .withColumn("stretch", _best_stretch(F.col("same"), F.col("n"), F.col("shortest")))
+        .where(F.col("stretch.similarity") >= similarity)
         .groupBy("id", "item_id")
-        .agg(F.max(F.struct("similarity", (F.col("last") - F.col("first") + 1).alias("n_words"))).alias("best"))
+        .agg(F.max("stretch").alias("best"))
         .select("id", "item_id", "best.n_words", "best.similarity")
     )

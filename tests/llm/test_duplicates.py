@@ -100,3 +100,12 @@ def test_leaks_are_found_in_spite_of_replaced_words(spark, texts):
             (6, item[:60]), (None, item), (7, "so one two three four five six seven"), (0, f"{texts[0]} {item} {texts[1]}")]
     found = leaked_passages(spark.createDataFrame(rows, "id bigint, text string"), benchmark).collect()
     assert sorted((str(r.id), r.item_id) for r in found) == [("0", 1), ("1", 1), ("7", 4), ("None", 1)]
+
+
+def test_leaks_from_the_middle_of_an_item(spark, texts):
+    item = [f"word{n}" for n in range(40)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    # as many words as the id says, between others
+    rows = [(n, " ".join([texts[0], *item[11 : 11 + n], texts[1]])) for n in (9, 13, 15, 17, 22)]
+    found = leaked_passages(spark.createDataFrame(rows, "id bigint, text string"), benchmark).collect()
+    assert sorted((r.id, r.n_words, r.similarity) for r in found) == [(n, n, 1.0) for n in (13, 15, 17, 22)]
