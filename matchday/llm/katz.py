@@ -8,8 +8,9 @@ Counting and scoring follow one scheme. Texts are dealt to chunks. A chunk
 sends each of its different words, with its count in training texts, to the
 bucket of that word, which answers with the total. It then sends each of its
 different pairs to the bucket of the first word, which holds all that followed
-this word anywhere: enough to discount, to normalise and to answer with the
-probability. So only different words and pairs of a chunk travel, as arrays,
+this word anywhere. How many pairs were seen once, twice and so on is added up
+over all buckets and gives the discounts; with them, a bucket can normalise and
+answer with the probability. So only different words and pairs of a chunk travel, as arrays,
 and no table of counts is ever held in one place.
 """
 
@@ -94,6 +95,7 @@ def _table(chunk: list[int], bucket: list[int], **arrays: list[np.ndarray]) -> p
 _WORDS = "chunk bigint, bucket bigint, words binary, counts binary"
 _TOTALS = "chunk bigint, bucket bigint, ids binary, totals binary, tokens bigint, types bigint"
 _PAIRS = "chunk bigint, bucket bigint, before binary, after binary, totals binary, counts binary"
+_SEEN = "times bigint, pairs bigint"
 _CHANCES = "chunk bigint, bucket bigint, logs binary"
 
 
@@ -161,15 +163,19 @@ def _pair_counts(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int) -
     return _table([key[0].as_py()] * len(used), used.tolist(), **{name: [x[borders[b] : borders[b + 1]] for b in used] for name, x in columns.items()})
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
+def times_seen(counts: np.ndarray) -> np.ndarray:
+    """How many pairs have each count, from 0 to one beyond the limit, and how many have more."""
+    return np.bincount(np.minimum(counts, DISCOUNTED_UP_TO + 2), minlength=DISCOUNTED_UP_TO + 3)
+
+
+def discounts(seen: np.ndarray) -> np.ndarray:
     """Share of its count that a pair seen r times keeps, for r from 0 to the limit and one beyond.
 
-    Good-Turing estimates from how many pairs were seen r times, scaled so that
+    Good-Turing estimates from how many pairs were ``seen`` r times, scaled so that
     all discounts together free the mass of the pairs seen once. Where the
     counts are too few to give a share between 0 and 1, half a count is taken.
     """
     k = DISCOUNTED_UP_TO
-    seen = np.bincount(np.minimum(counts, k + 2), minlength=k + 3).astype(float)
     kept = np.ones(k + 2)
     tail = (k + 1) * seen[k + 1] / seen[1] if seen[1] else 1.0
     for r in range(1, k + 1):
@@ -179,15 +185,16 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return kept
 
 
-def pair_chances(first: np.ndarray, counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
+def pair_chances(first: np.ndarray, counts: np.ndarray, chances: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
     """Probability of each different pair's second word after its first.
 
     ``first`` numbers the first words from 0; ``counts`` holds the pairs'
     training counts (0: not seen), ``chances`` the second words' own
-    probabilities. For each first word, the seen pairs and the backoff of all
+    probabilities. ``seen`` tells how many pairs of the whole corpus have each
+    count; without it, the given pairs are the corpus. For each first word, the seen pairs and the backoff of all
     other words sum to one.
     """
-    kept = discounts(counts[counts > 0])
+    kept = discounts(times_seen(counts) if seen is None else seen)
     total = np.bincount(first, weights=counts)
     discounted = counts * kept[np.minimum(counts, DISCOUNTED_UP_TO + 1)]
     # a word followed only by frequent pairs has nothing discounted; it gives up one count
@@ -199,13 +206,28 @@ def pair_chances(first: np.ndarray, counts: np.ndarray, chances: np.ndarray) ->
     return np.where(counts > 0, discounted / np.maximum(total, 1)[first], backoff[first] * chances)
 
 
-def _pair_answers(key: tuple, parts: pa.Table, tokens: int, types: int) -> pa.Table:
-    """Answers each chunk with the logarithms of its pairs' probabilities, in the order in which it sent them."""
-    before, after, totals, counts = (np.concatenate([_array(x) for x in parts[name]]) for name in ("before", "after", "totals", "counts"))
+def _together(parts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First words of all pairs sent, where each different pair stands first, each pair's place among these, and their counts."""
+    before, after, counts = (np.concatenate([_array(x) for x in parts[name]]) for name in ("before", "after", "counts"))
     _, first = np.unique(before, return_inverse=True)
     _, at, place = np.unique(first * (int(after.max()) + 1) + after, return_index=True, return_inverse=True)
-    together = np.bincount(place, weights=counts).astype(np.int64)
-    logs = np.log10(pair_chances(first[at], together, (totals[at] + 1) / (tokens + types + 1))).astype(np.float32)[place]
+    return first, at, place, np.bincount(place, weights=counts).astype(np.int64)
+
+
+def _pairs_seen(key: tuple, parts: pa.Table) -> pa.Table:
+    """How many different pairs of a bucket have each count."""
+    seen = times_seen(_together(parts)[-1])
+    return pa.table({"times": np.arange(len(seen)), "pairs": seen.astype(np.int64)})
+
+
+def _pair_answers(key: tuple, parts: pa.Table, seen: pa.Table, tokens: int, types: int) -> pa.Table:
+    """Answers each chunk with the logarithms of its pairs' probabilities, in the order in which it sent them."""
+    if not parts.num_rows:
+        return _table([], [], logs=[])
+    first, at, place, together = _together(parts)
+    totals = np.concatenate([_array(x) for x in parts["totals"]])
+    of_all = seen.sort_by("times")["pairs"].to_numpy()
+    logs = np.log10(pair_chances(first[at], together, (totals[at] + 1) / (tokens + types + 1), of_all)).astype(np.float32)[place]
     return _table(parts["chunk"].to_pylist(), parts["bucket"].to_pylist(), logs=np.split(logs, np.cumsum([len(x.as_py()) // 8 for x in parts["before"]])[:-1]))
 
 
@@ -234,8 +256,8 @@ def _scores(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int, tokens
 
 def _keyed(step, **settings):
     """The step with its settings, under the signature that Spark looks for."""
-    if step in (_pair_counts, _scores):
-        return lambda key, texts, answers: step(key, texts, answers, **settings)
+    if step in (_pair_counts, _pair_answers, _scores):
+        return lambda key, left, right: step(key, left, right, **settings)
     return lambda key, table: step(key, table, **settings)
 
 
@@ -262,9 +284,11 @@ def scored_texts(texts: DataFrame, training: Column) -> DataFrame:
     sums = words.select("bucket", "tokens", "types").distinct().agg(F.sum("tokens"), F.sum("types")).first()
     model = {"buckets": chunks, "tokens": sums[0] or 0, "types": sums[1] or 0}
     words = words.drop("tokens", "types")
-    pairs = (
-        by_chunk.cogroup(words.groupBy("chunk")).applyInArrow(_keyed(_pair_counts, buckets=chunks), _PAIRS)
-        .groupBy("bucket").applyInArrow(_keyed(_pair_answers, tokens=model["tokens"], types=model["types"]), _CHANCES)
+    counted = by_chunk.cogroup(words.groupBy("chunk")).applyInArrow(_keyed(_pair_counts, buckets=chunks), _PAIRS).groupBy("bucket")
+    seen = counted.applyInArrow(_keyed(_pairs_seen), _SEEN).groupBy("times").agg(F.sum("pairs").alias("pairs"))
+    everywhere = texts.sparkSession.range(chunks).withColumnRenamed("id", "bucket").crossJoin(F.broadcast(seen))
+    pairs = counted.cogroup(everywhere.groupBy("bucket")).applyInArrow(
+        _keyed(_pair_answers, tokens=model["tokens"], types=model["types"]), _CHANCES
     )
     answers = words.unionByName(pairs, allowMissingColumns=True)
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
