@@ -12,8 +12,10 @@ from matchday.llm.byte_pairs import BytePairs
 from matchday.llm.common import documents, pick, remainder, whole
 from matchday.llm.decontamination import leaked_passages
 from matchday.llm.katz import scored_texts
+from matchday.llm.manifest import proofs
 from matchday.llm.repeats import without_repeats
 from matchday.llm.samples import labelled_texts
+from matchday.llm.sharding import shard_of, with_slots
 from matchday.llm.simhash import near_duplicates, simhash_column
 from matchday.llm.surrogates import with_surrogates
 from matchday.llm.token_counts import token_counter
@@ -119,3 +121,30 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     cleaned = without_repeats(documents(spark, source_dir).withColumnRenamed("doc_id", "id"), length=200)
     return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, source_dir: str, shards: int = 16) -> DataFrame:
+    """The shard of each document and its place there, decided by its id and the number of shards.
+
+    Returns doc_id, size (bytes of the text and one more), text_crc32, law (the
+    rule that holds: ``key``), shard, slot and grown_shard, its shard if there
+    were one more. Documents without an id are placed by their text.
+    """
+    text = F.col("text").cast("binary")
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.col("doc_id"))
+    placed = documents(spark, source_dir).select(
+        "doc_id", (F.octet_length("text") + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
+        shard_of(key, [1.0] * shards).alias("shard"), shard_of(key, [1.0] * (shards + 1)).alias("grown_shard"),
+    )
+    return with_slots(placed).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def manifest_proofs(rows: DataFrame) -> DataFrame:
+    """Check rows (``doc_id``, ``lang``, digests ``leaf`` and ``claimed``) against the manifest of all their leaves, by language.
+
+    Returns doc_id, leaf, subroot, root, proof_sha256, folded_root and verified.
+    """
+    return proofs(rows.withColumnsRenamed({"doc_id": "key", "lang": "group"})).select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
