@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchday import schemas
 from matchday.jobs.common import Delivered, fresh_warehouse
-from matchday.plans import loading, quality, refresh, reports
+from matchday.plans import loading, quality, refresh
 from matchday.sources.delimited import read_delivery
 from matchday.sources.warehouse import Warehouse
 
@@ -63,19 +63,6 @@ def conform_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return loading.quarantined(_load(spark, source_dir, "goals"))
 
 
-def register_report_views(wh: Warehouse) -> None:
-    """The four report views over the stored marts."""
-    wh.register_view("top_scorers", lambda w: reports.top_scorers(w.scan("player_statistics")))
-    wh.register_view("team_win_rate", lambda w: reports.team_win_rate(w.scan("team_performance")))
-    wh.register_view(
-        "tournament_overview", lambda w: reports.tournament_overview(w.scan("tournament_summary"))
-    )
-    wh.register_view(
-        "confederation_performance",
-        lambda w: reports.confederation_performance(w.scan("team_performance")),
-    )
-
-
 def load_warehouse(wh: Warehouse, deliveries: dict[str, DataFrame]) -> DataFrame:
     """Load all six deliveries, build the three marts, register the report views.
 
@@ -85,7 +72,8 @@ def load_warehouse(wh: Warehouse, deliveries: dict[str, DataFrame]) -> DataFrame
     refresh.build_player_statistics(wh)
     refresh.build_team_performance(wh)
     refresh.build_tournament_summary(wh)
-    register_report_views(wh)
+    for view in refresh.REPORT_VIEWS:
+        refresh.register_report_view(wh, view)
     return loading.stored_row_counts(wh, schemas.BASE_TABLES + MART_TABLES)
 
 

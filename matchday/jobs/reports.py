@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchday.jobs.common import Delivered, fresh_warehouse
 from matchday.plans import marts, reports
+from matchday.plans.refresh import register_report_view
 
 
 def _stored_player_statistics(spark: SparkSession, source_dir: str, name_style: str):
@@ -31,13 +32,13 @@ def _stored_team_performance(spark: SparkSession, source_dir: str):
 def top_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten leading scorers with cleaned raw names, as the view ``top_scorers``."""
     wh = _stored_player_statistics(spark, source_dir, "raw")
-    return wh.register_view("top_scorers", lambda w: reports.top_scorers(w.scan("player_statistics")))
+    return register_report_view(wh, "top_scorers")
 
 
 def team_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Win percentage per team and tournament, as the view ``team_win_rate``."""
     wh = _stored_team_performance(spark, source_dir)
-    return wh.register_view("team_win_rate", lambda w: reports.team_win_rate(w.scan("team_performance")))
+    return register_report_view(wh, "team_win_rate")
 
 
 def tournament_overview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,18 +48,13 @@ def tournament_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.materialize(
         "tournament_summary", marts.tournament_summary(d.typed("tournaments"), d.typed("matches"))
     )
-    return wh.register_view(
-        "tournament_overview", lambda w: reports.tournament_overview(w.scan("tournament_summary"))
-    )
+    return register_report_view(wh, "tournament_overview")
 
 
 def confederation_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Totals per confederation, as the view ``confederation_performance``."""
     wh = _stored_team_performance(spark, source_dir)
-    return wh.register_view(
-        "confederation_performance",
-        lambda w: reports.confederation_performance(w.scan("team_performance")),
-    )
+    return register_report_view(wh, "confederation_performance")
 
 
 def top_players(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Row-level helpers: de-duplication that shares its shuffle with the next step."""
+"""Row-level helpers: hashes of rows, and de-duplication that shares its shuffle with the next step."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def distinct_by_key(df: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -26,3 +27,8 @@ def distinct_clustered(df: DataFrame, *keys: str) -> DataFrame:
     (player, match) rather than player alone.
     """
     return df.repartition(*keys).distinct()
+
+
+def row_hash(columns: list[str]) -> Column:
+    """A hash of the named columns in which NULL counts as a value of its own."""
+    return F.xxhash64(*[c for name in sorted(columns) for c in (F.col(name), F.col(name).isNull())])

@@ -57,28 +57,48 @@ def player_statistics(
     space (refresh). Own goals and penalties count as the player's goals, and
     ``appearances`` counts matches in which the player scored.
     """
-    p = players.select(
-        "player_id", "given_name", "family_name", "goal_keeper", "defender", "midfielder", "forward"
-    )
-    if dedupe:
-        p = distinct_by_key(p, "player_id")
     counts = player_goal_counts(goals, dedupe)
-    joined = p.join(counts, "player_id", "left")
+    return _player_rows(distinct_by_key(players, "player_id", *_PLAYER_COLUMNS) if dedupe else players, counts, name_style)
+
+
+_PLAYER_COLUMNS = ("player_id", "given_name", "family_name", "goal_keeper", "defender", "midfielder", "forward")
+
+
+def _player_rows(players: DataFrame, totals: DataFrame, name_style: str) -> DataFrame:
+    joined = players.select(*_PLAYER_COLUMNS).join(totals, "player_id", "left")
+    name = NAME_STYLES[name_style](F.col("given_name"), F.col("family_name"))
+    position = position_label(F.col("goal_keeper"), F.col("defender"), F.col("midfielder"), F.col("forward"))
+    return _scoring_rows(joined.withColumns({"player_name": name, "position": position}))
+
+
+def _scoring_rows(joined: DataFrame) -> DataFrame:
+    """Mart rows from players and their totals; players without goals have zeros."""
     total = F.coalesce(F.col("total_goals"), F.lit(0).cast("long"))
     appearances = F.coalesce(F.col("appearances"), F.lit(0).cast("long"))
-    name = NAME_STYLES[name_style](F.col("given_name"), F.col("family_name"))
     return joined.select(
         "player_id",
-        name.alias("player_name"),
+        "player_name",
         total.alias("total_goals"),
         appearances.alias("appearances"),
-        position_label(
-            F.col("goal_keeper"), F.col("defender"), F.col("midfielder"), F.col("forward")
-        ).alias("position"),
+        "position",
         safe_ratio(total, appearances).alias("avg_goals_per_match"),
     )
 
 
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("player_id").agg(F.sum("goals").alias("total_goals"), F.count("match_id").alias("appearances"))
+
+
+def counted_statistics(players: DataFrame, counts: DataFrame, name_style: str) -> DataFrame:
+    """The per-player mart from ``counts`` of goals per player and match."""
+    return _player_rows(players, _totals(counts), name_style)
+
+
+def recounted_statistics(mart: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rows of a per-player mart with totals from other ``counts``."""
+    return _scoring_rows(mart.select("player_id", "player_name", "position").join(_totals(counts), "player_id", "left"))
+
+
 def team_results(matches: DataFrame, dedupe: bool = True) -> DataFrame:
     """Results and goals per team id and tournament, from the team's side of each match."""
     m = matches.select(
@@ -99,7 +119,12 @@ def team_performance(teams: DataFrame, matches: DataFrame, dedupe: bool = True)
     t = teams.select("team_id", "team_name", "confederation")
     if dedupe:
         t = t.distinct()
-    joined = t.join(team_results(matches, dedupe), "team_id", "left")
+    return team_rows(t, team_results(matches, dedupe))
+
+
+def team_rows(teams: DataFrame, results: DataFrame) -> DataFrame:
+    """Mart rows from teams and their results per tournament."""
+    joined = teams.select("team_id", "team_name", "confederation").join(results, "team_id", "left")
     zero = F.lit(0).cast("long")
     return joined.select(
         "team_id",

@@ -18,6 +18,19 @@ from matchday.sources.warehouse import Warehouse
 
 SNAPSHOT = "top_scorers_snapshot"
 
+#: The report views: the mart under each, and the order of its rows.
+REPORT_VIEWS = {
+    "top_scorers": ("player_statistics", reports.top_scorers, None),
+    "team_win_rate": ("team_performance", reports.team_win_rate, "tournament_id NULLS FIRST, win_percentage DESC"),
+    "tournament_overview": ("tournament_summary", reports.tournament_overview, "year NULLS FIRST"),
+    "confederation_performance": ("team_performance", reports.confederation_performance, "total_wins DESC"),
+}
+
+
+def register_report_view(wh: Warehouse, name: str) -> DataFrame:
+    """Create one of the report views over its stored mart."""
+    return wh.register_view(name, *REPORT_VIEWS[name])
+
 
 def _base(wh: Warehouse, name: str, given: DataFrame | None) -> DataFrame:
     return given if given is not None else wh.scan(name)

@@ -98,11 +98,25 @@ TOURNAMENT_SUMMARY = _struct([
 TOP_SCORERS = _struct([
     ("player_name", S), ("total_goals", L), ("position", S), ("avg_goals_per_match", AVG),
 ])
-# Columns a checked delivery carries beside the table's own.
+# Goals per player and match: what a batch of goals adds to.
+GOAL_COUNTS = _struct([("player_id", S), ("match_id", S), ("goals", L)])
+
+# Columns a checked delivery carries beside the table's own; line is the text of a rejected file line.
 REJECT_FIELDS = tuple(
-    T.StructField(name, S, True) for name in ("row_json", "reject_column", "reason")
+    T.StructField(name, S, True) for name in ("row_json", "reject_column", "reason", "line")
 )
 
+# Why a delivered row is rejected, in the order in which the rules are checked.
+TOO_FEW_FIELDS = "too_few_fields"
+TOO_MANY_FIELDS = "too_many_fields"
+BAD_NUMBER = "bad_number"
+TOO_LONG = "too_long"
+CONFLICTING_KEY = "conflicting_key"
+MISSING_PARENT = "missing_parent"
+
+# Stored beside the columns of a base table: a hash of the row as delivered.
+ROW_HASH = "row_hash"
+
 STORED_SCHEMAS: dict[str, T.StructType] = {
     "tournaments": TOURNAMENTS,
     "teams": TEAMS,
@@ -114,6 +128,7 @@ STORED_SCHEMAS: dict[str, T.StructType] = {
     "team_performance": TEAM_PERFORMANCE,
     "tournament_summary": TOURNAMENT_SUMMARY,
     "top_scorers_snapshot": TOP_SCORERS,
+    "player_match_goals": GOAL_COUNTS,
 }
 
 # Primary key of every base table: its first column.

@@ -4,6 +4,8 @@ A delivered row is bound to its table by header name, its number text is
 parsed, and it is checked against the table's rules. Each rejected row keeps
 its original text (as JSON) and the first rule it breaks, in this order:
 
+0. ``too_few_fields``, ``too_many_fields``: a file line with more or fewer
+   fields than its header; its values are not looked at;
 1. ``bad_number``: non-blank number text that does not spell an integer of the
    column's type (``1998?``, ``yes``, ``52,000``);
 2. ``too_long``: text longer than the column allows;
@@ -29,12 +31,9 @@ from pyspark.sql.window import Window
 
 from matchday import schemas
 from matchday.functions.numbers import is_bad_number, spelled_int
-
-BAD_NUMBER = "bad_number"
-TOO_LONG = "too_long"
-CONFLICTING_KEY = "conflicting_key"
-MISSING_PARENT = "missing_parent"
-REASONS = (BAD_NUMBER, TOO_LONG, CONFLICTING_KEY, MISSING_PARENT)
+from matchday.operators.rows import row_hash
+from matchday.schemas import BAD_NUMBER, CONFLICTING_KEY, MISSING_PARENT, ROW_HASH, TOO_LONG
+from matchday.sources.delimited import FAULT, LINE
 
 
 @dataclass
@@ -42,7 +41,7 @@ class Conformed:
     """Rows of one delivery, split into accepted and quarantined."""
 
     table: str
-    flagged: DataFrame  # stored columns + row_json, reject_column, reason
+    flagged: DataFrame  # stored columns + row_hash, row_json, reject_column, reason, line
 
     @property
     def accepted(self) -> DataFrame:
@@ -113,16 +112,29 @@ def conform(
     delivered: DataFrame,
     table: str,
     parents: dict[str, DataFrame] | None = None,
+    taken: DataFrame | None = None,
 ) -> Conformed:
     """Check one delivery of ``table`` and flag the rows to quarantine.
 
     ``parents`` maps each foreign-key column to a one-column DataFrame of the
     accepted parent keys, each once. They are joined as they are read, so a
     small parent table is broadcast and Spark can split a hot key otherwise.
+    ``taken`` holds keys, each once, that other rows than these have had before.
+
+    Rows read with their lines (:func:`~matchday.sources.delimited.read_delivery`)
+    keep the line if they are rejected.
     """
     key = schemas.KEYS[table]
-    original = delivered.columns
-    rows = delivered.repartition(key).distinct()
+    original = [c for c in delivered.columns if c not in (LINE, FAULT, ROW_HASH)]
+    malformed = None
+    if FAULT in delivered.columns:
+        malformed = delivered.where(F.col(FAULT).isNotNull()).select(FAULT, LINE).distinct()
+        delivered = delivered.where(F.col(FAULT).isNull())
+    if LINE in delivered.columns:
+        # Files may order their columns differently, so one row can have several lines.
+        rows = delivered.repartition(key).groupBy(*original).agg(F.min(LINE).alias(LINE))
+    else:
+        rows = delivered.select(*original).repartition(key).distinct()
     mapping = schemas.FILE_COLUMNS.get(table)
     numbers = _number_columns(table) if mapping else {}
     stored = schemas.STORED_SCHEMAS[table]
@@ -140,7 +152,8 @@ def conform(
         [mapping[c] for c in numbers] if mapping else []
     )
     raw = list(dict.fromkeys(raw))
-    bound = rows.select(*select_cols, *[F.col(c).alias(f"_raw_{c}") for c in raw])
+    line = F.col(LINE) if LINE in rows.columns else F.lit(None).cast(T.StringType())
+    bound = rows.select(*select_cols, row_hash(original).alias(ROW_HASH), line.alias("_line"), *[F.col(c).alias(f"_raw_{c}") for c in raw])
 
     def delivered_column(name: str):
         return F.col(f"_raw_{name}") if name in raw else F.col(name)
@@ -152,6 +165,9 @@ def conform(
     # Rows are already clustered by key, so this count needs no further shuffle.
     conflicting = F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
     flagged = bound.withColumn("_conflict", conflicting)
+    if taken is not None:
+        flagged = flagged.join(taken.select(key, F.lit(True).alias("_taken")), key, "left")
+        flagged = flagged.withColumn("_conflict", F.col("_conflict") | F.col("_taken").isNotNull())
 
     fk_checks = []
     for fk_column, parent_keys in (parents or {}).items():
@@ -171,8 +187,12 @@ def conform(
     # Only rejected rows are serialised, when the reason is known.
     result = flagged.select(
         *stored.fieldNames(),
+        ROW_HASH,
         F.when(reason.isNotNull(), F.to_json(original_row)).alias("row_json"),
         column.alias("reject_column"),
         reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("_line")).alias("line"),
     )
+    if malformed is not None:
+        result = result.unionByName(malformed.select(F.col(FAULT).alias("reason"), F.col(LINE).alias("line")), allowMissingColumns=True)
     return Conformed(table, result)

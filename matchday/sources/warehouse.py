@@ -1,54 +1,58 @@
-"""A directory of Parquet tables with atomic replace and append.
+"""A directory of Parquet tables whose changes readers see all at once.
 
-Spark's Parquet writer cannot delete rows, change a column type or overwrite a
-table that the same job reads, and no table format with transactions is
-assumed. So every table is a chain of *generations*, each made of *segments*::
+Spark's Parquet writer cannot delete rows, overwrite a table that the same job
+reads, or publish two tables together, and no table format with transactions is
+assumed. So data files are never changed. Every write goes to a folder of its
+own, and a small numbered file in ``_commits`` names the folders that make up
+each table from then on::
 
-    <root>/<table>/g000003/base/part-*.parquet      (written by replace)
-    <root>/<table>/g000003/batch-000017/...          (written by append)
-    <root>/<table>/g000003/load-000001/status=accepted/...   (a checked delivery:
-    <root>/<table>/g000003/load-000001/status=rejected/...    one pass, two parts)
+    <root>/goals/5f0c.../status=accepted/part-*.parquet      (a checked delivery,
+    <root>/goals/5f0c.../status=rejected/part-*.parquet       written in one pass)
+    <root>/player_statistics/9ab1.../part=7/part-*.parquet   (one part of a mart)
+    <root>/_commits/000000012.json
 
-A segment counts once Spark's commit has written its ``_SUCCESS`` marker, and
-readers use every committed segment of the newest generation that has one.
 Hence
 
-* ``replace`` writes a new generation next to the old one: readers see the old
-  rows until the commit and the new rows after it, never a mix, and a failed
-  job leaves the old table readable;
-* ``append`` adds a segment to the current generation; a named segment (a
-  stream's batch id) that is already committed is not written again, so a
-  replayed micro-batch stores nothing twice.
+* tables written in one :meth:`Warehouse.change` turn up together, and a job
+  that fails leaves everything as it was;
+* a table kept in parts is replaced part by part;
+* a stream's batch is recorded in the commit that stores it, so a batch that is
+  run again stores nothing twice;
+* a writer that finds its number taken applies its change to the newer commit.
 
-Every write goes to a folder that does not exist yet (a retried segment gets
-an attempt suffix, an uncommitted generation is skipped by the next number),
-so no write ever deletes files, and a half-written folder is simply ignored.
-
-All file-system calls go through Hadoop's ``FileSystem`` API, so the root may
-be on HDFS, an object store or a local disk. One writer per table is assumed.
-Old generations are kept; nothing here deletes a table's files.
+All file-system calls go through Hadoop's API, so the root may be on HDFS, an
+object store or a local disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import time
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchday import schemas
+from matchday.operators.rows import row_hash
 
-_SUCCESS = "_SUCCESS"
-_BASE_SEGMENT = "base"
-_ATTEMPT = "-attempt"
+_COMMITS = "_commits"
 STATUS = "status"
-ACCEPTED = f"{STATUS}=accepted"
-REJECTED = f"{STATUS}=rejected"
-
+ACCEPTED, REJECTED, WITHDRAWN = "accepted", "rejected", "withdrawn"
+PART = "part"
+#: Parts of a table that is replaced part by part, dealt by a hash of its key.
+PARTS = 16
+#: Data files are merged into files of about this size.
+FILE_BYTES = 256 << 20
 
-# Views by application and root, so that every writer keeps them current.
-_VIEWS: dict[tuple[str, str], dict[str, Callable[[Warehouse], DataFrame]]] = {}
+# Folders written by this process and no longer in use, with the time they were replaced.
+_OUTDATED: dict[str, float] = {}
+_WRITTEN: set[str] = set()
 
 
 class KeyViolation(Exception):
@@ -59,130 +63,229 @@ class TableExists(Exception):
     """A table that must be created fresh is already stored."""
 
 
+def part_of(key: str) -> Column:
+    """The part that holds a key."""
+    return F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
+
+
+def _batch(segment: str) -> tuple[str, int]:
+    """A segment's series and number: batches of a stream are numbered upwards."""
+    series, _, number = segment.rpartition("-")
+    return (series, int(number)) if series and number.isdigit() else (segment, 0)
+
+
+class Change:
+    """Writes to one or more tables that are committed together."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.steps: list[Callable[[dict], None]] = []
+        self.tables: set[str] = set()
+
+    def _step(self, name: str, step: Callable[[dict], None]) -> None:
+        self.tables.add(name)
+        self.steps.append(lambda state: step(state["tables"].setdefault(name, {part: [] for part in (ACCEPTED, REJECTED, WITHDRAWN)})))
+
+    def replace(self, name: str, df: DataFrame, sort_key: str | None = None, part_key: str | None = None, parts: list[int] | None = None) -> DataFrame:
+        """Swap a table's rows for ``df`` and return them as written.
+
+        With ``part_key`` the table is kept in parts, and with ``parts`` only
+        these are replaced; ``df`` must hold no rows of others.
+        """
+        if part_key:
+            df = df.withColumn(PART, part_of(part_key)).repartition(PART)
+        folders = self.warehouse._write(name, df, sort_key, PART if part_key else None)
+        gone = None if parts is None else {f"{PART}={part}" for part in parts}
+
+        def step(table: dict) -> None:
+            kept = [] if gone is None else [f for f in table[ACCEPTED] if f.rsplit("/", 1)[1] not in gone]
+            table.update({ACCEPTED: kept + folders, WITHDRAWN: []})
+
+        self._step(name, step)
+        return self.warehouse._read(folders, schemas.STORED_SCHEMAS.get(name) or df.drop(PART).schema)
+
+    def append(self, name: str, df: DataFrame, segment: str | None = None, split: bool = False) -> dict[str, list[str]]:
+        """Add rows to a table; with ``split``, a ``status`` column tells accepted, rejected and withdrawn rows apart.
+
+        Returns the folders written for each status.
+        """
+        folders = self.warehouse._write(name, df, None, STATUS if split else None)
+        found = {part: [f for f in folders if f.endswith(f"{STATUS}={part}")] for part in (ACCEPTED, REJECTED, WITHDRAWN)} if split else {ACCEPTED: folders}
+        self._step(name, lambda table: table.update({part: table[part] + new for part, new in found.items()}))
+        if segment:
+            series, number = _batch(segment)
+            self.steps.append(lambda state: state["batches"].update({f"{name}|{series}": number}))
+        return found
+
+    def note(self, name: str, value) -> None:
+        """Remember a value, computed from the state of all tables as committed, under a name."""
+        self.steps.append(lambda state: state["notes"].update({name: value(state)}))
+
+
 class Warehouse:
     """The stored base tables, marts, snapshot and quarantine under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._views = _VIEWS.setdefault((spark.sparkContext.applicationId, self.root), {})
 
-    # -- file system -----------------------------------------------------
-    def _hpath(self, path: str):
+    # -- files -------------------------------------------------------------
+    def _at(self, path: str):
         sc = self.spark.sparkContext
-        hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        hpath = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{path}")
         return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
 
-    def _child_dirs(self, path: str) -> list[str]:
-        fs, hpath = self._hpath(path)
-        if not fs.exists(hpath):
-            return []
-        return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
-
-    def _table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _generations(self, name: str) -> list[str]:
-        """Generations in the order of their numbers, however many digits those have."""
-        found = [d for d in self._child_dirs(self._table_dir(name)) if d.startswith("g") and d[1:].isdigit()]
-        return sorted(found, key=lambda generation: int(generation[1:]))
-
-    def _glob_parents(self, pattern: str) -> list[str]:
-        """Names of the folders holding the files that match ``pattern`` (one listing call)."""
-        fs, hpath = self._hpath(pattern)
-        found = fs.globStatus(hpath)
-        return sorted({st.getPath().getParent().getName() for st in found}) if found else []
-
-    def _committed(self, name: str, generation: str) -> list[str]:
-        """Committed segments of a generation, found with one glob for their markers."""
-        gen_dir = f"{self._table_dir(name)}/{generation}"
-        return [f"{gen_dir}/{seg}" for seg in self._glob_parents(f"{gen_dir}/*/{_SUCCESS}")]
-
-    def _current(self, name: str) -> tuple[str, list[str]] | None:
-        for generation in reversed(self._generations(name)):
-            segments = self._committed(name, generation)
-            if segments:
-                return generation, segments
-        return None
-
-    def _data_paths(self, segments: list[str], part: str) -> list[str]:
-        """Data folders of ``segments``: the ``part`` of a split segment, or a whole plain one."""
-        if not segments:
-            return []
-        gen_dir = segments[0].rsplit("/", 1)[0]
-        fs, hpath = self._hpath(f"{gen_dir}/*/{STATUS}=*")
-        split: dict[str, set[str]] = {}
-        for st in fs.globStatus(hpath) or []:
-            split.setdefault(st.getPath().getParent().getName(), set()).add(st.getPath().getName())
-        paths = []
-        for seg in segments:
-            parts = split.get(seg.rsplit("/", 1)[1])
-            if parts is not None:
-                if part in parts:
-                    paths.append(f"{seg}/{part}")
-            elif part == ACCEPTED:
-                paths.append(seg)
-        return paths
-
-    # -- reading ---------------------------------------------------------
+    def _names(self, folder: str) -> list[str]:
+        fs, hpath = self._at(folder)
+        return sorted(st.getPath().getName() for st in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+    def data_files(self, name: str) -> list[tuple[str, int]]:
+        """Path and size of all data files kept for a table, outdated copies included."""
+        found = []
+        for pattern in (f"{name}/*/part-*", f"{name}/*/*/part-*"):
+            fs, hpath = self._at(pattern)
+            found += [(st.getPath().toString(), st.getLen()) for st in fs.globStatus(hpath) or [] if st.isFile()]
+        return found
+
+    def _newest(self) -> tuple[int, dict]:
+        """Number and content of the newest commit."""
+        numbers = [int(name[:-5]) for name in self._names(_COMMITS) if name.endswith(".json") and name[:-5].isdigit()]
+        if not numbers:
+            return 0, {"tables": {}, "batches": {}, "views": {}, "notes": {}}
+        name = next(n for n in self._names(_COMMITS) if n.endswith(".json") and n[:-5].isdigit() and int(n[:-5]) == max(numbers))
+        fs, hpath = self._at(f"{_COMMITS}/{name}")
+        stream = fs.open(hpath)
+        try:
+            return max(numbers), json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _committed(self, number: int, state: dict) -> bool:
+        """Write a commit under its number, unless another writer has taken it."""
+        sc = self.spark.sparkContext
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        fs, draft = self._at(f"{_COMMITS}/.{uuid.uuid4().hex}")
+        stream = fs.create(draft, False)
+        stream.write(json.dumps(state).encode())
+        stream.close()
+        _, final = self._at(f"{_COMMITS}/{number:09d}.json")
+        options = sc._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.NONE
+        try:
+            hadoop.FileContext.getFileContext(fs.makeQualified(final).toUri(), sc._jsc.hadoopConfiguration()).rename(fs.makeQualified(draft), fs.makeQualified(final), options)
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in str(error.java_exception):
+                raise
+            fs.delete(draft, False)
+            return False
+        return True
+
+    def _write(self, name: str, df: DataFrame, sort_key: str | None, by: str | None) -> list[str]:
+        """Write rows to a new folder; returns the folders that hold files, one for each value of ``by``."""
+        folder = f"{name}/{uuid.uuid4().hex}"
+        if name in schemas.BASE_TABLES and schemas.ROW_HASH not in df.columns:
+            df = df.withColumn(schemas.ROW_HASH, row_hash(schemas.STORED_SCHEMAS[name].fieldNames()))
+        writer = (df.sortWithinPartitions(*filter(None, [by, sort_key])) if sort_key else df).write.mode("errorifexists")
+        if sort_key:  # lets a lookup by key skip row groups
+            writer = writer.option(f"parquet.bloom.filter.enabled#{sort_key}", "true")
+        (writer.partitionBy(by) if by else writer).parquet(f"{self.root}/{folder}")
+        _WRITTEN.add(f"{self.root}/{folder}")
+        return [f"{folder}/{child}" for child in self._names(folder) if child.startswith(f"{by}=")] if by else [folder]
+
+    # -- changes -----------------------------------------------------------
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Writes within the block are committed together at its end; an error leaves every table as it was."""
+        change = Change(self)
+        yield change
+        self._commit(change.steps, change.tables)
+
+    def _commit(self, steps: list[Callable[[dict], None]], tables: set[str]) -> None:
+        while True:
+            number, state = self._newest()
+            before = _folders(state)
+            for step in steps:
+                step(state)
+            for view in state["views"].values():
+                if view["table"] in tables and view["table"] in state["tables"] or "rows" not in view and view["table"] in state["tables"]:
+                    module, function = view["report"].split(":")
+                    report = getattr(import_module(module), function)(self._scan(state, view["table"]))
+                    view["rows"] = self._write("_views", report, None, None)[0]
+                    view["changed"] = number + 1
+            if self._committed(number + 1, state):
+                break
+        now = time.time()
+        _OUTDATED.update({f"{self.root}/{folder}": now for folder in before - _folders(state)})
+        self._point_views(state, number + 1)
+
+    # -- reading -----------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return self._current(name) is not None
+        return name in self._newest()[1]["tables"]
 
-    def _read(self, paths: list[str], schema) -> DataFrame:
-        if not paths:
+    def _read(self, folders: list[str], schema: T.StructType | None) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*[f"{self.root}/{folder}" for folder in folders])
 
-    def scan(self, name: str) -> DataFrame:
-        """All rows of the stored table ``name`` as of now."""
-        current = self._current(name)
-        if current is None:
+    def _stored(self, state: dict, name: str) -> dict[str, list[str]]:
+        if name not in state["tables"]:
             raise FileNotFoundError(f"table {name!r} is not stored under {self.root}")
-        paths = self._data_paths(current[1], ACCEPTED)
-        schema = schemas.STORED_SCHEMAS.get(name)
-        if schema is None:
-            return self.spark.read.parquet(*paths)
-        return self._read(paths, schema)
+        return state["tables"][name]
 
-    def scan_rejected(self, name: str) -> DataFrame:
-        """Rows of checked deliveries of ``name`` that were set aside, with the reason."""
-        schema = T.StructType(list(schemas.STORED_SCHEMAS[name].fields) + list(schemas.REJECT_FIELDS))
-        current = self._current(name)
-        paths = self._data_paths(current[1], REJECTED) if current else []
-        return self._read(paths, schema)
+    def _scan(self, state: dict, name: str, parts: list[int] | None = None, hidden: bool = False) -> DataFrame:
+        table = self._stored(state, name)
+        schema = schemas.STORED_SCHEMAS.get(name)
+        if hidden:
+            schema = T.StructType([*schema.fields, T.StructField(schemas.ROW_HASH, T.LongType())])
+        wanted = None if parts is None else {f"{PART}={part}" for part in parts}
+        rows = self._read([f for f in table[ACCEPTED] if wanted is None or f.rsplit("/", 1)[1] in wanted], schema)
+        if table[WITHDRAWN]:
+            key = schemas.KEYS[name]
+            rows = rows.join(self._read(table[WITHDRAWN], T.StructType([schema[key]])).distinct(), key, "left_anti")
+        return rows
+
+    def scan(self, name: str, parts: list[int] | None = None) -> DataFrame:
+        """All rows of the stored table ``name`` as of now, or those of some of its parts."""
+        return self._scan(self._newest()[1], name, parts)
+
+    def scan_together(self, *names: str) -> list[DataFrame]:
+        """Several tables as of the same commit."""
+        state = self._newest()[1]
+        return [self._scan(state, name) for name in names]
+
+    def scan_rejected(self, name: str, hidden: bool = False) -> DataFrame:
+        """Rows of checked deliveries of ``name`` that were set aside, with the reason.
+
+        A row that was accepted, or only lacked a parent, until another row came
+        with its key counts as a conflict like all rows of that key.
+        """
+        extra = [T.StructField(schemas.ROW_HASH, T.LongType())] if hidden else []
+        schema = T.StructType([*schemas.STORED_SCHEMAS[name].fields, *schemas.REJECT_FIELDS, *extra])
+        table = self._newest()[1]["tables"].get(name, {REJECTED: [], WITHDRAWN: []})
+        rejected = self._read(table[REJECTED], schema)
+        if not table[WITHDRAWN]:
+            return rejected
+        key, withdrawn = schemas.KEYS[name], self._read(table[WITHDRAWN], schema)
+        outdated = F.col("reason") == schemas.MISSING_PARENT
+        still = rejected.where(outdated).join(withdrawn.select(key).distinct(), key, "left_anti").select(*rejected.columns)
+        return rejected.where(~outdated).unionByName(still).unionByName(withdrawn)
+
+    def history(self, name: str, among: Column) -> DataFrame:
+        """Stored and set-aside rows that meet a condition, with their hash and, if set aside, the reason."""
+        stored = self._scan(self._newest()[1], name, hidden=True).where(among)
+        return stored.unionByName(self.scan_rejected(name, hidden=True).where(among), allowMissingColumns=True)
 
     def has_segment(self, name: str, segment: str) -> bool:
-        """Whether a segment named ``segment`` (any attempt) was ever committed.
+        """Whether a segment of this name, or a later batch of its stream, was ever stored.
 
-        All generations count: rows that were stored and later deleted do not
-        come back when their batch is replayed.
+        Rows that were stored and later deleted do not come back when their
+        batch is run again.
         """
-        names = self._glob_parents(f"{self._table_dir(name)}/g*/{segment}*/{_SUCCESS}")
-        return any(n == segment or n.startswith(f"{segment}{_ATTEMPT}") for n in names)
-
-    def _fresh_segment(self, gen_dir: str, segment: str) -> str:
-        """``segment``, or ``segment`` with the first unused attempt suffix."""
-        taken = set(self._child_dirs(gen_dir))
-        if segment not in taken:
-            return segment
-        attempt = 2
-        while f"{segment}{_ATTEMPT}{attempt}" in taken:
-            attempt += 1
-        return f"{segment}{_ATTEMPT}{attempt}"
-
-    # -- writing ---------------------------------------------------------
-    def _write(self, df: DataFrame, path: str, sort_key: str | None, split: bool = False) -> None:
-        out = df.sortWithinPartitions(sort_key) if sort_key else df
-        writer = out.write.mode("errorifexists")
-        if split:
-            writer = writer.partitionBy(STATUS)
-        writer.parquet(path)
-
-    def _next_generation(self, name: str) -> str:
-        gens = self._generations(name)
-        last = int(gens[-1][1:]) if gens else 0
-        return f"g{last + 1:06d}"
+        series, number = _batch(segment)
+        return self._newest()[1]["batches"].get(f"{name}|{series}", -1) >= number
 
+    # -- writing -----------------------------------------------------------
     def materialize(self, name: str, df: DataFrame, sort_key: str | None = None) -> DataFrame:
         """Store a query result as a new table; fails if the table exists."""
         if self.exists(name):
@@ -191,50 +294,26 @@ class Warehouse:
 
     def replace(self, name: str, df: DataFrame, sort_key: str | None = None) -> DataFrame:
         """Swap the whole table for ``df`` in one commit and return the new rows."""
-        generation = self._next_generation(name)
-        self._write(df, f"{self._table_dir(name)}/{generation}/{_BASE_SEGMENT}", sort_key)
-        self.refresh_views()
-        return self.scan(name)
-
-    def append(
-        self,
-        name: str,
-        df: DataFrame,
-        segment: str | None = None,
-        key: str | None = None,
-        split: bool = False,
-    ) -> bool:
-        """Add ``df`` to the table as one committed segment.
+        with self.change() as change:
+            rows = change.replace(name, df, sort_key)
+        return rows
+
+    def append(self, name: str, df: DataFrame, segment: str | None = None, key: str | None = None, split: bool = False) -> bool:
+        """Add ``df`` to the table as one commit.
 
         With ``key``, the batch is first checked: a key that is NULL, held by
         two different rows of the batch or already stored, or a foreign key
         whose parent isn't stored, raises :class:`KeyViolation` and nothing is
-        written. With ``split``, ``df`` carries a ``status``
-        column (``accepted`` or ``rejected``) and both parts are written in
-        one pass; the table holds the accepted part. A named ``segment``
-        already committed is skipped and ``False`` is returned.
+        written. With ``split``, ``df`` carries a ``status`` column and all
+        parts are written in one pass; the table holds the accepted part. A
+        named ``segment`` already stored is skipped and ``False`` is returned.
         """
-        current = self._current(name)
         if segment is not None and self.has_segment(name, segment):
             return False
         if key is not None:
             self.check_new_keys(name, df, key)
-        if current is None:
-            generation = self._next_generation(name)
-        else:
-            generation = current[0]
-        gen_dir = f"{self._table_dir(name)}/{generation}"
-        if segment is not None:
-            segment = self._fresh_segment(gen_dir, segment)
-        if segment is None:
-            taken = set(self._child_dirs(gen_dir))
-            n = len(taken)
-            prefix = "load" if split else "append"
-            while f"{prefix}-{n:06d}" in taken:
-                n += 1
-            segment = f"{prefix}-{n:06d}"
-        self._write(df, f"{gen_dir}/{segment}", None, split)
-        self.refresh_views()
+        with self.change() as change:
+            change.append(name, df, segment, split)
         return True
 
     def check_new_keys(self, name: str, df: DataFrame, key: str) -> None:
@@ -257,8 +336,8 @@ class Warehouse:
 
     def delete_where(self, name: str, condition) -> DataFrame:
         """Remove rows where ``condition`` is true; rows where it is NULL stay."""
-        kept = self.scan(name).filter(~F.coalesce(condition, F.lit(False)))
-        return self.replace(name, kept)
+        rows = self._scan(self._newest()[1], name, hidden=name in schemas.BASE_TABLES)
+        return self.replace(name, rows.filter(~F.coalesce(condition, F.lit(False))))
 
     def retype_column(self, name: str, column: str, dtype) -> DataFrame:
         """Rewrite the table with ``column`` cast to ``dtype``."""
@@ -271,21 +350,82 @@ class Warehouse:
             empty = self.spark.createDataFrame([], schemas.STORED_SCHEMAS[name])
             self.materialize(name, empty)
 
-    # -- views -----------------------------------------------------------
-    def register_view(self, view: str, build: Callable[[Warehouse], DataFrame]) -> DataFrame:
-        """Register ``view`` and keep it pointing at the current tables.
+    # -- housekeeping --------------------------------------------------------
+    def merge_files(self, name: str) -> bool:
+        """Merge a table's small files; returns whether there was anything to merge.
+
+        Tables kept in parts have one file a part already.
+        """
+        table = self._stored(self._newest()[1], name)
+        if any(f"/{PART}=" in folder for folder in table[ACCEPTED]):
+            return False
+        sizes = dict(self.data_files(name))
+        used = {part: [size for path, size in sizes.items() if any(f"/{folder}/" in path for folder in table[part])] for part in table}
+        needed = {part: max(1, -(-sum(own) // FILE_BYTES)) for part, own in used.items()}
+        if not table[WITHDRAWN] and all(len(own) <= needed[part] for part, own in used.items()):
+            return False
+        rows = self._scan(self._newest()[1], name, hidden=name in schemas.BASE_TABLES)
+        folders = {ACCEPTED: self._write(name, rows.coalesce(needed[ACCEPTED]), None, None), REJECTED: [], WITHDRAWN: []}
+        if table[REJECTED] or table[WITHDRAWN]:
+            rejected = self.scan_rejected(name, hidden=True).coalesce(needed[REJECTED] + needed[WITHDRAWN] - 1)
+            folders[REJECTED] = self._write(name, rejected, None, None)
+
+        def step(state: dict) -> None:
+            # What other writers added meanwhile stays as it is.
+            own = state["tables"][name]
+            if any(set(table[part]) - set(own[part]) for part in table):
+                raise RuntimeError(f"{name} was replaced while its files were merged; nothing was changed")
+            for part in table:
+                own[part] = folders[part] + [f for f in own[part] if f not in table[part]]
+            for note, value in list(state["notes"].items()):
+                if value == table[ACCEPTED] + table[WITHDRAWN]:
+                    state["notes"][note] = own[ACCEPTED] + own[WITHDRAWN]
+
+        self._commit([step], set())
+        return True
+
+    def remove_outdated(self, keep_seconds: float) -> int:
+        """Remove folders that were replaced longer ago than ``keep_seconds``, so that running readers can finish.
 
-        Writes by any ``Warehouse`` of this root in the application are followed.
-        After a write by another application, call :meth:`refresh_views`.
+        Only folders that this process wrote are removed. Returns their number.
         """
-        self._views[view] = build
-        self.refresh_views()
+        limit, removed = time.time() - keep_seconds, 0
+        for folder, since in list(_OUTDATED.items()):
+            if folder.startswith(f"{self.root}/") and since <= limit:
+                whole = "/".join(folder.split("/")[: self.root.count("/") + 3])
+                if whole in _WRITTEN:
+                    fs, hpath = self._at(folder[len(self.root) + 1 :])
+                    removed += fs.delete(hpath, True)
+                del _OUTDATED[folder]
+        return removed
+
+    # -- views ---------------------------------------------------------------
+    def register_view(self, view: str, table: str, report: Callable[[DataFrame], DataFrame], order: str | None = None) -> DataFrame:
+        """Create a view of a report on a stored table that stays current whoever writes to the table.
+
+        The report's rows are stored in the same commit as each change of the
+        table, and the view is one of the session catalog: other sessions see
+        it too, and other applications if they share the catalog. ``report``
+        must be a function of a module, so that other writers can import it.
+        """
+        if "<" in report.__qualname__:
+            raise ValueError("the report of a view must be a function that other writers can import")
+        named = {"table": table, "report": f"{report.__module__}:{report.__qualname__}", "order": order}
+        self._commit([lambda state: state["views"].update({view: dict(named)})], set())
         return self.spark.table(view)
 
     def refresh_views(self) -> None:
-        for view, build in list(self._views.items()):
-            try:
-                df = build(self)
-            except FileNotFoundError:
-                continue
-            df.createOrReplaceTempView(view)
+        """Point the catalog's views at the newest rows, for a catalog that other writers don't share."""
+        self._point_views(self._newest()[1])
+
+    def _point_views(self, state: dict, changed: int | None = None) -> None:
+        for name, view in state["views"].items():
+            if "rows" in view and changed in (None, view["changed"]):
+                order = f" ORDER BY {view['order']}" if view["order"] else ""
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{self.root}/{view['rows']}`{order}")
+
+
+def _folders(state: dict) -> set[str]:
+    """All folders that a commit names."""
+    rows = {folder for table in state["tables"].values() for part in table.values() for folder in part}
+    return rows | {view["rows"] for view in state["views"].values() if "rows" in view}

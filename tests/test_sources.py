@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchday.plans import marts
 from matchday.sources.conform import conform, typed
 from matchday.sources.delimited import read_delivery
-from matchday.sources.warehouse import KeyViolation, TableExists, Warehouse
+from matchday.sources.warehouse import KeyViolation, TableExists, Warehouse, part_of
 
 # Made-up rows imitating the delivered files: CRLF ends, no final newline,
 # final_round in 7th place, an unquoted comma, an apostrophe, a bad year.
@@ -136,7 +136,7 @@ def test_retried_segment_and_retyped_column(spark, tmp_path):
     rows = spark.createDataFrame([("t1", "A", "AAA", "X")], "team_id string, team_name string, team_code string, confederation string")
     wh.materialize("teams", rows.limit(0))
     # A half-written folder left by an earlier attempt is ignored, not deleted.
-    leftover = tmp_path / "wh" / "teams" / "g000001" / "batch-000000003"
+    leftover = tmp_path / "wh" / "teams" / "5f0c"
     leftover.mkdir(parents=True)
     (leftover / "part-0.parquet").write_bytes(b"not parquet, made up for the test")
     assert not wh.has_segment("teams", "batch-000000003")
@@ -151,12 +151,13 @@ def test_retried_segment_and_retyped_column(spark, tmp_path):
     assert sorted(r.seats for r in retyped.collect()) == [8, 70]
 
 
-def test_generations_follow_their_numbers(spark, tmp_path):
+def test_commits_follow_their_numbers(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.replace("numbers", spark.range(1))
-    (tmp_path / "wh" / "numbers" / "g000001").rename(tmp_path / "wh" / "numbers" / "g999999")
+    (tmp_path / "wh" / "_commits" / "000000001.json").rename(tmp_path / "wh" / "_commits" / "999999999.json")
     for size in (2, 3):
         assert wh.replace("numbers", spark.range(size)).count() == size
+        assert wh.scan("numbers").count() == size
 
 
 def test_files_are_bound_by_their_own_headers(spark, tmp_path):
@@ -181,13 +182,93 @@ def test_appends_refuse_missing_keys_and_parents(spark, tmp_path):
     assert wh.scan("goals").count() == 1
 
 
-def test_views_follow_every_writer(spark, tmp_path):
+def doubled(numbers):
+    """The report of the next test."""
+    return numbers.select((F.col("id") * 2).alias("twice"))
+
+
+def test_views_follow_every_writer_in_every_session(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.materialize("numbers", spark.range(1))
-    view = wh.register_view("numbers_view", lambda w: w.scan("numbers"))
-    assert view.count() == 1
-    Warehouse(spark, str(tmp_path / "wh")).replace("numbers", spark.range(2))
-    assert spark.table("numbers_view").count() == 2
+    assert wh.register_view("numbers_view", "numbers", doubled, "twice DESC").count() == 1
+    other = spark.newSession()
+    assert other.table("numbers_view").count() == 1
+    Warehouse(other, str(tmp_path / "wh")).replace("numbers", other.range(3))
+    for session in (spark, other):
+        assert [r.twice for r in session.table("numbers_view").collect()] == [4, 2, 0]
+    with pytest.raises(ValueError):
+        wh.register_view("numbers_view", "numbers", lambda numbers: numbers)
+    # an application with a catalog of its own points its views at the newest rows itself
+    spark.sql("DROP VIEW numbers_view")
+    Warehouse(spark, str(tmp_path / "wh")).refresh_views()
+    assert spark.table("numbers_view").count() == 3
+
+
+def test_tables_of_one_change_turn_up_together(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.materialize("numbers", spark.range(1))
+    with pytest.raises(RuntimeError), wh.change() as change:
+        change.replace("numbers", spark.range(5))
+        change.replace("others", spark.range(5))
+        assert wh.scan("numbers").count() == 1
+        raise RuntimeError("made-up failure for the test")
+    assert wh.scan("numbers").count() == 1 and not wh.exists("others")
+    with wh.change() as change:
+        change.replace("numbers", spark.range(2))
+        change.replace("others", spark.range(2))
+        Warehouse(spark, wh.root).replace("more", spark.range(7))  # another writer takes the next number
+    assert [df.count() for df in wh.scan_together("numbers", "others", "more")] == [2, 2, 7]
+
+
+def test_only_touched_parts_are_rewritten(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with wh.change() as change:
+        change.replace("numbers", spark.range(500), "id", part_key="id")
+    before = set(wh.scan("numbers").inputFiles())
+    part = spark.range(1).select(part_of("id")).first()[0]
+    with wh.change() as change:
+        change.replace("numbers", wh.scan("numbers", [part]).where("id <> 0"), "id", part_key="id", parts=[part])
+    after = set(wh.scan("numbers").inputFiles())
+    assert sorted(r.id for r in wh.scan("numbers").collect()) == list(range(1, 500))
+    assert len(before - after) == len(after - before) == 1 and len(before & after) == len(before) - 1
+
+
+def test_outdated_copies_go_and_small_files_merge(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for n in range(6):
+        wh.append("numbers", spark.range(n, n + 1).coalesce(1))
+    reader = wh.scan("numbers")
+    assert wh.merge_files("numbers") and not wh.merge_files("numbers")
+    assert wh.remove_outdated(3600) == 0 and reader.count() == 6
+    assert len(wh.data_files("numbers")) == 7
+    assert wh.remove_outdated(0) == 6 and wh.remove_outdated(0) == 0
+    assert len(wh.data_files("numbers")) == 1 and sorted(r.id for r in wh.scan("numbers").collect()) == list(range(6))
+    # folders that another process wrote are left alone
+    from matchday.sources import warehouse
+
+    wh.replace("numbers", spark.range(1).coalesce(1))
+    warehouse._WRITTEN.clear()
+    assert wh.remove_outdated(0) == 0 and len(wh.data_files("numbers")) == 2
+
+
+def test_lines_with_missing_or_surplus_fields_are_set_aside(spark, tmp_path):
+    from matchday.plans import loading
+
+    folder = tmp_path / "edited"
+    folder.mkdir()
+    # made-up lines as a person might leave them
+    (folder / "a.csv").write_text('team_id;team_name;team_code;confederation_name\nT-1;Kelland;KEL;\nT-2;Kel;land;KEL;North\n\nT-3;Tesse\nT-3;Tesse\nT-4;"Quo;QUO;North\nT-5;Odd;ELEVEN-LONG;North\n')
+    (folder / "b.csv").write_text("team_name;team_code;confederation_name;team_id\r\nKelland;KEL;;T-1\r\nQuillon;QUI;North;T-6; \r\n")
+    with pytest.raises(Exception, match="too_many_fields|too_few_fields"):
+        read_delivery(spark, str(folder), "teams").collect()
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    stored = loading.load_table(wh, "teams", read_delivery(spark, str(folder), "teams", with_lines=True))
+    assert sorted(map(tuple, stored.collect())) == [("T-1", "Kelland", "KEL", ""), ("T-4", '"Quo', "QUO", "North")]
+    assert sorted((r.line, r.reason) for r in wh.scan_rejected("teams").collect()) == [
+        ("Quillon;QUI;North;T-6; ", "too_many_fields"), ("T-2;Kel;land;KEL;North", "too_many_fields"), ("T-3;Tesse", "too_few_fields"), ("T-5;Odd;ELEVEN-LONG;North", "too_long")]
+    quoted = _write('team_id;team_name;team_code;confederation_name\nT-7;"Kel;land ""K""";KEL;\nT-8;"a;b";c\n')
+    rows = read_delivery(spark, quoted, "teams", quoted=True, with_lines=True).collect()
+    assert [tuple(r) for r in rows] == [("T-7", 'Kel;land "K"', "KEL", None, 'T-7;"Kel;land ""K""";KEL;', None), (None, None, None, None, 'T-8;"a;b";c', "too_few_fields")]
 
 
 def test_delimited_files_load_into_the_warehouse(spark, tmp_path):
