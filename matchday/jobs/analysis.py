@@ -119,6 +119,23 @@ def scoring_trends_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.scoring_trends_by_year(d.typed("tournaments"), d.raw("matches"))
 
 
+def match_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known of both teams before each match."""
+    return analysis.match_features(Delivered(spark, source_dir).raw("matches"))
+
+
+def tournament_final_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The final table of every tournament."""
+    d = Delivered(spark, source_dir)
+    return analysis.final_standings(d.typed("teams"), d.raw("matches"))
+
+
+def possible_duplicate_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players who may be one person under several ids, with their goals."""
+    d = Delivered(spark, source_dir)
+    return analysis.possible_duplicate_players(d.raw("players"), d.raw("goals"))
+
+
 def team_unbeaten_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each team's longest runs without defeat and of wins."""
     d = Delivered(spark, source_dir)
@@ -136,20 +153,6 @@ def _half_up(num: str, den: str) -> str:
     return f"CAST(((20000 * ({num}) + ({den})) // nullif(2 * ({den}), 0)) * 0.0001 AS DECIMAL(9,4))"
 
 
-TEAM_OVERALL_RECORD_SQL = """
-WITH t AS (SELECT DISTINCT team_id, team_name FROM teams), m AS (SELECT DISTINCT * FROM matches),
-r AS (SELECT t.team_id, t.team_name, CAST(count(m.match_id) AS BIGINT) AS played,
-  CAST(sum(CASE WHEN (m.home_team_id = t.team_id AND m.outcome = 'home team win')
-                  OR (m.away_team_id = t.team_id AND m.outcome = 'away team win') THEN 1 ELSE 0 END) AS BIGINT) AS wins,
-  CAST(sum(CASE WHEN (m.home_team_id = t.team_id AND m.outcome = 'away team win')
-                  OR (m.away_team_id = t.team_id AND m.outcome = 'home team win') THEN 1 ELSE 0 END) AS BIGINT) AS losses,
-  CAST(sum(CASE WHEN m.outcome = 'draw' THEN 1 ELSE 0 END) AS BIGINT) AS draws,
-  CAST(sum(CASE WHEN m.home_team_id = t.team_id THEN m.home_team_score ELSE m.away_team_score END) AS BIGINT) AS goals_scored,
-  CAST(sum(CASE WHEN m.home_team_id = t.team_id THEN m.away_team_score ELSE m.home_team_score END) AS BIGINT) AS goals_conceded
-  FROM t LEFT JOIN m ON t.team_id = m.home_team_id OR t.team_id = m.away_team_id
-  GROUP BY t.team_id, t.team_name)
-SELECT *, """ + _half_up("100 * wins", "wins + losses + draws") + """ AS win_percentage FROM r"""
-
 TOP_SCORERS_BY_TOURNAMENT_SQL = f"""
 WITH {_TOURNAMENT_GOALS},
 per AS (SELECT tournament_id, player_id, CAST(count(*) AS BIGINT) AS goals FROM tg

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday import schemas
 from matchday.jobs.common import Delivered, fresh_warehouse
 from matchday.plans import loading, quality, refresh
+from matchday.plans.maintenance import MART_TABLES
 from matchday.sources.delimited import read_delivery
 from matchday.sources.warehouse import Warehouse
 
-MART_TABLES = ("player_statistics", "team_performance", "tournament_summary")
 
 
 def _load(spark: SparkSession, source_dir: str, upto: str) -> Warehouse:
@@ -98,6 +100,18 @@ def load_delivered_files(spark: SparkSession, paths: dict[str, str], quoted: boo
     return quality.column_profile({table: loading.load_table(wh, table, read_delivery(spark, path, table, quoted)) for table, path in paths.items()})
 
 
+def import_edited_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Import hand-edited files into a fresh warehouse and list the rejected lines.
+
+    ``paths`` names the file, folder or pattern of each table. Returns
+    table_name, line (its whole text) and reason.
+    """
+    wh = fresh_warehouse(spark)
+    for table, path in paths.items():
+        loading.load_table(wh, table, read_delivery(spark, path, table, with_lines=True))
+    return reduce(DataFrame.union, [wh.scan_rejected(table).select(F.lit(table).alias("table_name"), "line", "reason") for table in paths])
+
+
 #: The figure that sums up each report view.
 VIEW_TOTALS = {"top_scorers": "total_goals", "team_win_rate": "wins", "tournament_overview": "total_matches", "confederation_performance": "total_wins"}
 

@@ -18,7 +18,8 @@ from matchday.functions.numbers import percentage_half_up, ratio_half_up
 from matchday.operators.rows import distinct_clustered
 from matchday.operators.running import prior_totals
 from matchday.operators.sides import result_sums, team_sides
-from matchday.schemas import AWAY_WIN, DRAW, HOME_WIN
+from matchday.plans.marts import player_goal_counts
+from matchday.schemas import AWAY_WIN, DRAW, HOME_WIN, NAME_PLACEHOLDER
 
 
 def distinct_matches(matches: DataFrame, *columns: str) -> DataFrame:
@@ -490,3 +491,82 @@ def upcoming_field_preview(tournaments: DataFrame, entrants: DataFrame, teams: D
         "tournament_id", "team_id", "team_name", F.coalesce("titles", F.lit(0).cast("long")).alias("titles"),
         "played", "win_percentage", F.rank().over(best_first).alias("field_rank"),
     )
+
+
+def match_features(matches: DataFrame) -> DataFrame:
+    """For every match between two teams, what was known of both before its day.
+
+    Teams and pairs of teams are summed up by day first, so the running totals
+    run over days, of which even the busiest team has only so many.
+    """
+    m = (
+        matches.where(F.col("match_date").isNotNull() & (F.col("home_team_id") != F.col("away_team_id")))
+        .select("match_id", "match_date", "home_team_id", "away_team_id", "home_team_score", "away_team_score", "outcome").distinct()
+    )
+    sides = team_sides(m, "match_date", "home_team_id", "away_team_id")
+    zero = F.lit(0).cast("long")
+
+    def before(days: DataFrame, keys: list[str], **sums: str) -> DataFrame:
+        earlier = Window.partitionBy(*keys).orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
+        return days.select(
+            *keys, "match_date", F.date_diff("match_date", F.max("match_date").over(earlier)).alias("rest_days"),
+            *[F.coalesce(F.sum(column).over(earlier), zero).alias(name) for name, column in sums.items()],
+        )
+
+    days = sides.groupBy("team_id", "match_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("win").alias("win"), F.sum("draw").alias("draw"), F.sum("difference").alias("difference")
+    )
+    form = before(days, ["team_id"], played="n", wins="win", draws="draw", goal_difference="difference")
+    rival = F.when(F.col("team_id") == F.col("home_team_id"), F.col("away_team_id")).otherwise(F.col("home_team_id"))
+    met = sides.groupBy("team_id", rival.alias("rival_id"), "match_date").agg(F.count(F.lit(1)).alias("n"), F.sum("win").alias("win"))
+    meetings = before(met, ["team_id", "rival_id"], meetings="n", home_meeting_wins="win").drop("rest_days")
+    meetings = meetings.withColumnsRenamed({"team_id": "home_team_id", "rival_id": "away_team_id"})
+    columns = ["played", "wins", "draws", "goal_difference", "rest_days"]
+    for side in ("home", "away"):
+        own = form.select(F.col("team_id").alias(f"{side}_team_id"), "match_date", *[F.col(c).alias(f"{side}_{c}") for c in columns])
+        m = m.join(own, [f"{side}_team_id", "match_date"])
+    return m.join(meetings, ["home_team_id", "away_team_id", "match_date"]).select(
+        "match_id", "match_date", "home_team_id", "away_team_id", *[f"home_{c}" for c in columns], *[f"away_{c}" for c in columns],
+        "meetings", "home_meeting_wins", "outcome",
+    )
+
+
+def final_standings(teams: DataFrame, matches: DataFrame) -> DataFrame:
+    """All teams of every tournament in order of how far they got, then of their results.
+
+    Finalists and semi-finalists who played for third place are told apart by
+    the matches they won at that stage. Teams that are equal in everything
+    share a place.
+    """
+    m = matches.where(F.col("tournament_id").isNotNull()).select(
+        "match_id", "tournament_id", "stage", "home_team_id", "away_team_id", "home_team_score", "away_team_score", "outcome"
+    ).distinct()
+    sides = team_sides(m, "tournament_id", "stage")
+    stage = F.lower(F.trim("stage"))
+    results = sides.groupBy("team_id", "tournament_id").agg(
+        *result_sums(), *[F.sum(F.when(stage == name, F.col("win"))).alias(name) for name in STAGES[-2:]]
+    )
+    decided = F.coalesce(*[F.when(F.col("deepest_stage") == name, F.coalesce(F.col(f"`{name}`"), F.lit(0))) for name in STAGES[-2:]], F.lit(0))
+    points = 3 * F.col("wins") + F.col("draws")
+    order = [F.desc_nulls_last("_depth"), F.desc("_decided"), F.desc("points"), F.desc_nulls_last("goal_difference"), F.desc_nulls_last("goals_scored")]
+    return (
+        team_tournament_progress(teams, m).join(results, ["team_id", "tournament_id"])
+        .withColumns({"points": points, "_decided": decided, "_depth": F.nullif(F.array_position(F.array(*map(F.lit, STAGES)), F.col("deepest_stage")), F.lit(0))})
+        .withColumn("standing", F.rank().over(Window.partitionBy("tournament_id").orderBy(*order)))
+        .select("tournament_id", "team_id", "standing", "team_name", "deepest_stage", "points", "goal_difference", "goals_scored")
+    )
+
+
+def possible_duplicate_players(players: DataFrame, goals: DataFrame) -> DataFrame:
+    """Players whose names agree in their plain letters, with the goals of each and of all together.
+
+    Delivered names have often lost spaces, punctuation and accented letters,
+    so only the letters A to Z are compared, in any case.
+    """
+    given = F.when(F.lower("given_name") == NAME_PLACEHOLDER, "").otherwise(F.coalesce("given_name", F.lit("")))
+    letters = F.lower(F.regexp_replace(F.concat(given, F.coalesce("family_name", F.lit(""))), "[^A-Za-z]", ""))
+    named = players.select("player_id", letters.alias("name_key")).distinct().where("name_key <> ''")
+    totals = player_goal_counts(goals).select("player_id", F.col("total_goals").alias("own"))
+    scored = named.join(totals, "player_id", "left").withColumn("total_goals", F.coalesce("own", F.lit(0).cast("long")))
+    shared = scored.groupBy("name_key").agg(F.count(F.lit(1)).alias("players"), F.sum("total_goals").alias("shared_goals")).where("players > 1")
+    return scored.join(shared, "name_key").select("player_id", "name_key", "players", "total_goals", "shared_goals")

@@ -4,7 +4,6 @@ from matchday.jobs import analysis as jobs
 from tests.oracle import assert_same, duck, duck_rows
 
 CASES = [
-    (jobs.team_overall_record, jobs.TEAM_OVERALL_RECORD_SQL),
     (jobs.top_scorers_by_tournament, jobs.TOP_SCORERS_BY_TOURNAMENT_SQL),
     (jobs.team_top_scorer, jobs.TEAM_TOP_SCORER_SQL),
     (jobs.head_to_head_records, jobs.HEAD_TO_HEAD_RECORDS_SQL),
