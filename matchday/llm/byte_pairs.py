@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import re
 from collections.abc import Callable
 from itertools import chain
@@ -29,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 LEAF_CHARS = 8192
 WINDOW_CHARS = 64
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 100_000
 REMEMBERED_CHARS = 48
 
 _WORD_END = re.compile(r"(?<=\w) ")
@@ -164,9 +165,18 @@ class BytePairs:
             codec = _codec(ranks.value, pattern)
             return pa.array([codec.decode(np.asarray(ids.values)) if ids.is_valid else None for ids in lists], pa.binary())
 
+        def both(texts: pa.Array) -> pa.Array:
+            codec = _codec(ranks.value, pattern)
+            ids, digests = [], []
+            for text in texts:
+                ids.append(codec.encode(text.as_py() or ""))
+                digests.append(hashlib.sha256(codec.decode(ids[-1])).hexdigest())
+            return pa.StructArray.from_arrays([_int_lists(ids), pa.array(digests)], ["ids", "decoded_sha256"])
+
         # marked so that Spark keeps one evaluation where a query uses the ids twice
         self._encode = F.arrow_udf(encode, "array<int>").asNondeterministic()
         self._decode = F.arrow_udf(decode, "binary")
+        self._both = F.arrow_udf(both, "struct<ids: array<int>, decoded_sha256: string>").asNondeterministic()
 
     def encode(self, text: Column) -> Column:
         """Token ids of each text."""
@@ -175,3 +185,10 @@ class BytePairs:
     def decode(self, ids: Column) -> Column:
         """The UTF-8 bytes that each list of ids stands for."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """Token ids of each text and the SHA-256 digest of the bytes decoded from them, without a second way to Python.
+
+        Returns a struct of ids and decoded_sha256; a missing text counts as empty.
+        """
+        return self._both(text)

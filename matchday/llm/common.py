@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday.workspace import fresh_dir
+
 
 def pick(df: DataFrame, **wanted: str) -> DataFrame:
     """Columns by exact name (``new="old"``), whatever else the table holds.
@@ -21,23 +23,33 @@ def pick(df: DataFrame, **wanted: str) -> DataFrame:
     return plain.select(*[F.col(f"_{at[old]}").alias(new) for new, old in wanted.items()])
 
 
-class Numbered:
-    """A table with a number for each row, under column names that cannot clash.
+class Renamed:
+    """A table under column names that cannot clash, with its text in ``text``.
 
-    ``rows`` holds the table with the number in ``row`` and the text in
-    ``text``; ``restore`` gives rows of that shape their own columns back.
+    ``restore`` gives rows of that shape their own columns back.
     """
 
     def __init__(self, docs: DataFrame, text: str = "text"):
         self._names = docs.columns
         self._order = ["text" if i == docs.columns.index(text) else f"_{i}" for i in range(len(docs.columns))]
-        self.rows = docs.toDF(*self._order).withColumn("row", F.monotonically_increasing_id())
+        self.rows = docs.toDF(*self._order)
 
     def restore(self, rows: DataFrame) -> DataFrame:
         """The original columns of the given rows."""
         return rows.select(*self._order).toDF(*self._names)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """The rows with a number each in ``row``, kept in the shared folder.
+
+    Numbers follow from how Spark cuts the input, which may change from one
+    reading to the next, so they hold only for rows that are stored with them.
+    """
+    path = fresh_dir(rows.sparkSession, "numbered")
+    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids and whole texts of the documents table; a missing text is empty."""
     table = spark.read.parquet(f"{source_dir}/documents.parquet")

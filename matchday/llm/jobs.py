@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +34,12 @@ def byte_pair_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     decoded_sha256 (equal to the digest of the text's own bytes).
     """
     pairs = BytePairs(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = documents(spark, source_dir).select("doc_id", pairs.encode(F.col("text")).alias("ids"))
+    encoded = documents(spark, source_dir).select("doc_id", pairs.round_trip(F.col("text")).alias("own"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(pairs.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("own.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("own.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        "own.decoded_sha256",
     )
 
 
@@ -96,10 +97,14 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return leaked_passages(documents(spark, source_dir).withColumnRenamed("doc_id", "id"), benchmark).withColumnRenamed("id", "doc_id")
 
 
-def documents_with_surrogates(spark: SparkSession, source_dir: str, key: str = "set a secret of your own") -> DataFrame:
+def surrogate_key() -> str:
+    """The secret that surrogates depend on: SURROGATE_KEY of the environment, or one drawn for this run alone."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def documents_with_surrogates(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents with personal data and secrets replaced: doc_id, text and n_replaced."""
-    docs = documents(spark, source_dir).withColumn("row", F.monotonically_increasing_id())
-    return with_surrogates(docs, key).select("doc_id", "text", "n_replaced")
+    return with_surrogates(documents(spark, source_dir), surrogate_key()).select("doc_id", "text", "n_replaced")
 
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,9 +42,10 @@ def _contexts(texts: Iterable[str]) -> Counter[bytes]:
     return Counter(word for _, word, _ in seen)
 
 
-def _parts(word: bytes) -> set[bytes]:
+def _parts(word: bytes) -> list[bytes]:
+    """The different parts of a word, always in the same order, so that sums over them come out the same."""
     spaced = b" " + word
-    return {spaced[i : i + PART_BYTES] for i in range(max(1, len(spaced) - PART_BYTES + 1))}
+    return list(dict.fromkeys(spaced[i : i + PART_BYTES] for i in range(max(1, len(spaced) - PART_BYTES + 1))))
 
 
 def _part_counts(words: Counter[bytes]) -> Counter[bytes]:
@@ -159,7 +160,7 @@ def fit(texts: Sequence[str], labels: Sequence[int], share: float, times_likelie
     telling = _telling_words(ordinary, toxic, times_likelier)
     # the most telling words come last, where references to them are shortest
     toxic_text = b" ".join(reversed(telling))[-TOXIC_BYTES:]
-    common = b" ".join(word for word, _ in reversed(ordinary.most_common(6000)))
+    common = b" ".join(reversed(heapq.nsmallest(6000, ordinary, key=lambda word: (-ordinary[word], word))))
     shared, spare = common[-ORDINARY_BYTES:], common[: -ORDINARY_BYTES][-len(toxic_text) :]
     if not telling or len(shared) < 64:
         return CompressionDistance(common or b"-" * 64, common or b"-" * 64, (constant, 0.0, 0.0))
