@@ -156,11 +156,12 @@ def _pair_counts(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int) -
     counts = np.bincount(place[chunk.training], minlength=len(pairs)).astype(np.int64)
     order, borders = _pair_order(ids, pairs, buckets)
     second = pairs[order] % len(chunk.words)
-    columns = {
-        "before": ids[pairs[order] // len(chunk.words)], "after": ids[second], "totals": totals[second], "counts": counts[order],
-    }
     used = np.flatnonzero(np.diff(borders))
-    return _table([key[0].as_py()] * len(used), used.tolist(), **{name: [x[borders[b] : borders[b + 1]] for b in used] for name, x in columns.items()})
+    columns = {"before": ids[pairs[order] // len(chunk.words)], "after": ids[second], "counts": counts[order]}
+    parts = {name: [x[borders[b] : borders[b + 1]] for b in used] for name, x in columns.items()}
+    # Each second word's total goes along once, in the order of the words' numbers.
+    firsts = [np.unique(after, return_index=True)[1] + borders[b] for b, after in zip(used, parts["after"])]
+    return _table([key[0].as_py()] * len(used), used.tolist(), **parts, totals=[totals[second[at]] for at in firsts])
 
 
 def times_seen(counts: np.ndarray) -> np.ndarray:
@@ -225,7 +226,7 @@ def _pair_answers(key: tuple, parts: pa.Table, seen: pa.Table, tokens: int, type
     if not parts.num_rows:
         return _table([], [], logs=[])
     first, at, place, together = _together(parts)
-    totals = np.concatenate([_array(x) for x in parts["totals"]])
+    totals = np.concatenate([_array(own)[np.unique(_array(after), return_inverse=True)[1]] for own, after in zip(parts["totals"], parts["after"])])
     of_all = seen.sort_by("times")["pairs"].to_numpy()
     logs = np.log10(pair_chances(first[at], together, (totals[at] + 1) / (tokens + types + 1), of_all)).astype(np.float32)[place]
     return _table(parts["chunk"].to_pylist(), parts["bucket"].to_pylist(), logs=np.split(logs, np.cumsum([len(x.as_py()) // 8 for x in parts["before"]])[:-1]))
