@@ -56,7 +56,8 @@ def player_lookup(stats: DataFrame, player_id: str) -> DataFrame:
     """The statistics row of one player (exact id match).
 
     Over an unmaterialised mart the filter is pushed below the join and the
-    aggregation into both Parquet scans.
+    aggregation into both Parquet scans. A stored mart keeps a Bloom filter of
+    its player ids, by which row groups without the player are passed over.
     """
     return stats.filter(F.col("player_id") == F.lit(player_id))
 

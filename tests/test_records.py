@@ -132,3 +132,38 @@ def test_marts_snapshots_and_streams_after_housekeeping(spark, tmp_path):
     assert [(r.team_id, r.tournament_id, r.wins, r.draws, r.goals_scored) for r in sorted(wh.scan("team_performance").collect())] == [("a", "E-1", 0, 3, 3), ("b", "E-1", 0, 3, 3)]
     assert [(r.tournament_id, r.group_stage, r.round_of_16, r.total_matches, r.total_goals) for r in wh.scan("tournament_summary").collect()] == [("E-1", 3, 0, 3, 6)]
     assert [r.player_name for r in refresh.refresh_top_scorers(wh).collect()] == [r.player_name for r in refresh.rebuild_top_scorers(wh).collect()] == ["Io Arn"]
+
+
+def _scanned_rows(df) -> int:
+    """Rows that the Parquet scans of a collected query gave."""
+    plan = df._jdf.queryExecution().executedPlan()
+    leaves = plan.collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+def test_a_lookup_passes_over_row_groups_without_the_player(spark, tmp_path):
+    from matchday.plans import reports
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    mart = spark.range(0, 4000, 2).selectExpr("format_string('P%05d', id) player_id", "'Ada' player_name", "id total_goals", "1L appearances", "'Forward' position", "cast(1 as decimal(9,4)) avg_goals_per_match")
+    wh.materialize("player_statistics", mart.coalesce(1), sort_key="player_id")
+    found, missing = (reports.player_lookup(wh.scan("player_statistics"), player) for player in ("P01234", "P01235"))
+    assert [(r.player_id, r.total_goals) for r in found.collect()] == [("P01234", 1234)] and missing.collect() == []
+    assert _scanned_rows(found) == 2000 and _scanned_rows(missing) == 0
+
+
+def test_clustered_tables_join_without_a_shuffle(spark, data_dir, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for table in ("goals", "matches"):
+        wh.materialize(table, spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").distinct())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain, bucketed = (
+            goals.join(matches, "match_id").groupBy("match_id").count() for goals, matches in (wh.scan_together("goals", "matches"), maintenance.clustered(wh, buckets=4))
+        )
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (plain, bucketed)]
+        assert "Exchange" in plans[0] and "Exchange" not in plans[1]
+        assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, bucketed.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
