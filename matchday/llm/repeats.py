@@ -32,6 +32,8 @@ CHUNK_BYTES = 4 << 20
 ANCHOR_BYTES = 32
 #: Bytes hashed at a time, few enough for a processor's cache.
 SLICE_BYTES = 1 << 17
+#: Bytes of segments in one index, unless one anchor has more.
+INDEX_BYTES = 1 << 16
 
 #: What a bucket says about a segment.
 SINGLE, REPEATED, SEND, REPEATED_SEND = 0, 1, 2, 3
@@ -150,71 +152,104 @@ def _verdicts(own: Segments, answers: pa.Table, buckets: int) -> tuple[np.ndarra
 
 
 def _sent(key: tuple, texts: pa.Table, answers: pa.Table, length: int, buckets: int) -> pa.Table:
-    """The bytes of the segments that were asked for."""
+    """The bytes of the segments that were asked for, with their anchors."""
     own = Segments.of(texts, length)
     verdict, order, borders = _verdicts(own, answers, buckets)
     wanted = np.flatnonzero(verdict & SEND)
     where = np.searchsorted(borders, wanted, side="right") - 1
     used = np.unique(where)
-    segments = [[own.raw[own.first[i] : own.last[i] + length] for i in order[wanted[where == b]]] for b in used]
-    return pa.table({"chunk": pa.array([key[0].as_py()] * len(used), pa.int64()), "bucket": pa.array(used, pa.int64()), "segments": pa.array(segments, pa.list_(pa.binary()))})
+    if not len(used):
+        return pa.table({"chunk": pa.array([], pa.int64()), "bucket": pa.array([], pa.int64()), "anchors": pa.array([], pa.list_(pa.int64())), "segments": pa.array([], pa.list_(pa.binary()))})
+    asked = np.split(order[wanted], np.searchsorted(where, used[1:]))
+    segments = [[own.raw[a : b + length] for a, b in zip(own.first[of].tolist(), own.last[of].tolist())] for of in asked]
+    anchors = _lists([own.anchors[of].view(np.int64) for of in asked])
+    return pa.table({"chunk": [key[0].as_py()] * len(used), "bucket": used, "anchors": anchors, "segments": pa.array(segments, pa.list_(pa.binary()))})
+
+
+def _sorted_places(keys: np.ndarray) -> np.ndarray:
+    """Places of the keys in ascending order, equal keys by place."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
 
 
-def matching_statistics(segments: list[bytes]) -> np.ndarray:
+def matching_statistics(segments: list[bytes], depth: int | None = None) -> np.ndarray:
     """For each byte of the segments, joined with a separator behind each, the longest match that starts there and elsewhere.
 
-    Only the borders of the transform's runs are compared; all other positions
+    Suffixes are sorted by their first ``depth`` bytes, or whole. Below that
+    length results are exact; a match of that length or more is given with at
+    least that length.
+
+    Only the ends of the transform's runs are compared; all other positions
     continue the match of the position before.
     """
-    text = np.frombuffer(b"".join(s + b"\0" for s in segments), np.uint8).astype(np.int64) + 1
-    text[np.cumsum([len(s) + 1 for s in segments]) - 1] = 0
-    size = len(text)
-    padded = np.r_[text, np.zeros(8, np.int64)]
-    ranks = [(1, text)]
-    packed = np.zeros(size, np.int64)
-    for i in range(7):
-        packed = packed << 9 | padded[i : i + size]
-    reach, rank = 7, np.unique(packed, return_inverse=True)[1]
+    sizes = np.fromiter(map(len, segments), np.int64, len(segments)) + 1
+    ends = np.cumsum(sizes) - 1
+    raw = np.frombuffer(b"".join(s + b"\0" for s in segments), np.uint8)
+    text = np.cumsum(np.bincount(raw, minlength=256) > 0)[raw]
+    text[ends] = 0
+    size, width = len(text), int(text.max()).bit_length() or 1
+    reach = max(1, (63 - size.bit_length()) // width)
+    padded, keys = np.r_[text, np.zeros(reach, np.int64)], np.zeros(size, np.int64)
+    for i in range(reach):
+        keys = keys << width | padded[i : i + size]
+    levels = [(1, text)]
     while True:
-        ranks.append((reach, rank.astype(np.int32)))
-        if rank.max() == size - 1:
+        order = _sorted_places(keys)
+        rank = np.empty(size, np.int64)
+        rank[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[0]]) != 0)
+        levels.append((reach, rank))
+        if rank[order[-1]] == size - 1 or reach >= (depth or size):
             break
-        behind = np.r_[rank[reach:] + 1, np.zeros(min(reach, size), np.int64)][:size]
-        rank = np.unique(rank * (size + 1) + behind, return_inverse=True)[1]
+        behind = np.r_[rank[reach:] + 1, np.zeros(min(reach, size), np.int64)]
+        keys = rank << size.bit_length() | behind
         reach *= 2
-    suffixes = np.empty(size, np.int64)
-    suffixes[rank] = np.arange(size)
-    before = text[suffixes - 1]
-    before[rank[0]] = -1  # nothing stands before the first byte, so its match has to be compared
-    border = np.flatnonzero(before[1:] != before[:-1])
-    upper, lower = suffixes[border], suffixes[border + 1]
-    match = np.zeros(len(border), np.int64)
-    for step, level in reversed(ranks):
-        for _ in range(6 if step == 1 else 1):
-            a, b = upper + match, lower + match
-            inside = np.maximum(a, b) < size
-            match += step * (inside & (level[np.where(inside, a, 0)] == level[np.where(inside, b, 0)]))
-    longest = np.zeros(size, np.int64)
-    for at, rim in ((lower, suffixes[0]), (upper, suffixes[-1])):
-        sampled = np.full(size, -1, np.int64)
-        sampled[at] = match
-        sampled[rim] = 0
-        source = np.maximum.accumulate(np.where(sampled >= 0, np.arange(size), 0))
-        longest = np.maximum(longest, np.maximum(sampled[source], 0) - (np.arange(size) - source))
+    above = np.empty(size, np.int64)
+    above[order[1:]] = order[:-1]
+    above[order[0]] = order[0]  # nothing stands above the first suffix
+    places = np.arange(size)
+    room = np.repeat(ends, sizes) - places
+    room[order[0]] = 0
+    run_end = np.r_[True, (np.diff(above) != 1) | (text[:-1] != text[above[:-1]])]
+    run_end[ends[:-1] + 1] = True
+    lower = np.flatnonzero(run_end)
+    upper, limit, match = above[lower], room[lower], np.zeros(len(lower), np.int64)
+    for step, level in reversed(levels):
+        going = np.flatnonzero(match < limit)
+        while len(going):
+            going = going[level[lower[going] + match[going]] == level[upper[going] + match[going]]]
+            match[going] += step
+            going = going[match[going] < limit[going]]
+    sampled = np.zeros(size, np.int64)
+    sampled[lower] = np.minimum(match, limit)
+    source = np.maximum.accumulate(np.where(run_end, places, 0))
+    with_upper = (sampled[source] - (places - source))[order]
+    longest = np.empty(size, np.int64)
+    longest[order] = np.maximum(with_upper, np.r_[with_upper[1:], 0])
     return longest
 
 
 def _indexed(key: tuple, parts: pa.Table, length: int) -> pa.Table:
-    """Answers for each string start of each segment sent whether the string occurs in another segment."""
+    """Answers for each string start of each segment sent whether the string occurs in another segment.
+
+    Segments can only match under one anchor, so each index takes a few anchors
+    with all of their segments, and stays small enough for a processor's cache.
+    """
     segments = [segment for own in parts["segments"].to_pylist() for segment in own]
-    matched = matching_statistics(segments) >= length
-    found, at = [], 0
-    for own in parts["segments"].to_pylist():
-        marks = []
-        for segment in own:
-            marks.append(matched[at : at + len(segment) - length + 1])
-            at += len(segment) + 1
-        found.append(np.packbits(np.concatenate(marks)).tobytes())
+    anchors = np.concatenate([np.asarray(own.values) for own in parts["anchors"]])
+    order = np.argsort(anchors, kind="stable")
+    held = np.cumsum([len(segments[i]) for i in order])
+    new_anchor = np.r_[True, np.diff(anchors[order]) != 0]
+    index = (held // INDEX_BYTES)[np.maximum.accumulate(np.where(new_anchor, np.arange(len(order)), 0))]
+    marks: list[np.ndarray] = [None] * len(segments)
+    for together in np.split(order, np.flatnonzero(np.diff(index)) + 1):
+        matched, at = matching_statistics([segments[i] for i in together], length) >= length, 0
+        for i in together:
+            marks[i] = matched[at : at + len(segments[i]) - length + 1]
+            at += len(segments[i]) + 1
+    borders = np.cumsum([0, *map(len, parts["segments"])])
+    found = [np.packbits(np.concatenate(marks[a:b])).tobytes() for a, b in zip(borders, borders[1:])]
     return pa.table({"chunk": parts["chunk"], "bucket": parts["bucket"], "marks": pa.array(found, pa.binary())})
 
 
@@ -268,7 +303,7 @@ def without_repeats(texts: DataFrame, length: int = 200) -> DataFrame:
     )
     marks = (
         chunks.cogroup(verdicts.groupBy("chunk"))
-        .applyInArrow(lambda key, part, said: _sent(key, part, said, **own), "chunk bigint, bucket bigint, segments array<binary>")
+        .applyInArrow(lambda key, part, said: _sent(key, part, said, **own), "chunk bigint, bucket bigint, anchors array<bigint>, segments array<binary>")
         .groupBy("bucket").applyInArrow(lambda key, part: _indexed(key, part, length), "chunk bigint, bucket bigint, marks binary")
     )
     answers = verdicts.unionByName(marks, allowMissingColumns=True)
