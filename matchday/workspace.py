@@ -2,9 +2,9 @@
 
 Jobs keep intermediate and stored tables in the shared folder that the
 session names in ``spark.checkpoint.dir`` (the same place Spark's reliable
-``checkpoint()`` writes to), so every executor can read them. Only when the
-session names none does the library pick a folder under
-``spark.sql.warehouse.dir`` and register it as the checkpoint folder.
+``checkpoint()`` writes to), so every executor can read them. A session on one
+machine may name none: the library then picks a folder under
+``spark.sql.warehouse.dir`` and registers it as the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/matchday-checkpoints"
     sc.setCheckpointDir(base)
     return base

@@ -286,3 +286,14 @@ def test_delimited_files_load_into_the_warehouse(spark, tmp_path):
     with pytest.raises(KeyViolation):
         loading.load_table(wh, "stadiums", read_delivery(spark, _write(STADIUM_FILE), "stadiums"))
     assert wh.scan("stadiums").count() == 1
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    from matchday.workspace import shared_dir
+
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(session)
