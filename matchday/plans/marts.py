@@ -110,6 +110,33 @@ def team_results(matches: DataFrame, dedupe: bool = True) -> DataFrame:
     return team_sides(m, "tournament_id").groupBy("team_id", "tournament_id").agg(*result_sums())
 
 
+#: Sums of goals in the per-team mart, with the column that counts the matches in each.
+GOAL_SUMS = {"goals_scored": "matches_scored", "goals_conceded": "matches_conceded", "goal_difference": "matches_compared"}
+
+
+def countable_results(matches: DataFrame) -> DataFrame:
+    """Results per team and tournament that more can be added to, from matches with ``n`` (1, or -1 to take one back)."""
+    values = {"wins": "win", "losses": "loss", "draws": "draw", "goals_scored": "scored", "goals_conceded": "conceded", "goal_difference": "difference"}
+    sides = team_sides(matches.withColumn("n", F.col("n").cast("long")), "tournament_id", "n")
+    return sides.select(
+        "team_id", "tournament_id", F.col("n").alias("matches"),
+        *[(F.coalesce(value, F.lit(0)) * F.col("n")).alias(name) for name, value in values.items()],
+        *[F.when(F.col(values[name]).isNotNull(), F.col("n")).otherwise(0).alias(known) for name, known in GOAL_SUMS.items()],
+    ).transform(added_results)
+
+
+def added_results(results: DataFrame) -> DataFrame:
+    """Countable results added up."""
+    sums = [F.sum(name).alias(name) for name in results.columns if name not in ("team_id", "tournament_id")]
+    return results.groupBy("team_id", "tournament_id").agg(*sums)
+
+
+def counted_performance(teams: DataFrame, results: DataFrame) -> DataFrame:
+    """The per-team mart from countable results."""
+    known = {name: F.when(F.col(matches) > 0, F.col(name)) for name, matches in GOAL_SUMS.items()}
+    return team_rows(teams, results.withColumns(known))
+
+
 def team_performance(teams: DataFrame, matches: DataFrame, dedupe: bool = True) -> DataFrame:
     """The per-team, per-tournament mart.
 

@@ -100,6 +100,13 @@ TOP_SCORERS = _struct([
 ])
 # Goals per player and match: what a batch of goals adds to.
 GOAL_COUNTS = _struct([("player_id", S), ("match_id", S), ("goals", L)])
+# Results per team and tournament: what a batch of matches adds to. A sum of goals over no match is
+# NULL in the mart, so the number of matches in each sum is kept too.
+TEAM_RESULTS = _struct([
+    ("team_id", S), ("tournament_id", S), ("matches", L), ("wins", L), ("losses", L), ("draws", L),
+    ("goals_scored", L), ("goals_conceded", L), ("goal_difference", L),
+    ("matches_scored", L), ("matches_conceded", L), ("matches_compared", L),
+])
 
 # Columns a checked delivery carries beside the table's own; line is the text of a rejected file line.
 REJECT_FIELDS = tuple(
@@ -129,6 +136,7 @@ STORED_SCHEMAS: dict[str, T.StructType] = {
     "tournament_summary": TOURNAMENT_SUMMARY,
     "top_scorers_snapshot": TOP_SCORERS,
     "player_match_goals": GOAL_COUNTS,
+    "team_tournament_results": TEAM_RESULTS,
 }
 
 # Primary key of every base table: its first column.
