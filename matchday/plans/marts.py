@@ -181,18 +181,23 @@ def tournament_totals(matches: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def tournament_summary(tournaments: DataFrame, matches: DataFrame, dedupe: bool = True) -> DataFrame:
-    """The per-tournament mart.
+    """The per-tournament mart."""
+    if dedupe:
+        tournaments = distinct_by_key(tournaments.select(*_TOURNAMENT_COLUMNS), "tournament_id")
+    return summary_rows(tournaments, tournament_totals(matches, dedupe))
+
+
+_TOURNAMENT_COLUMNS = ("tournament_id", "year", "host_country", "winner", "number_of_teams", *STAGE_FLAGS)
+
+
+def summary_rows(tournaments: DataFrame, totals: DataFrame) -> DataFrame:
+    """Mart rows from tournaments and the totals of their matches.
 
     Each stage flag is summed over the tournament's joined match rows, which
     makes it the flag times the greater of ``total_matches`` and 1; a NULL flag
     stays NULL.
     """
-    t = tournaments.select(
-        "tournament_id", "year", "host_country", "winner", "number_of_teams", *STAGE_FLAGS
-    )
-    if dedupe:
-        t = distinct_by_key(t, "tournament_id")
-    joined = t.join(tournament_totals(matches, dedupe), "tournament_id", "left")
+    joined = tournaments.select(*_TOURNAMENT_COLUMNS).join(totals, "tournament_id", "left")
     total_matches = F.coalesce(F.col("total_matches"), F.lit(0).cast("long"))
     rows = F.greatest(total_matches, F.lit(1).cast("long"))
     return joined.select(

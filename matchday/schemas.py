@@ -107,6 +107,8 @@ TEAM_RESULTS = _struct([
     ("goals_scored", L), ("goals_conceded", L), ("goal_difference", L),
     ("matches_scored", L), ("matches_conceded", L), ("matches_compared", L),
 ])
+# Matches and goals per tournament: what a batch of tournaments is joined with.
+MATCH_TOTALS = _struct([("tournament_id", S), ("total_matches", L), ("total_goals", L)])
 
 # Columns a checked delivery carries beside the table's own; line is the text of a rejected file line.
 REJECT_FIELDS = tuple(
@@ -137,6 +139,7 @@ STORED_SCHEMAS: dict[str, T.StructType] = {
     "top_scorers_snapshot": TOP_SCORERS,
     "player_match_goals": GOAL_COUNTS,
     "team_tournament_results": TEAM_RESULTS,
+    "tournament_match_totals": MATCH_TOTALS,
 }
 
 # Primary key of every base table: its first column.
