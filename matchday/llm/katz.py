@@ -12,6 +12,10 @@ this word anywhere. How many pairs were seen once, twice and so on is added up
 over all buckets and gives the discounts; with them, a bucket can normalise and
 answer with the probability. So only different words and pairs of a chunk travel, as arrays,
 and no table of counts is ever held in one place.
+
+What follows a very frequent word would be too much for one bucket. Its pairs go
+to the buckets of their second words instead, and only the sums that normalise
+them are brought together.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ from matchday.workspace import shared_dir
 CHUNK_BYTES = 8 << 20
 #: Pairs seen more often than this keep their whole count.
 DISCOUNTED_UP_TO = 5
+#: Pairs behind a word that training texts hold more often than this are spread over all buckets.
+SPREAD_FROM = 1_000_000
 #: Stands for the end of a text, and for what precedes its first word.
 END = 0
 
@@ -95,7 +101,7 @@ def _table(chunk: list[int], bucket: list[int], **arrays: list[np.ndarray]) -> p
 _WORDS = "chunk bigint, bucket bigint, words binary, counts binary"
 _TOTALS = "chunk bigint, bucket bigint, ids binary, totals binary, tokens bigint, types bigint"
 _PAIRS = "chunk bigint, bucket bigint, before binary, after binary, totals binary, counts binary"
-_SEEN = "times bigint, pairs bigint"
+_SEEN = "word bigint, times bigint, pairs bigint, counts bigint, room bigint"
 _CHANCES = "chunk bigint, bucket bigint, logs binary"
 
 
@@ -138,26 +144,34 @@ def _answers(chunk: Chunk, answers: pa.Table, buckets: int) -> tuple[np.ndarray,
     return ids, totals
 
 
-def _pair_order(ids: np.ndarray, pairs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs ordered by bucket and number of their first word, and the buckets' borders in that order."""
+def _pair_order(ids: np.ndarray, spread: np.ndarray, pairs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs ordered by bucket and first word, and the buckets' borders in that order.
+
+    ``spread`` tells which first words leave their pairs to the buckets of the second words.
+    """
     words = np.lexsort((ids, ids % buckets))
     starts = np.searchsorted(pairs, np.arange(len(ids) + 1) * len(ids))
     sizes = np.diff(starts)[words]
-    behind = np.r_[0, np.cumsum(sizes)]
-    order = np.repeat(starts[words] - behind[:-1], sizes) + np.arange(len(pairs))
-    return order, behind[np.searchsorted((ids % buckets)[words], np.arange(buckets + 1))]
+    order = np.repeat(starts[words] - np.cumsum(sizes) + sizes, sizes) + np.arange(len(pairs))
+    first, second = np.divmod(pairs[order], len(ids))
+    where = (ids % buckets)[np.where(spread[first], second, first)]
+    by_bucket = np.argsort(where, kind="stable")
+    return order[by_bucket], np.searchsorted(where[by_bucket], np.arange(buckets + 1))
+
 
+def _pair_counts(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int, spread_from: int) -> pa.Table:
+    """The pairs of a chunk with their counts in training texts, by bucket.
 
-def _pair_counts(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
-    """The pairs of a chunk with their counts in training texts, by bucket of the first word."""
+    First words whose pairs are spread have the complement of their number.
+    """
     chunk = Chunk.of(texts)
     ids, totals = _answers(chunk, answers, buckets)
     pairs, place = chunk.pairs()
     counts = np.bincount(place[chunk.training], minlength=len(pairs)).astype(np.int64)
-    order, borders = _pair_order(ids, pairs, buckets)
-    second = pairs[order] % len(chunk.words)
+    order, borders = _pair_order(ids, totals > spread_from, pairs, buckets)
+    first, second = np.divmod(pairs[order], len(chunk.words))
     used = np.flatnonzero(np.diff(borders))
-    columns = {"before": ids[pairs[order] // len(chunk.words)], "after": ids[second], "counts": counts[order]}
+    columns = {"before": np.where(totals > spread_from, ~ids, ids)[first], "after": ids[second], "counts": counts[order]}
     parts = {name: [x[borders[b] : borders[b + 1]] for b in used] for name, x in columns.items()}
     # Each second word's total goes along once, in the order of the words' numbers.
     firsts = [np.unique(after, return_index=True)[1] + borders[b] for b, after in zip(used, parts["after"])]
@@ -186,59 +200,119 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return kept
 
 
-def pair_chances(first: np.ndarray, counts: np.ndarray, chances: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
+@dataclass(frozen=True)
+class Sums:
+    """What normalises the pairs behind each first word: their counts, these after discounts, and the seen second words' own probabilities."""
+
+    total: np.ndarray
+    given: np.ndarray
+    covered: np.ndarray
+
+    @classmethod
+    def of(cls, first: np.ndarray, counts: np.ndarray, discounted: np.ndarray, chances: np.ndarray, words: int = 0) -> Sums:
+        return cls(*(np.bincount(first, weights=x, minlength=words) for x in (counts, discounted, chances)))
+
+    def replaced(self, at: np.ndarray, by: Sums) -> Sums:
+        """With the sums of some first words taken from elsewhere."""
+        pairs = [(own.copy(), other) for own, other in zip((self.total, self.given, self.covered), (by.total, by.given, by.covered))]
+        for own, other in pairs:
+            own[at] = other
+        return Sums(*(own for own, _ in pairs))
+
+
+def pair_chances(
+    first: np.ndarray, counts: np.ndarray, chances: np.ndarray, seen: np.ndarray | None = None, spread: tuple[np.ndarray, Sums] | None = None
+) -> np.ndarray:
     """Probability of each different pair's second word after its first.
 
     ``first`` numbers the first words from 0; ``counts`` holds the pairs'
     training counts (0: not seen), ``chances`` the second words' own
     probabilities. ``seen`` tells how many pairs of the whole corpus have each
-    count; without it, the given pairs are the corpus. For each first word, the seen pairs and the backoff of all
-    other words sum to one.
+    count; without it, the given pairs are the corpus. ``spread`` names first
+    words that have pairs elsewhere too, with their sums over all pairs. For
+    each first word, the seen pairs and the backoff of all other words sum to one.
     """
     kept = discounts(times_seen(counts) if seen is None else seen)
-    total = np.bincount(first, weights=counts)
     discounted = counts * kept[np.minimum(counts, DISCOUNTED_UP_TO + 1)]
+    sums = Sums.of(first, counts, discounted, np.where(counts > 0, chances, 0))
+    if spread:
+        sums = sums.replaced(*spread)
     # a word followed only by frequent pairs has nothing discounted; it gives up one count
-    given = np.bincount(first, weights=discounted)
-    total = np.where((total > 0) & (given >= total), total + 1, total)
-    free = np.where(total > 0, 1 - given / np.maximum(total, 1), 1)
-    covered = np.bincount(first, weights=np.where(counts > 0, chances, 0))
-    backoff = free / (1 - covered)
+    total = np.where((sums.total > 0) & (sums.given >= sums.total), sums.total + 1, sums.total)
+    free = np.where(total > 0, 1 - sums.given / np.maximum(total, 1), 1)
+    backoff = free / (1 - sums.covered)
     return np.where(counts > 0, discounted / np.maximum(total, 1)[first], backoff[first] * chances)
 
 
-def _together(parts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First words of all pairs sent, where each different pair stands first, each pair's place among these, and their counts."""
-    before, after, counts = (np.concatenate([_array(x) for x in parts[name]]) for name in ("before", "after", "counts"))
-    _, first = np.unique(before, return_inverse=True)
-    _, at, place = np.unique(first * (int(after.max()) + 1) + after, return_index=True, return_inverse=True)
-    return first, at, place, np.bincount(place, weights=counts).astype(np.int64)
+@dataclass(frozen=True)
+class Together:
+    """The different pairs that chunks sent to a bucket, and the place of each pair sent among them."""
+
+    words: np.ndarray
+    first: np.ndarray
+    counts: np.ndarray
+    second_totals: np.ndarray
+    place: np.ndarray
+
+    @classmethod
+    def of(cls, parts: pa.Table) -> Together:
+        before, after, counts = (np.concatenate([_array(x) for x in parts[name]]) for name in ("before", "after", "counts"))
+        words, first = np.unique(before, return_inverse=True)
+        _, at, place = np.unique(first * (int(after.max()) + 1) + after, return_index=True, return_inverse=True)
+        totals = np.concatenate([_array(own)[np.unique(_array(x), return_inverse=True)[1]] for own, x in zip(parts["totals"], parts["after"])])
+        return cls(words, first[at], np.bincount(place, weights=counts).astype(np.int64), totals[at], place)
 
 
 def _pairs_seen(key: tuple, parts: pa.Table) -> pa.Table:
-    """How many different pairs of a bucket have each count."""
-    seen = times_seen(_together(parts)[-1])
-    return pa.table({"times": np.arange(len(seen)), "pairs": seen.astype(np.int64)})
+    """How many different pairs of a bucket have each count: in all, and behind each word whose pairs are spread.
+
+    For the latter, the pairs' counts and what their second words take up of all
+    probability are added up too.
+    """
+    pairs = Together.of(parts)
+    classes = DISCOUNTED_UP_TO + 3
+    seen = times_seen(pairs.counts)
+    spread = np.flatnonzero((pairs.words[pairs.first] < 0) & (pairs.counts > 0))
+    groups, group = np.unique(pairs.first[spread] * classes + np.minimum(pairs.counts[spread], classes - 1), return_inverse=True)
+    sums = [np.bincount(group, weights=x, minlength=len(groups)).astype(np.int64) for x in (np.ones(len(spread)), pairs.counts[spread], pairs.second_totals[spread] + 1)]
+    none = np.zeros(classes, np.int64)
+    return pa.table({
+        "word": pa.array(np.r_[none, pairs.words[groups // classes]], mask=np.arange(classes + len(groups)) < classes),
+        "times": np.r_[np.arange(classes), groups % classes],
+        "pairs": np.r_[seen, sums[0]], "counts": np.r_[none, sums[1]], "room": np.r_[none, sums[2]],
+    })
+
+
+def _spread_sums(words: np.ndarray, seen: pa.Table, of_all: np.ndarray, room: int) -> tuple[np.ndarray, Sums]:
+    """Which of a bucket's first words have spread pairs, and their sums over all buckets."""
+    spread = np.flatnonzero(words < 0)
+    word, times, counts, taken = (seen[name].to_numpy() for name in ("word", "times", "counts", "room"))
+    there = np.isin(word, words[spread])
+    at = np.searchsorted(words[spread], word[there])
+    discounted = counts * discounts(of_all)[np.minimum(times, DISCOUNTED_UP_TO + 1)]
+    return spread, Sums.of(at, counts[there], discounted[there], taken[there] / room, len(spread))
 
 
 def _pair_answers(key: tuple, parts: pa.Table, seen: pa.Table, tokens: int, types: int) -> pa.Table:
     """Answers each chunk with the logarithms of its pairs' probabilities, in the order in which it sent them."""
     if not parts.num_rows:
         return _table([], [], logs=[])
-    first, at, place, together = _together(parts)
-    totals = np.concatenate([_array(own)[np.unique(_array(after), return_inverse=True)[1]] for own, after in zip(parts["totals"], parts["after"])])
-    of_all = seen.sort_by("times")["pairs"].to_numpy()
-    logs = np.log10(pair_chances(first[at], together, (totals[at] + 1) / (tokens + types + 1), of_all)).astype(np.float32)[place]
+    pairs, room = Together.of(parts), tokens + types + 1
+    # in one order, so that sums come out the same in every bucket
+    seen = seen.sort_by([("word", "ascending"), ("times", "ascending")])
+    of_all = seen.filter(pc.is_null(seen["word"]))["pairs"].to_numpy()
+    spread = _spread_sums(pairs.words, seen.filter(pc.is_valid(seen["word"])), of_all, room)
+    logs = np.log10(pair_chances(pairs.first, pairs.counts, (pairs.second_totals + 1) / room, of_all, spread)).astype(np.float32)[pairs.place]
     return _table(parts["chunk"].to_pylist(), parts["bucket"].to_pylist(), logs=np.split(logs, np.cumsum([len(x.as_py()) // 8 for x in parts["before"]])[:-1]))
 
 
-def _scores(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int, tokens: int, types: int) -> pa.Table:
+def _scores(key: tuple, texts: pa.Table, answers: pa.Table, buckets: int, spread_from: int, tokens: int, types: int) -> pa.Table:
     """Scores of the texts of a chunk from the answers about its words and pairs."""
     chunk = Chunk.of(texts)
     about_pairs = answers.filter(pc.is_valid(answers["logs"]))
     ids, totals = _answers(chunk, answers.filter(pc.is_valid(answers["ids"])), buckets)
     pairs, place = chunk.pairs()
-    order, borders = _pair_order(ids, pairs, buckets)
+    order, borders = _pair_order(ids, totals > spread_from, pairs, buckets)
     logs = np.zeros(len(pairs))
     for bucket, own in zip(about_pairs["bucket"].to_pylist(), about_pairs["logs"]):
         logs[order[borders[bucket] : borders[bucket + 1]]] = _array(own, np.float32)
@@ -262,7 +336,7 @@ def _keyed(step, **settings):
     return lambda key, table: step(key, table, **settings)
 
 
-def scored_texts(texts: DataFrame, training: Column) -> DataFrame:
+def scored_texts(texts: DataFrame, training: Column, spread_from: int = SPREAD_FROM) -> DataFrame:
     """Score all texts (``id``, ``text``) by the model of those that ``training`` admits.
 
     Words are runs of anything but ASCII white space, with ASCII letters in
@@ -271,6 +345,8 @@ def scored_texts(texts: DataFrame, training: Column) -> DataFrame:
     ``n_known`` (tokens that training texts hold), ``train_tokens`` (all tokens
     of training texts), ``base_score`` and ``score``: the logarithm to base 10
     of the text's probability by single words, and by the whole model.
+
+    ``spread_from`` bounds what follows one word in one task, and changes no score.
     """
     shared_dir(texts.sparkSession)
     texts = texts.select("id", whole("text").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
@@ -283,10 +359,12 @@ def scored_texts(texts: DataFrame, training: Column) -> DataFrame:
         .checkpoint()
     )
     sums = words.select("bucket", "tokens", "types").distinct().agg(F.sum("tokens"), F.sum("types")).first()
-    model = {"buckets": chunks, "tokens": sums[0] or 0, "types": sums[1] or 0}
+    model = {"buckets": chunks, "spread_from": spread_from, "tokens": sums[0] or 0, "types": sums[1] or 0}
     words = words.drop("tokens", "types")
-    counted = by_chunk.cogroup(words.groupBy("chunk")).applyInArrow(_keyed(_pair_counts, buckets=chunks), _PAIRS).groupBy("bucket")
-    seen = counted.applyInArrow(_keyed(_pairs_seen), _SEEN).groupBy("times").agg(F.sum("pairs").alias("pairs"))
+    counted = by_chunk.cogroup(words.groupBy("chunk")).applyInArrow(_keyed(_pair_counts, buckets=chunks, spread_from=spread_from), _PAIRS).groupBy("bucket")
+    seen = counted.applyInArrow(_keyed(_pairs_seen), _SEEN).groupBy("word", "times").agg(
+        *[F.sum(name).alias(name) for name in ("pairs", "counts", "room")]
+    )
     everywhere = texts.sparkSession.range(chunks).withColumnRenamed("id", "bucket").crossJoin(F.broadcast(seen))
     pairs = counted.cogroup(everywhere.groupBy("bucket")).applyInArrow(
         _keyed(_pair_answers, tokens=model["tokens"], types=model["types"]), _CHANCES
