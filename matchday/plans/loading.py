@@ -78,17 +78,18 @@ def insert_match_goals(wh: Warehouse, delivered: DataFrame) -> DataFrame:
     """Store the goals of each match as one unit: all of them, or none if any is faulty.
 
     A goal is faulty if it has no id or a checked load would reject it. Goals
-    without a match are left out. Returns the outcome of every match, which is
-    stored first, so that both writes follow the same decision.
+    without a match are left out. Returns the outcome of every match. Outcomes and
+    goals are stored in one step, so a job that stops leaves neither behind.
     """
     goals = conform_for(wh, "goals", delivered).flagged.where(F.col("match_id").isNotNull())
     faulty = F.col("reason").isNotNull() | F.col("goal_id").isNull()
     outcomes = goals.groupBy("match_id").agg(F.count(F.lit(1)).alias("goals"), F.count_if(faulty).alias("faulty_goals"))
-    outcomes = wh.replace("match_goal_inserts", outcomes.withColumn("stored", F.col("faulty_goals") == 0))
-    whole = goals.join(outcomes.where("stored").select("match_id"), "match_id", "left_semi")
-    columns = schemas.STORED_SCHEMAS["goals"].fieldNames()
-    check_not_stored(wh, "goals", whole)
-    wh.append("goals", whole.select(*columns))
+    with wh.change() as change:
+        # goals follow the outcomes as written, so that both rest on one decision
+        outcomes = change.replace("match_goal_inserts", outcomes.withColumn("stored", F.col("faulty_goals") == 0))
+        whole = goals.join(outcomes.where("stored").select("match_id"), "match_id", "left_semi")
+        check_not_stored(wh, "goals", whole)
+        change.append("goals", whole.select(*schemas.STORED_SCHEMAS["goals"].fieldNames()))
     return outcomes
 
 

@@ -55,6 +55,10 @@ def test_goals_of_a_match_are_stored_together_or_not_at_all(spark, tmp_path):
     got = sorted(map(tuple, loading.insert_match_goals(wh, deliveries["goals"]).collect()))
     assert got == [("M-1", 2, 0, True), ("M-2", 2, 1, False), ("M-3", 1, 1, False), ("M-9", 1, 1, False)]
     assert sorted(r.goal_id for r in wh.scan("goals").collect()) == ["G-1", "G-2"]
+    # a later insert that repeats a stored key changes neither goals nor outcomes
+    with pytest.raises(KeyViolation):
+        loading.insert_match_goals(wh, deliveries["goals"].where("match_id = 'M-1'"))
+    assert sorted(map(tuple, wh.scan("match_goal_inserts").collect())) == got and wh.scan("goals").count() == 2
 
 
 def test_a_load_that_stopped_can_be_finished(spark, tmp_path):
