@@ -10,7 +10,9 @@ each. From these samples the matching statistics of all positions follow in one
 pass, as a match loses one byte for each step to the right.
 
 Texts are dealt to chunks and anchors to buckets; a chunk sends what it has
-about an anchor to its bucket and gets an answer back.
+about an anchor to its bucket and gets an answer back. Spark may hand over the
+rows of a group in another order each time, so every pass sorts them first:
+answers are told apart by the place of their segment.
 """
 
 from __future__ import annotations
@@ -104,6 +106,11 @@ class Segments:
         return order, np.searchsorted(where[order], np.arange(count + 1).astype(np.uint64))
 
 
+def _in_order(rows: pa.Table, column: str) -> pa.Table:
+    """The rows of a group in an order that is the same in every pass."""
+    return rows.take(pc.sort_indices(rows[column]))
+
+
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))
@@ -111,7 +118,7 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 def _described(key: tuple, texts: pa.Table, length: int, buckets: int) -> pa.Table:
     """Anchor and content hash of each segment of a chunk, by bucket."""
-    own = Segments.of(texts, length)
+    own = Segments.of(_in_order(texts, "text"), length)
     content = np.fromiter(
         (xxhash.xxh3_64_intdigest(own.raw[a : b + length]) for a, b in zip(own.first.tolist(), own.last.tolist())), np.uint64, len(own.first)
     )
@@ -128,6 +135,7 @@ def _judged(key: tuple, parts: pa.Table) -> pa.Table:
 
     Of equal segments only the first is sent.
     """
+    parts = _in_order(parts, "chunk")
     anchors, contents = (np.concatenate([np.asarray(x.values) for x in parts[name]]) for name in ("anchors", "contents"))
     order = np.lexsort((contents, anchors))
     a, c = anchors[order], contents[order]
@@ -153,7 +161,7 @@ def _verdicts(own: Segments, answers: pa.Table, buckets: int) -> tuple[np.ndarra
 
 def _sent(key: tuple, texts: pa.Table, answers: pa.Table, length: int, buckets: int) -> pa.Table:
     """The bytes of the segments that were asked for, with their anchors."""
-    own = Segments.of(texts, length)
+    own = Segments.of(_in_order(texts, "text"), length)
     verdict, order, borders = _verdicts(own, answers, buckets)
     wanted = np.flatnonzero(verdict & SEND)
     where = np.searchsorted(borders, wanted, side="right") - 1
@@ -255,6 +263,7 @@ def _indexed(key: tuple, parts: pa.Table, length: int) -> pa.Table:
 
 def _cleaned(key: tuple, texts: pa.Table, answers: pa.Table, length: int, buckets: int) -> pa.Table:
     """The texts of a chunk without their repeated strings."""
+    texts = _in_order(texts, "text")
     own = Segments.of(texts, length)
     verdict, order, borders = _verdicts(own, answers.filter(pc.is_valid(answers["verdicts"])), buckets)
     change = np.zeros(len(own.raw) + 1, np.int64)

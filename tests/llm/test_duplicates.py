@@ -2,10 +2,12 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import functions as F
 
-from matchday.llm import fingerprints, simhash
+from matchday.llm import fingerprints, repeats, simhash
 from matchday.llm.common import pick
 from matchday.llm.components import components
 from matchday.llm.decontamination import leaked_passages
@@ -31,6 +33,34 @@ def test_repeated_strings_by_brute_force(docs):
     assert without_repeats(texts.where("false")).count() == 0
 
 
+def test_repeated_strings_with_rows_in_another_order_each_time(texts):
+    own = {"length": 64, "buckets": 2}
+    chunks = [pa.table({"id": list(range(n, len(texts), 2)), "text": [text or "" for text in texts[n::2]]}) for n in (0, 1)]
+    rng = np.random.default_rng(8)
+
+    def cleaned(order) -> dict:
+        def grouped(tables, by):
+            rows = pa.concat_tables(tables)
+            return {n: order(rows.filter(pc.equal(rows[by], n))) for n in (0, 1)}
+
+        keys = [(pa.scalar(n),) for n in (0, 1)]
+
+        def judged():
+            parts = grouped([repeats._described(keys[n], order(chunks[n]), **own) for n in (0, 1)], "bucket")
+            return [repeats._judged(keys[n], parts[n]) for n in (0, 1)]
+
+        said = grouped(judged(), "chunk")
+        sent = grouped([repeats._sent(keys[n], order(chunks[n]), said[n], **own) for n in (0, 1)], "bucket")
+        marks = [repeats._indexed(keys[n], sent[n], 64) for n in (0, 1)]
+        answers = grouped([pa.concat_tables([*judged(), *marks], promote_options="default")], "chunk")
+        found = [repeats._cleaned(keys[n], order(chunks[n]), answers[n], **own).to_pylist() for n in (0, 1)]
+        return {row["id"]: row for rows in found for row in rows}
+
+    plain = cleaned(lambda rows: rows)
+    assert sum(row["n_removed"] for row in plain.values()) > 0
+    assert cleaned(lambda rows: rows.take(rng.permutation(len(rows)))) == plain
+
+
 def test_matching_statistics_by_brute_force():
     rng = np.random.default_rng(4)
     for _ in range(60):
