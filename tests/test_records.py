@@ -30,6 +30,12 @@ def _side(row, team):
     return bool(won), row[9] == DRAW, *own
 
 
+def test_features_broadcast_no_sums(spark, capsys):
+    rows = spark.createDataFrame([], schemas.MATCHES)
+    analysis.match_features(rows).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_features_know_only_earlier_days(spark):
     rows = _matches()
     counted = {r for r in rows if r[1] and r[3] and r[4] and r[3] != r[4]}
