@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from matchday.operators import rows
 from matchday.plans import marts
 from matchday.sources.conform import conform, typed
 from matchday.sources.delimited import read_delivery
@@ -297,3 +298,18 @@ def test_a_cluster_needs_a_shared_folder():
     session = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(session)
+
+
+def test_foreign_keys_are_checked_without_moving_whole_rows(spark, capsys, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 1)
+    goals = spark.createDataFrame([("G1", "M1", "P1"), ("G2", "M2", None), ("G3", None, "P2")], "goal_id string, match_id string, player_id string")
+    goals = goals.selectExpr("*", "'T' AS team_id", "1 AS minute", "'' AS match_period", "0 AS own_goal", "0 AS penalty")
+    parents = {"match_id": spark.createDataFrame([("M1",)], "match_id string"), "player_id": spark.createDataFrame([("P1",)], "player_id string")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # parents too large to broadcast
+    try:
+        flagged = conform(goals, "goals", parents).flagged
+        flagged.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert {r.goal_id: r.reject_column for r in flagged.collect()} == {"G1": None, "G2": "match_id", "G3": "player_id"}
