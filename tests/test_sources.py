@@ -313,3 +313,9 @@ def test_foreign_keys_are_checked_without_moving_whole_rows(spark, capsys, monke
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     assert {r.goal_id: r.reject_column for r in flagged.collect()} == {"G1": None, "G2": "match_id", "G3": "player_id"}
+
+
+def test_large_tables_get_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 10)
+    assert rows.distinct_clustered(spark.range(95), "id").rdd.getNumPartitions() == 10
+    assert rows.distinct_clustered(spark.range(5), "id").rdd.getNumPartitions() == 8
