@@ -72,3 +72,48 @@ def test_a_load_that_stopped_can_be_finished(spark, tmp_path):
     with pytest.raises(KeyViolation):
         loading.load_all(wh, deliveries, name="again")
     assert wh.scan("teams").count() == 2
+
+
+def _flagged(spark, rows):
+    from matchday.sources.conform import conform
+
+    return conform(rows, "goals").flagged
+
+
+def test_rows_with_a_key_of_their_own_stay_in_their_task(spark):
+    from pyspark.sql import functions as F
+
+    # goals made up for the test, in four partitions; one of them comes twice and one key has two rows
+    number = F.col("id").cast("string")
+    goals = spark.range(0, 400, 1, 4).selectExpr("id", "spark_partition_id() AS minute").select(
+        F.when(F.col("id").isin(7, 307), "G-7").when(F.col("id") == 399, "G-5").otherwise(F.concat(F.lit("G-"), number)).alias("goal_id"),
+        F.lit("M-1").alias("match_id"), F.lit("P-1").alias("player_id"), F.lit("a").alias("team_id"), "minute",
+        F.lit(None).cast("string").alias("match_period"), F.lit(0).cast("byte").alias("own_goal"), F.lit(0).cast("byte").alias("penalty"),
+    )
+    goals = goals.unionByName(goals.where("goal_id = 'G-9'"))
+    found = _flagged(spark, goals).select("goal_id", "minute", "reason", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 400
+    assert sorted((r.goal_id, r.minute) for r in found if r.reason == "conflicting_key") == [("G-5", 0), ("G-5", 3), ("G-7", 0), ("G-7", 3)]
+    alone = [r for r in found if r.goal_id not in ("G-5", "G-7", "G-9")]
+    assert len(alone) == 395 and all(r.task == r.minute for r in alone)
+
+
+def test_many_repeated_keys_give_the_same_outcome(spark, monkeypatch):
+    from matchday.sources import conform
+
+    goals = _deliveries(spark)["goals"]
+    expected = sorted(map(tuple, _flagged(spark, goals).collect()), key=repr)
+    monkeypatch.setattr(conform, "MAX_BROADCAST_KEYS", 0)
+    assert sorted(map(tuple, _flagged(spark, goals).collect()), key=repr) == expected and len(expected) == 7
+
+
+def test_split_writes_leave_the_session_as_it_was(spark, tmp_path):
+    from matchday.sources import warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    before = spark.conf.get(warehouse._OPEN_FILES, None)
+    rows = spark.range(0, 1000, 1, 1).selectExpr("999 - id AS id", "IF(id % 2 = 0, 'accepted', 'rejected') AS status")
+    with wh.change() as change:
+        folders = change.append("numbers", rows, split=True)
+    assert [len(folders[part]) for part in ("accepted", "rejected", "withdrawn")] == [1, 1, 0]
+    assert wh.scan("numbers").count() == 500 and spark.conf.get(warehouse._OPEN_FILES, None) == before
