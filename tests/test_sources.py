@@ -311,7 +311,7 @@ def test_foreign_keys_are_checked_without_moving_whole_rows(spark, capsys, monke
         flagged.explain()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 0
     assert {r.goal_id: r.reject_column for r in flagged.collect()} == {"G1": None, "G2": "match_id", "G3": "player_id"}
 
 
