@@ -4,9 +4,11 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from matchday import schemas
-from matchday.plans import analysis, loading, maintenance, refresh
-from matchday.sources.warehouse import Warehouse
+from matchday.plans import analysis, loading, maintenance, marts, refresh
+from matchday.sources.warehouse import Change, Warehouse
 
 HOME, AWAY, DRAW = "home team win", "away team win", "draw"
 
@@ -173,3 +175,18 @@ def test_clustered_tables_join_without_a_shuffle(spark, data_dir, tmp_path):
         assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, bucketed.collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_team_results_stay_in_their_tasks_when_teams_are_joined(spark, capsys):
+    teams = spark.createDataFrame([("a", "A", "X"), ("b", "B", "X")], "team_id string, team_name string, confederation string")
+    results = spark.createDataFrame([("a", "E-1", 1), ("c", "E-1", 2)], "team_id string, tournament_id string, wins long")
+    results = results.selectExpr("*", "0L AS losses", "0L AS draws", "3L AS goals_scored", "1L AS goals_conceded", "2L AS goal_difference")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # results too large to broadcast
+    try:
+        rows = marts.team_rows(teams, results)
+        rows.where("tournament_id IS NOT NULL").explain()
+        found = sorted(map(tuple, rows.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [team_id" in capsys.readouterr().out
+    assert found == [("a", "A", "E-1", 1, 0, 0, 3, 1, 2, "X"), ("b", "B", None, 0, 0, 0, None, None, None, "X")]
