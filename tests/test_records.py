@@ -190,3 +190,26 @@ def test_team_results_stay_in_their_tasks_when_teams_are_joined(spark, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin [team_id" in capsys.readouterr().out
     assert found == [("a", "A", "E-1", 1, 0, 0, 3, 1, 2, "X"), ("b", "B", None, 0, 0, 0, None, None, None, "X")]
+
+
+def test_corrections_leave_other_matches_in_their_tasks(spark, tmp_path, capsys, monkeypatch):
+    wh = Warehouse(spark, f"{tmp_path}/wh")
+    match = ("M1", date(2000, 1, 1), "S", "a", "b", "E-1", "Final", 1, 0, "draw")
+    wh.materialize("matches", spark.createDataFrame([match, ("M2", *match[1:])], schemas.MATCHES))
+    wh.materialize("teams", spark.createDataFrame([("a", "A", "AAA", "X"), ("b", "B", "BBB", "X")], schemas.STORED_SCHEMAS["teams"]))
+    refresh.refresh_team_performance(wh)
+    replace = Change.replace
+
+    def explained(change, name, df, *args, **kwargs):
+        if name == "matches":
+            df.explain()
+        return replace(change, name, df, *args, **kwargs)
+
+    monkeypatch.setattr(Change, "replace", explained)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # matches too many to broadcast
+    try:
+        maintenance.correct_matches(wh, wh.scan("matches").where("match_id = 'M1'").withColumn("outcome", F.lit("home team win")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert {row.match_id: row.outcome for row in wh.scan("matches").collect()} == {"M1": "home team win", "M2": "draw"}
